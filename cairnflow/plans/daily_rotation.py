@@ -42,7 +42,10 @@ def daily_rotation(people: DataFrame, entries: DataFrame, rotation_log: DataFram
     if settings.marketing_paused:
         evictions, marketing = _none_like(evictions), _none_like(marketing)
     triage = rot.triage_intake(entries, people, headroom)
-    already = marketing.select("record_id", F.lit(rot.SEQUENCER).alias("channel"))
+    # People pushed to marketing in this run, or logged as such earlier today, leave the sequencer pool.
+    earlier = rot.logged_today(rotation_log, run_date, rot.MARKETING, "push").select("record_id")
+    already = (marketing.select("record_id").unionByName(earlier)
+               .select("record_id", F.lit(rot.SEQUENCER).alias("channel")))
     sequencer = rot.sequencer_push_set(people, rotation_log, headroom, triage, run_date,
                                        settings.exclude_suppressed, exclude=already)
     if settings.sequencer_paused:
