@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cairnflow.functions.text import first_non_blank, norm_email, strip
 from cairnflow.functions.time import utc_date
 from cairnflow.operators.identity import people_email_index, resolve_identity, sent_record_id
-from cairnflow.sources.webhooks import FORMAT_JSON, payload_map
+from cairnflow.sources.webhooks import FORMAT_JSON, materialized, payload_map
 
 SEQUENCER_CHANNEL = "sequencer"
 
@@ -75,6 +75,10 @@ SEQUENCER_BODY = (f"struct<event_type:string, category:string, custom_fields:{_C
                   f"lead_data:struct<custom_fields:{_CUSTOM}, category:struct<name:string>>>")
 
 
+# Fields of a logged call; other keys are ignored.
+CALL_BODY = "struct<task_id:string, record_id:string, outcome:string, note:string, complete:string>"
+
+
 def _rule_index(event: Column, category: Column) -> Column:
     """1-based index of the first rule matching (event, category), else NULL."""
     expr = None
@@ -95,13 +99,13 @@ def sequencer_event_patches(decoded: DataFrame) -> DataFrame:
     spark = decoded.sparkSession
     body = F.from_json(F.col("json_body"), SEQUENCER_BODY)
     d = (decoded.where(F.col("route") == "sequencer")
-         .select("event_id", "received_at", body.alias("_b")))
+         .select("event_id", "received_at", *materialized(F.struct(body.alias("_b")))))
     record_id = first_non_blank(F.col("_b.lead.custom_fields.crm_record_id"),
                                 F.col("_b.lead_data.custom_fields.crm_record_id"),
                                 F.col("_b.custom_fields.crm_record_id"))
     category = first_non_blank(F.col("_b.category"), F.col("_b.lead_data.category.name"))
-    d = d.select("event_id", "received_at", record_id.alias("record_id"),
-                 F.col("_b.event_type").alias("event_type"), category.alias("category"))
+    d = d.select("event_id", "received_at", *materialized(F.struct(
+        record_id.alias("record_id"), F.col("_b.event_type").alias("event_type"), category.alias("category"))))
     d = d.withColumn("_rule", _rule_index(F.col("event_type"), F.col("category")))
     rules = SEQUENCER_RULES
     idx = F.when(F.col("record_id").isNotNull(), F.col("_rule"))
@@ -273,10 +277,10 @@ def apply_call_outcomes(decoded: DataFrame, registry: DataFrame, people: DataFra
     """One row per call envelope with valid JSON: its registry status and the changes it causes."""
     spark = decoded.sparkSession
     d = decoded.where((F.col("route") == "call") & (F.col("format") == FORMAT_JSON))
-    d = d.select("event_id", "received_at",
-                 _json("$.task_id").alias("task_id"), _json("$.record_id").alias("record_id"),
-                 _json("$.outcome").alias("outcome"), _json("$.note").alias("note"),
-                 _json("$.complete").alias("_complete"))
+    call = F.from_json(F.col("json_body"), CALL_BODY)
+    d = d.select("event_id", "received_at", *materialized(F.struct(
+        call["task_id"].alias("task_id"), call["record_id"].alias("record_id"),
+        call["outcome"].alias("outcome"), call["note"].alias("note"), call["complete"].alias("_complete"))))
     reg = latest_registry(registry)
     j = d.join(reg, F.lower(strip(F.col("outcome"))) == F.col("_key"), "left")
     ids = people.select(F.col("record_id").alias("_pid"))
@@ -289,7 +293,7 @@ def apply_call_outcomes(decoded: DataFrame, registry: DataFrame, people: DataFra
     path = F.get_json_object(F.col("action_params"), "$.prospect_path")
     has_note = F.coalesce(strip(F.col("note")) != "", F.lit(False))
     task_given = F.coalesce(F.col("task_id") != "", F.lit(False))
-    complete = task_given & ~F.coalesce(F.col("_complete") == "false", F.lit(False))
+    complete = task_given & ~F.coalesce(F.lower(F.col("_complete")) == "false", F.lit(False))
     return j.select(
         "event_id", "received_at", "task_id", "record_id", "outcome", "note",
         status.alias("status"),

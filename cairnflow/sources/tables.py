@@ -30,3 +30,16 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.tables_dir, name)
         return self._cache[name]
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that arrives in fewer partitions than the session has cores.
+
+    CPU-heavy per-row work (decoding request bodies) would otherwise run in
+    one task per input file. Large inputs already arrive in many splits and
+    are returned unchanged, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -78,8 +78,20 @@ def ingest_webhooks(envelopes: DataFrame) -> DataFrame:
     d = d.withColumn("_form_body", F.when(F.col("format") == FORMAT_FORM, F.col("body")))
     d = with_form_map(d, "_form_body", "fields")
     d = with_form_map(d, "query_form", "query_fields")
-    return d.select("event_id", "received_at", "route", "format", "fields", "query_fields",
-                    F.when(F.col("format") == FORMAT_JSON, F.col("body")).alias("json_body"))
+    decoded = F.struct("format", "fields", "query_fields",
+                       F.when(F.col("format") == FORMAT_JSON, F.col("body")).alias("json_body"))
+    return d.select("event_id", "received_at", "route", *materialized(decoded))
+
+
+def materialized(struct: Column) -> list[Column]:
+    """The fields of ``struct`` as columns, computed once per row.
+
+    A filter on a derived column is normally pushed below the projection that
+    derives it, re-evaluating the derivation for every reference (here: JSON
+    parsing and form decoding). Emitting the struct through a one-row
+    generator keeps later filters above it.
+    """
+    return [F.inline(F.array(struct))]
 
 
 def payload_map(decoded: DataFrame) -> Column:
