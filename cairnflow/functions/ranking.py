@@ -62,3 +62,23 @@ def top_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: st
     """Keep the first ``limit`` rows per group, numbered from 1 in ``name``."""
     w = Window.partitionBy(*by).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w).cast("bigint")).where(F.col(name) <= limit)
+
+
+# Largest cut gathered through a top-k into one task; larger cuts are numbered distributed.
+SMALL_CUT = 200_000
+
+
+def first_rows(df: DataFrame, order: Sequence[Column], n: int, name: str,
+               small_cut: int = SMALL_CUT) -> DataFrame:
+    """The first ``n`` rows in ``order``, numbered 1..n in ``name``.
+
+    Up to ``small_cut`` rows, each task keeps its own top ``n`` and only those
+    are merged and numbered in one task (a bounded gather). Beyond it, rows
+    are numbered with ``number_rows`` and filtered, so no task holds the cut.
+    """
+    if n <= 0:
+        return df.where(F.lit(False)).withColumn(name, F.lit(None).cast("bigint"))
+    if n <= small_cut:
+        top = df.orderBy(*order).limit(n)
+        return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    return number_rows(df, [], order, name).where(F.col(name) <= n)

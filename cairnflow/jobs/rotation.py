@@ -17,10 +17,14 @@ from cairnflow.settings import RUN_DATE
 from cairnflow.sources.tables import Tables
 
 
-def _headroom(t: Tables) -> DataFrame:
+def _headroom_table(t: Tables) -> DataFrame:
     return rot.channel_headroom(t.people, t.rotation_log, RUN_DATE)
 
 
+def _headroom(t: Tables) -> dict[str, int]:
+    return rot.headroom_values(_headroom_table(t))
+
+
 def stale_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rot.stale_contacts(Tables(spark, tables_dir).people, RUN_DATE)
 
@@ -40,7 +44,7 @@ def skip_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def channel_headroom(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _headroom(Tables(spark, tables_dir))
+    return _headroom_table(Tables(spark, tables_dir))
 
 
 def never_contacted_pool(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """The daily channel rotation: evict stale marketing contacts, size each channel, refill it.
 
 Stages pass DataFrames to each other in order, so a later stage sees the
-earlier stage's choices (a marketing push leaves the sequencer pool). Pool
-cuts depend on headroom computed from the data; rather than collecting it,
-the pool is ranked with ``number_rows`` (a hot channel is split across
-tasks) and filtered against the two-row headroom table.
+earlier stage's choices (a marketing push leaves the sequencer pool). Every
+cut is bounded by a channel's headroom, a two-row aggregate read once per
+run; ``first_rows`` takes a bounded top-k for ordinary headroom and numbers
+rows distributed (no task holding the cut) when headroom is very large.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairnflow.functions.ranking import number_rows
+from cairnflow.functions.ranking import first_rows
 from cairnflow.functions.text import is_blank
 from cairnflow.functions.time import as_date
 from cairnflow.settings import RUN_DATE, ChannelSettings
@@ -103,57 +103,67 @@ def _suppressed() -> Column:
     return F.coalesce(F.col("suppression") == "Unsubscribed", F.lit(False)) | _true("do_not_migrate")
 
 
+def headroom_values(headroom: DataFrame | dict) -> dict[str, int]:
+    """Channel -> headroom as plain numbers (the headroom table has one row per channel)."""
+    if isinstance(headroom, dict):
+        return headroom
+    return {r["channel"]: int(r["headroom"]) for r in headroom.select("channel", "headroom").collect()}
+
+
 def pool_candidates(people: DataFrame, channel: str, exclude_suppressed: bool = True) -> DataFrame:
     """Never-contacted people not yet flagged for ``channel``."""
     cond = (F.col("prospect_path") == "Never Contacted") & ~_true(CHANNEL_FLAGS[channel])
     if exclude_suppressed:
         cond = cond & ~_suppressed()
-    return people.where(cond).select("record_id", "created_at", "email", "first_name", "last_name",
-                                     F.lit(channel).alias("channel"))
-
-
-def _cut(ranked: DataFrame, limits: DataFrame, rank: str) -> DataFrame:
-    """Keep rows whose rank is within their channel's limit (``limits``: channel, n; a few rows)."""
-    return ranked.join(F.broadcast(limits), "channel").where(F.col(rank) <= F.col("n")).drop("n")
+    return people.where(cond).select("record_id", "created_at", F.lit(channel).alias("channel"))
 
 
-def never_contacted_pool(people: DataFrame, headroom: DataFrame,
-                         exclude_suppressed: bool = True, exclude: DataFrame | None = None,
-                         limits: DataFrame | None = None) -> DataFrame:
-    """The oldest pool people per channel, up to that channel's headroom (``pool_rank`` from 1).
+def channel_pool(people: DataFrame, channel: str, n: int, exclude_suppressed: bool = True,
+                 exclude: DataFrame | None = None) -> DataFrame:
+    """The oldest ``n`` pool people of one channel, ``pool_rank`` from 1.
 
-    ``exclude`` (channel, record_id) removes people before ranking, for
-    example those pushed by an earlier stage of the same run. ``limits``
-    (channel, n) overrides the headroom as the cut.
+    ``exclude`` (record_id) removes people before the cut, for example those
+    an earlier stage of the same run already pushed elsewhere.
     """
-    cands = (pool_candidates(people, MARKETING, exclude_suppressed)
-             .unionByName(pool_candidates(people, SEQUENCER, exclude_suppressed)))
+    cands = pool_candidates(people, channel, exclude_suppressed)
     if exclude is not None:
-        cands = cands.join(exclude.select("channel", "record_id"), ["channel", "record_id"], "left_anti")
-    ranked = number_rows(cands, ["channel"], _oldest_first(), "pool_rank")
-    lim = limits if limits is not None else headroom.select("channel", F.col("headroom").alias("n"))
-    return _cut(ranked, lim, "pool_rank")
+        cands = cands.join(exclude.select("record_id"), "record_id", "left_anti")
+    return first_rows(cands, _oldest_first(), n, "pool_rank").select("channel", "record_id", "pool_rank")
 
 
-def triage_intake(entries: DataFrame, people: DataFrame, headroom: DataFrame) -> DataFrame:
-    """Sort intake entries into drop, hold_suppressed, hold_no_email, push and defer."""
-    h = headroom.where((F.col("channel") == SEQUENCER) & (F.col("headroom") > 0)).select(
-        F.col("headroom").alias("_h"))
+def never_contacted_pool(people: DataFrame, headroom: DataFrame | dict,
+                         exclude_suppressed: bool = True) -> DataFrame:
+    """The oldest pool people per channel, up to that channel's headroom (``pool_rank`` from 1)."""
+    h = headroom_values(headroom)
+    return (channel_pool(people, MARKETING, h.get(MARKETING, 0), exclude_suppressed)
+            .unionByName(channel_pool(people, SEQUENCER, h.get(SEQUENCER, 0), exclude_suppressed)))
+
+
+def triage_intake(entries: DataFrame, people: DataFrame, headroom: DataFrame | dict) -> DataFrame:
+    """Sort intake entries into drop, hold_suppressed, hold_no_email, push and defer.
+
+    Eligible entries are taken in (created_at, entry_id) order; the first
+    ``headroom`` of them are pushed. With no sequencer headroom nothing is triaged.
+    """
+    h = headroom_values(headroom).get(SEQUENCER, 0)
     p = people.select(F.col("record_id").alias("_pid"), "active_cold_outreach_contact", "do_not_migrate", "email")
     e = entries.where(F.col("list_slug") == INTAKE_LIST).select("entry_id", "parent_record_id", "created_at")
     j = e.join(p, e["parent_record_id"] == p["_pid"], "inner")
+    if h <= 0:
+        return j.select("entry_id", F.col("parent_record_id").alias("record_id"),
+                        F.lit(None).cast("string").alias("disposition"), "created_at").where(F.lit(False))
     kind = (F.when(_true("active_cold_outreach_contact"), F.lit("drop"))
             .when(_true("do_not_migrate"), F.lit("hold_suppressed"))
             .when(is_blank(F.col("email")), F.lit("hold_no_email")))
     j = j.withColumn("_kind", kind)
-    eligible = number_rows(j.where(F.col("_kind").isNull()), [],
-                           [F.col("created_at").asc_nulls_last(), F.col("entry_id").asc()], "_n")
-    other = j.where(F.col("_kind").isNotNull()).withColumn("_n", F.lit(None).cast("bigint"))
-    # h has at most one row (the sequencer's headroom)
-    allrows = eligible.unionByName(other).join(F.broadcast(h), how="inner")
-    disp = F.coalesce(F.col("_kind"), F.when(F.col("_n") <= F.col("_h"), F.lit("push")).otherwise(F.lit("defer")))
-    return allrows.select("entry_id", F.col("parent_record_id").alias("record_id"), disp.alias("disposition"),
-                          "created_at")
+    eligible = j.where(F.col("_kind").isNull())
+    pushed = first_rows(eligible, [F.col("created_at").asc_nulls_last(), F.col("entry_id").asc()], h, "_n")
+    pushed = pushed.select("entry_id", "parent_record_id", "created_at", F.lit("push").alias("_kind"))
+    deferred = (eligible.join(pushed.select("entry_id"), "entry_id", "left_anti")
+                .select("entry_id", "parent_record_id", "created_at", F.lit("defer").alias("_kind")))
+    held = j.where(F.col("_kind").isNotNull()).select("entry_id", "parent_record_id", "created_at", "_kind")
+    return pushed.unionByName(deferred).unionByName(held).select(
+        "entry_id", F.col("parent_record_id").alias("record_id"), F.col("_kind").alias("disposition"), "created_at")
 
 
 def _drop_unsendable(df: DataFrame, people: DataFrame) -> DataFrame:
@@ -161,20 +171,20 @@ def _drop_unsendable(df: DataFrame, people: DataFrame) -> DataFrame:
     return df.join(ok, "record_id", "left_semi")
 
 
-def marketing_push_set(people: DataFrame, rotation_log: DataFrame, headroom: DataFrame,
+def marketing_push_set(people: DataFrame, rotation_log: DataFrame, headroom: DataFrame | dict,
                        run_date=RUN_DATE, exclude_suppressed: bool = True) -> DataFrame:
     """Marketing pushes: the pool cut to headroom, minus today's pushes and people without email."""
-    pool = never_contacted_pool(people, headroom.where(F.col("channel") == MARKETING), exclude_suppressed)
-    pool = pool.where(F.col("channel") == MARKETING)
+    n = headroom_values(headroom).get(MARKETING, 0)
+    pool = channel_pool(people, MARKETING, n, exclude_suppressed)
     pool = pool.join(logged_today(rotation_log, run_date, MARKETING, "push").select("record_id"),
                      "record_id", "left_anti")
     pool = _drop_unsendable(pool, people)
-    ranked = number_rows(pool.select("record_id", "pool_rank"), [], [F.col("pool_rank").asc()], "push_rank")
+    ranked = first_rows(pool.select("record_id", "pool_rank"), [F.col("pool_rank").asc()], n, "push_rank")
     p = people.select("record_id", "email")
     return ranked.join(p, "record_id").select("record_id", "email", "push_rank")
 
 
-def sequencer_push_set(people: DataFrame, rotation_log: DataFrame, headroom: DataFrame,
+def sequencer_push_set(people: DataFrame, rotation_log: DataFrame, headroom: DataFrame | dict,
                        triage: DataFrame, run_date=RUN_DATE, exclude_suppressed: bool = True,
                        exclude: DataFrame | None = None) -> DataFrame:
     """Sequencer pushes: intake pushes first, then the oldest pool, within headroom.
@@ -183,18 +193,15 @@ def sequencer_push_set(people: DataFrame, rotation_log: DataFrame, headroom: Dat
     people, today's logged pushes and people without email are removed, so
     the set can under-fill (the shortfall is headroom minus rows).
     """
+    h = headroom_values(headroom).get(SEQUENCER, 0)
     pushes = triage.where(F.col("disposition") == "push")
+    k = pushes.count()
     intake = (pushes.groupBy("record_id")
               .agg(F.min(F.struct(F.col("created_at").isNull().alias("k0"), F.col("created_at").alias("k1"),
                                   F.col("entry_id").alias("k2"))).alias("_o"))
-              .select("record_id", F.lit(0).alias("_src"), F.col("_o").alias("_o")))
-    h = headroom.where(F.col("channel") == SEQUENCER).select("channel", "headroom")
-    counted = pushes.agg(F.count(F.lit(1)).alias("_k"))
-    limits = (h.join(F.broadcast(counted), how="inner")
-              .select("channel", (F.col("headroom") - F.col("_k")).alias("n")))
-    seq_exclude = exclude.where(F.col("channel") == SEQUENCER) if exclude is not None else None
-    pool = never_contacted_pool(people, h, exclude_suppressed, exclude=seq_exclude, limits=limits)
-    pool = pool.where(F.col("channel") == SEQUENCER).join(intake.select("record_id"), "record_id", "left_anti")
+              .select("record_id", F.lit(0).alias("_src"), "_o"))
+    pool = channel_pool(people, SEQUENCER, h - k, exclude_suppressed, exclude)
+    pool = pool.join(intake.select("record_id"), "record_id", "left_anti")
     pool = pool.select("record_id", F.lit(1).alias("_src"),
                        F.struct(F.lit(False).alias("k0"), F.lit(None).cast("timestamp").alias("k1"),
                                 F.format_string("%020d", F.col("pool_rank")).alias("k2")).alias("_o"))
@@ -202,7 +209,7 @@ def sequencer_push_set(people: DataFrame, rotation_log: DataFrame, headroom: Dat
     both = both.join(logged_today(rotation_log, run_date, SEQUENCER, "push").select("record_id"),
                      "record_id", "left_anti")
     both = _drop_unsendable(both, people)
-    ranked = number_rows(both, [], [F.col("_src").asc(), F.col("_o").asc()], "push_rank")
+    ranked = first_rows(both, [F.col("_src").asc(), F.col("_o").asc()], max(h, 0), "push_rank")
     return ranked.select("record_id", F.when(F.col("_src") == 0, F.lit("intake")).otherwise(F.lit("pool"))
                          .alias("source"), "push_rank")
 

@@ -37,16 +37,17 @@ def daily_rotation(people: DataFrame, entries: DataFrame, rotation_log: DataFram
                    run_date=RUN_DATE, settings: ChannelSettings = ChannelSettings()) -> RotationPlan:
     """Plan today's evictions and pushes for both channels; a paused channel does nothing."""
     headroom = rot.channel_headroom(people, rotation_log, run_date, settings)
+    limits = rot.headroom_values(headroom)
     evictions = rot.evict_stale_marketing(people, rotation_log, run_date, settings.stale_days)
-    marketing = rot.marketing_push_set(people, rotation_log, headroom, run_date, settings.exclude_suppressed)
+    marketing = rot.marketing_push_set(people, rotation_log, limits, run_date, settings.exclude_suppressed)
     if settings.marketing_paused:
         evictions, marketing = _none_like(evictions), _none_like(marketing)
-    triage = rot.triage_intake(entries, people, headroom)
+    triage = rot.triage_intake(entries, people, limits)
     # People pushed to marketing in this run, or logged as such earlier today, leave the sequencer pool.
     earlier = rot.logged_today(rotation_log, run_date, rot.MARKETING, "push").select("record_id")
     already = (marketing.select("record_id").unionByName(earlier)
                .select("record_id", F.lit(rot.SEQUENCER).alias("channel")))
-    sequencer = rot.sequencer_push_set(people, rotation_log, headroom, triage, run_date,
+    sequencer = rot.sequencer_push_set(people, rotation_log, limits, triage, run_date,
                                        settings.exclude_suppressed, exclude=already)
     if settings.sequencer_paused:
         triage, sequencer = _none_like(triage), _none_like(sequencer)
