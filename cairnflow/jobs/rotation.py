@@ -118,3 +118,9 @@ def append_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     plan_mod.append_log(rows, log_path)
     from cairnflow.schemas import ROTATION_LOG
     return spark.read.schema(ROTATION_LOG).parquet(log_path).select(*ROTATION_LOG.fieldNames())
+
+
+def rotation_shortfall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far today's pushes fall short of each channel's headroom."""
+    t = Tables(spark, tables_dir)
+    return plan_mod.rotation_shortfall(plan_mod.daily_rotation(t.people, t.list_entries, t.rotation_log, RUN_DATE))

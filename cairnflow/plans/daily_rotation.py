@@ -111,3 +111,13 @@ def write_rotation(plan: RotationPlan, people: DataFrame, entries: DataFrame, ou
     rot.marketing_actions(plan.marketing_pushes, plan.evictions).write.mode("overwrite").parquet(
         f"{out}/marketing_actions")
     append_log(rows, log_path)
+
+
+def rotation_shortfall(plan: RotationPlan) -> DataFrame:
+    """Per channel: headroom, people pushed and the shortfall (headroom not filled this run)."""
+    pushed = (plan.actions.where(F.col("action") == "push")
+              .groupBy("channel").agg(F.count(F.lit(1)).alias("pushed")))
+    return (plan.headroom.select("channel", "headroom").join(pushed, "channel", "left")
+            .select("channel", "headroom", F.coalesce("pushed", F.lit(0)).cast("bigint").alias("pushed"),
+                    F.greatest(F.lit(0), F.col("headroom") - F.coalesce("pushed", F.lit(0)))
+                    .cast("bigint").alias("shortfall")))
