@@ -248,7 +248,8 @@ def form_fill_log_rows(fills: DataFrame) -> DataFrame:
     """Activity log rows for form fills, recognised or not, with a JSON details object."""
     details = F.to_json(
         F.struct(F.col("form_name"), F.col("_option").alias("option"),
-                 F.col("recognised"), F.col("record_id"), F.col("_payload").alias("raw_payload")),
+                 F.col("recognised"), F.col("record_id"),
+                 F.coalesce(F.col("_payload"), F.create_map().cast("map<string,string>")).alias("raw_payload")),
         {"ignoreNullFields": "false"})
     return fills.select(
         "event_id", F.lit("marketing").alias("source"), F.lit("form_fill").alias("event_type"),
