@@ -21,6 +21,7 @@ TYPES = ("call", "email", "followup")
 PERSON_OBJECTS = ("people", "people-object-id")
 NOTE_PREVIEW_CHARS = 400
 NOTES_PER_CARD = 3
+BROADCAST_OPTION_ROWS = 100_000
 
 
 def _deadline_day(c):
@@ -157,6 +158,10 @@ def outcome_options(people: DataFrame, registry: DataFrame) -> DataFrame:
         Window.partitionBy("audience").orderBy(F.col("tag_name").asc())).cast("bigint"))
     wanted = F.when(F.col("prospect_path") == "Client", F.lit("maintenance")).otherwise(F.lit("prospecting"))
     p = people.select("record_id", wanted.alias("audience"))
+    # The join key has two values, so a shuffle join would send half of all people to one
+    # task. The options table is broadcast when its size is checked to be small.
+    if reg.count() <= BROADCAST_OPTION_ROWS:
+        reg = F.broadcast(reg)
     return p.join(reg, "audience", "inner").select("record_id", "tag_name", "option_rank")
 
 
