@@ -67,6 +67,11 @@ def recent_webhook_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.recent_webhook_events(Tables(spark, tables_dir).webhook_log)
 
 
+def webhook_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed requests that arrived again under a new event_id, with the first delivery and delay."""
+    return health.webhook_redeliveries(Tables(spark, tables_dir).webhook_envelopes)
+
+
 def rotation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.rotation_summary(Tables(spark, tables_dir).rotation_log)
 

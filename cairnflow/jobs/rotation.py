@@ -124,3 +124,10 @@ def rotation_shortfall(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far today's pushes fall short of each channel's headroom."""
     t = Tables(spark, tables_dir)
     return plan_mod.rotation_shortfall(plan_mod.daily_rotation(t.people, t.list_entries, t.rotation_log, RUN_DATE))
+
+
+def intake_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intake entries still on the list after today's rotation: days waited and the reason."""
+    t = Tables(spark, tables_dir)
+    plan = plan_mod.daily_rotation(t.people, t.list_entries, t.rotation_log, RUN_DATE)
+    return rot.intake_aging(t.list_entries, t.people, plan.triage, plan.sequencer_pushes, RUN_DATE)

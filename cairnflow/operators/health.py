@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairnflow.functions.ranking import top_rows
+from cairnflow.functions.text import is_blank
 from cairnflow.functions.time import utc_ts
 from cairnflow.settings import AS_OF, HEALTH_SOURCES
 
@@ -70,6 +71,43 @@ def review_backlog(entries: DataFrame) -> DataFrame:
                  F.count_if(F.col("status") == "New").cast("bigint").alias("new_entries")))
 
 
+# What makes two envelopes the same request: the route, how the body is encoded,
+# the query string's form name and the body text itself.
+REQUEST_IDENTITY = ("route", "content_type", "query_form")
+
+
+def webhook_redeliveries(envelopes: DataFrame) -> DataFrame:
+    """Envelopes that repeat an earlier request of the same route under a new event_id.
+
+    Each repeat is listed with the request's first delivery (earliest
+    ``received_at``, then lowest ``event_id``), the delay since it in seconds
+    and how many times the request arrived in all. Blank bodies carry no
+    request and are left out. The first delivery is a mergeable minimum per
+    request, combined map-side, so a body sent thousands of times is never
+    gathered into one task; the repeats then join to one row per request.
+    """
+    keyed = (envelopes.where(~is_blank(F.col("body")))
+             .select("event_id", "received_at", *REQUEST_IDENTITY,
+                     F.sha2(F.col("body"), 256).alias("body_sha256")))
+    keys = list(REQUEST_IDENTITY) + ["body_sha256"]
+    firsts = (keyed.groupBy(*keys)
+              .agg(F.min(F.struct("received_at", "event_id")).alias("_first"),
+                   F.count(F.lit(1)).alias("deliveries"))
+              .where(F.col("deliveries") > 1))
+    f = firsts.select(*[F.col(k).alias(f"_f_{k}") for k in keys], "_first", "deliveries")
+    cond = None
+    for k in keys:
+        eq = F.col(k).eqNullSafe(F.col(f"_f_{k}"))
+        cond = eq if cond is None else cond & eq
+    j = keyed.join(f, cond, "inner").where(F.col("event_id") != F.col("_first.event_id"))
+    delay = (F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("_first.received_at"))) / F.lit(1e6)
+    return j.select("event_id", "route", "received_at",
+                    F.col("_first.event_id").alias("first_event_id"),
+                    F.col("_first.received_at").alias("first_received_at"),
+                    delay.cast("double").alias("delay_seconds"),
+                    F.col("deliveries").cast("bigint").alias("deliveries"))
+
+
 WEBHOOK_HEALTH_SQL = """
 WITH s(source) AS (VALUES ('marketing_tags'), ('form_fill'), ('sequencer'), ('call_outcomes'))
 SELECT s.source, max(w.received_at) AS last_event_at,
@@ -101,3 +139,19 @@ SELECT event_id, regexp_replace(coalesce(detail, ''),
   '(?i)sk-ant-[\\w-]+|md_[\\w-]{16,}|Bearer\\s+[\\w.=-]+', '[REDACTED]', 'g') AS detail
 FROM webhook_log
 """
+
+WEBHOOK_REDELIVERIES_SQL = """
+WITH e AS (
+  SELECT event_id, received_at, route, content_type, query_form, sha256(body) AS h
+  FROM webhook_envelopes WHERE NOT regexp_full_match(coalesce(body, ''), '\\s*')),
+f AS (
+  SELECT route, content_type, query_form, h, arg_min(event_id, (received_at, event_id)) AS first_event_id,
+         min(received_at) AS first_received_at, count(*) AS deliveries
+  FROM e GROUP BY ALL HAVING count(*) > 1)
+SELECT e.event_id, e.route, e.received_at, f.first_event_id, f.first_received_at,
+       CAST((epoch_us(e.received_at) - epoch_us(f.first_received_at)) / 1e6 AS DOUBLE) AS delay_seconds,
+       CAST(f.deliveries AS BIGINT) AS deliveries
+FROM e JOIN f ON e.route IS NOT DISTINCT FROM f.route AND e.content_type IS NOT DISTINCT FROM f.content_type
+  AND e.query_form IS NOT DISTINCT FROM f.query_form AND e.h = f.h
+WHERE e.event_id <> f.first_event_id
+"""

@@ -221,12 +221,44 @@ def push_patches(pushes: DataFrame, channel: str, run_date=RUN_DATE) -> DataFram
                          F.lit(as_date(run_date)).alias("last_path_change_date"))
 
 
+def intake_removals(triage: DataFrame, sequencer_pushes: DataFrame) -> DataFrame:
+    """Intake entry ids leaving the list: triaged for a push and actually pushed."""
+    return (triage.where(F.col("disposition") == "push")
+            .join(sequencer_pushes.select("record_id"), "record_id", "left_semi")
+            .select("entry_id"))
+
+
+def intake_aging(entries: DataFrame, people: DataFrame, triage: DataFrame,
+                 sequencer_pushes: DataFrame, run_date=RUN_DATE) -> DataFrame:
+    """Every intake entry still on the list after today's run, how long it has waited and why.
+
+    ``reason`` is the triage disposition (``drop``, ``hold_suppressed``,
+    ``hold_no_email``, ``defer``), ``push_skipped`` for a triaged push that the
+    push set left out (already pushed today, or no sendable address),
+    ``no_parent`` and ``unknown_person`` for entries the triage cannot read,
+    and ``not_triaged`` when the sequencer had no headroom. ``days_waiting``
+    counts calendar days from the entry's creation to the run date.
+    """
+    e = entries.where(F.col("list_slug") == INTAKE_LIST).select("entry_id", "parent_record_id", "created_at")
+    e = e.join(intake_removals(triage, sequencer_pushes), "entry_id", "left_anti")
+    t = triage.select("entry_id", "disposition")
+    known = people.select(F.col("record_id").alias("_pid"), F.lit(True).alias("_known"))
+    j = (e.join(t, "entry_id", "left")
+         .join(known, F.col("parent_record_id") == F.col("_pid"), "left"))
+    reason = (F.when(F.col("disposition") == "push", F.lit("push_skipped"))
+              .when(F.col("disposition").isNotNull(), F.col("disposition"))
+              .when(F.col("parent_record_id").isNull(), F.lit("no_parent"))
+              .when(F.col("_known").isNull(), F.lit("unknown_person"))
+              .otherwise(F.lit("not_triaged")))
+    day = F.to_date(F.to_utc_timestamp("created_at", F.current_timezone()))
+    return j.select("entry_id", F.col("parent_record_id").alias("record_id"), "created_at",
+                    F.datediff(F.lit(as_date(run_date)), day).alias("days_waiting"),
+                    reason.alias("reason"))
+
 def apply_list_changes(entries: DataFrame, triage: DataFrame, sequencer_pushes: DataFrame,
                        marketing_pushes: DataFrame, run_date=RUN_DATE) -> DataFrame:
     """List entries after removing pushed intake entries and adding marketing pushes to their list."""
-    removals = (triage.where(F.col("disposition") == "push")
-                .join(sequencer_pushes.select("record_id"), "record_id", "left_semi")
-                .select("entry_id"))
+    removals = intake_removals(triage, sequencer_pushes)
     kept = entries.join(removals, "entry_id", "left_anti").select("entry_id", "list_slug", "parent_record_id")
     members = entries.where(F.col("list_slug") == MARKETING_LIST).select(F.col("parent_record_id").alias("record_id"))
     new = marketing_pushes.select("record_id").distinct().join(members, "record_id", "left_anti")

@@ -100,3 +100,41 @@ def test_complete_tasks(spark):
     comp = spark.createDataFrame([("a",), ("a",), ("b",), ("zzz",)], "task_id string")
     got = {r.task_id: (r.is_completed, r.completed_now) for r in tasks.complete_tasks(t, comp).collect()}
     assert got == {"a": (True, True), "b": (True, False), "c": (False, False)}
+
+
+def test_webhook_redeliveries_match_sql(spark, sf001, odd_dir):
+    for d in (sf001, odd_dir):
+        assert_same(jobs.webhook_redeliveries(spark, d), d, health.WEBHOOK_REDELIVERIES_SQL)
+
+
+def test_webhook_redeliveries_brute_force(spark):
+    t0 = dt.datetime(2025, 7, 1, 12, 0, 0)
+    rows = [  # (event_id, seconds after t0, route, content_type, query_form, body); bodies made up for the test
+        (1, 0, "tag", "form", None, "contact[email]=a@x"),
+        (2, 30, "tag", "form", None, "contact[email]=a@x"),            # redelivery of 1
+        (3, 90, "tag", "form", None, "contact[email]=a@x"),            # second redelivery of 1
+        (4, 5, "form", "form", "form=A", "email=b@x"),
+        (5, 6, "form", "form", "form=B", "email=b@x"),                 # other form: not a repeat
+        (6, 7, "sequencer", "form", None, "contact[email]=a@x"),       # other route: not a repeat
+        (7, 8, "call", None, None, "{}"),
+        (8, 9, "call", None, None, "{}"),                              # NULL content type on both: a repeat
+        (9, 10, "form", "form", None, "   "),
+        (10, 11, "form", "form", None, "   "),                         # blank bodies never count
+        (11, 12, "form", None, None, None),
+        (12, 12, "form", None, None, None),
+        (14, 20, "call", "json", None, '{"a":1}'),
+        (13, 20, "call", "json", None, '{"a":1}'),                     # same instant: lower id is first
+    ]
+    env = spark.createDataFrame(
+        [(e, t0 + dt.timedelta(seconds=s), r, c, q, b) for e, s, r, c, q, b in rows],
+        "event_id bigint, received_at timestamp, route string, content_type string, query_form string, body string")
+    got = {r.event_id: (r.first_event_id, r.delay_seconds, r.deliveries)
+           for r in health.webhook_redeliveries(env).collect()}
+    expected = {}
+    live = [r for r in rows if r[5] is not None and r[5].strip()]
+    for e, s, r, c, q, b in live:
+        same = sorted((s2, e2) for e2, s2, r2, c2, q2, b2 in live if (r2, c2, q2, b2) == (r, c, q, b))
+        if len(same) > 1 and same[0][1] != e:
+            expected[e] = (same[0][1], float(s - same[0][0]), len(same))
+    assert got == expected
+    assert set(got) == {2, 3, 8, 14}

@@ -127,3 +127,30 @@ def test_rotation_jobs_shapes(spark, sf001):
     seq = jobs.sequencer_push_set(spark, sf001)
     ranks = sorted(r.push_rank for r in seq.collect())
     assert ranks == list(range(1, len(ranks) + 1))
+
+
+def test_intake_aging_reasons(spark):
+    people = people_df(spark, [
+        dict(record_id="a", email="a@x", active_cold_outreach_contact=True),
+        dict(record_id="b", email="b@x", do_not_migrate=True),
+        dict(record_id="c", email=None),
+        dict(record_id="d", email="d@x"),
+        dict(record_id="e", email="e@x"),
+        dict(record_id="f", email="f@x")])
+    entries = _entries(spark, ["a", "b", "c", "d", "e", "f", "ghost", None])
+    log = spark.createDataFrame([("e", "sequencer", "push", RUN_DATE, dt.datetime(2025, 12, 31, 8))],
+                                "record_id string, channel string, action string, run_date date, created_at timestamp")
+    h = _headroom(spark, 0, 2)
+    triage = rot.triage_intake(entries, people, h)
+    pushes = rot.sequencer_push_set(people, log, h, triage, RUN_DATE)
+    got = {r.record_id: (r.reason, r.days_waiting) for r in
+           rot.intake_aging(entries, people, triage, pushes, RUN_DATE).collect()}
+    waited = (RUN_DATE - dt.date(2025, 6, 1)).days
+    assert got == {"a": ("drop", waited), "b": ("hold_suppressed", waited), "c": ("hold_no_email", waited),
+                   "e": ("push_skipped", waited), "f": ("defer", waited),
+                   "ghost": ("unknown_person", waited), None: ("no_parent", waited)}
+    none = _headroom(spark, 0, 0)
+    stalled = rot.intake_aging(entries, people, rot.triage_intake(entries, people, none),
+                               rot.sequencer_push_set(people, log, none, rot.triage_intake(entries, people, none)),
+                               RUN_DATE)
+    assert {r.record_id: r.reason for r in stalled.collect()}["d"] == "not_triaged"
