@@ -2,7 +2,8 @@
 
 All-or-nothing per contact: only contacts whose three drafts parsed get
 tasks, a path change and a checkpoint row; the others stay eligible for the
-next run. A dry run stops after selection.
+next run. A dry run stops after selection. A live run needs
+``spark.checkpoint.dir``: the writer's responses are kept there.
 """
 
 from __future__ import annotations
@@ -38,7 +39,12 @@ def outreach_run(people: DataFrame, companies: DataFrame, reps: DataFrame,
     batch = o.segment_batch(enriched, batch_size)
     if dry_run:
         return OutreachRun(batch=batch)
-    parsed = o.parse_draft_responses(writer(o.draft_requests(batch)))
+    # The writer may call a remote model whose answers differ between calls. Its
+    # responses (at most batch_size per rep) are written to the checkpoint folder
+    # once, so the tasks, drafts and failures below, task retries and a lost
+    # executor all see the same drafts and the writer is never asked twice.
+    responses = writer(o.draft_requests(batch)).checkpoint(eager=True)
+    parsed = o.parse_draft_responses(responses)
     good = parsed.where(F.col("status") == "ok").select("record_id").distinct()
     failures = parsed.where(F.col("status") == "rejected").select("record_id", "reason")
     ok_batch = batch.join(good, "record_id", "left_semi")
