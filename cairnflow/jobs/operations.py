@@ -31,8 +31,10 @@ def task_queue_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def task_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    queue = tasks.task_queue(tasks.shape_tasks(t.tasks, reps_frame(spark)))
-    return tasks.task_context(queue, t.people, t.companies, t.contact_notes).drop("queue_rank")
+    reps = reps_frame(spark)
+    queue = tasks.task_queue(tasks.shape_tasks(t.tasks, reps))
+    return tasks.task_context(queue, t.people, t.companies, t.contact_notes,
+                              tasks.queue_bound(reps)).drop("queue_rank")
 
 
 def rep_task_board(spark: SparkSession, tables_dir: str) -> DataFrame:

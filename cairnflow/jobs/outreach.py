@@ -14,8 +14,9 @@ from cairnflow.sources.tables import Tables
 
 
 def _enriched(spark: SparkSession, t: Tables) -> DataFrame:
-    cands = o.rep_candidates(t.people, reps_frame(spark))
-    return o.enrich_candidates(cands, t.people, t.companies)
+    reps = reps_frame(spark)
+    cands = o.rep_candidates(t.people, reps)
+    return o.enrich_candidates(cands, t.people, t.companies, o.candidate_bound(reps))
 
 
 def rep_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -91,7 +91,7 @@ def daily_rotation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_lead_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return rot.lead_chunks(_sequencer(t), t.people)
+    return rot.lead_chunks(_sequencer(t), t.people, max_pushes=max(_headroom(t).get(rot.SEQUENCER, 0), 0))
 
 
 def export_marketing_actions(spark: SparkSession, tables_dir: str) -> DataFrame:

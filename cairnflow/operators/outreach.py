@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cairnflow.functions.joins import broadcast_bounded, restrict_to
 from cairnflow.functions.ranking import top_rows
 from cairnflow.functions.text import is_blank, strip
 from cairnflow.settings import AS_OF_DATE
@@ -58,13 +59,27 @@ def rep_candidates(people: DataFrame, reps: DataFrame, checkpoint: DataFrame | N
     return top_rows(c, ["rep"], _oldest_first(), "pos", window).select("rep", "record_id", "pos")
 
 
-def enrich_candidates(candidates: DataFrame, people: DataFrame, companies: DataFrame) -> DataFrame:
-    """Adds display and segment fields; drops people without an email or a company reference."""
+def candidate_bound(reps: DataFrame, window: int = CANDIDATE_WINDOW) -> int:
+    """A proven bound on candidate rows: at most ``window`` per rep."""
+    return reps.count() * window
+
+
+def enrich_candidates(candidates: DataFrame, people: DataFrame, companies: DataFrame,
+                      max_candidates: int | None = None) -> DataFrame:
+    """Adds display and segment fields; drops people without an email or a company reference.
+
+    ``max_candidates`` is a proven bound on the candidate rows (see
+    ``candidate_bound``). When it is small the candidates are broadcast and
+    companies are first narrowed to the candidates' companies, so neither
+    people nor companies is shuffled.
+    """
+    cands = broadcast_bounded(candidates, max_candidates)
     p = people.select(F.col("record_id").alias("_pid"), "full_name", "job_title", "email", "company_id")
-    j = candidates.join(p, candidates["record_id"] == p["_pid"], "inner")
+    j = cands.join(p, cands["record_id"] == p["_pid"], "inner")
     j = j.where(~is_blank(F.col("email")) & ~is_blank(F.col("company_id")))
     co = companies.select(F.col("company_id").alias("_cid"), F.col("name").alias("_cname"),
                           "vertical", F.col("employee_range").alias("size"))
+    co = broadcast_bounded(restrict_to(co, "_cid", j, "company_id", max_candidates), max_candidates)
     j = j.join(co, j["company_id"] == co["_cid"], "left")
     found = F.col("_cid").isNotNull()
     return j.select(

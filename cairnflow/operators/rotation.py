@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cairnflow.functions.joins import BROADCAST_ROWS, broadcast_bounded
 from cairnflow.functions.ranking import first_rows
 from cairnflow.functions.text import is_blank
 from cairnflow.functions.time import as_date
@@ -166,8 +167,12 @@ def triage_intake(entries: DataFrame, people: DataFrame, headroom: DataFrame | d
         "entry_id", F.col("parent_record_id").alias("record_id"), F.col("_kind").alias("disposition"), "created_at")
 
 
-def _drop_unsendable(df: DataFrame, people: DataFrame) -> DataFrame:
+def _drop_unsendable(df: DataFrame, people: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Rows of ``df`` whose person has an email. With a small proven bound on ``df``
+    it is broadcast into people (record ids are unique there), so people is not shuffled."""
     ok = people.where(~is_blank(F.col("email"))).select("record_id")
+    if max_rows is not None and max_rows <= BROADCAST_ROWS:
+        return broadcast_bounded(df, max_rows).join(ok, "record_id", "inner")
     return df.join(ok, "record_id", "left_semi")
 
 
@@ -178,10 +183,10 @@ def marketing_push_set(people: DataFrame, rotation_log: DataFrame, headroom: Dat
     pool = channel_pool(people, MARKETING, n, exclude_suppressed)
     pool = pool.join(logged_today(rotation_log, run_date, MARKETING, "push").select("record_id"),
                      "record_id", "left_anti")
-    pool = _drop_unsendable(pool, people)
+    pool = _drop_unsendable(pool, people, max(n, 0))
     ranked = first_rows(pool.select("record_id", "pool_rank"), [F.col("pool_rank").asc()], n, "push_rank")
     p = people.select("record_id", "email")
-    return ranked.join(p, "record_id").select("record_id", "email", "push_rank")
+    return broadcast_bounded(ranked, max(n, 0)).join(p, "record_id").select("record_id", "email", "push_rank")
 
 
 def sequencer_push_set(people: DataFrame, rotation_log: DataFrame, headroom: DataFrame | dict,
@@ -208,7 +213,7 @@ def sequencer_push_set(people: DataFrame, rotation_log: DataFrame, headroom: Dat
     both = intake.unionByName(pool)
     both = both.join(logged_today(rotation_log, run_date, SEQUENCER, "push").select("record_id"),
                      "record_id", "left_anti")
-    both = _drop_unsendable(both, people)
+    both = _drop_unsendable(both, people, max(h, 0))
     ranked = first_rows(both, [F.col("_src").asc(), F.col("_o").asc()], max(h, 0), "push_rank")
     return ranked.select("record_id", F.when(F.col("_src") == 0, F.lit("intake")).otherwise(F.lit("pool"))
                          .alias("source"), "push_rank")
@@ -269,10 +274,14 @@ def apply_list_changes(entries: DataFrame, triage: DataFrame, sequencer_pushes:
     return kept.unionByName(new)
 
 
-def lead_chunks(pushes: DataFrame, people: DataFrame, size: int = LEAD_CHUNK) -> DataFrame:
-    """Sequencer pushes packed in push order into upload chunks of ``size`` leads."""
+def lead_chunks(pushes: DataFrame, people: DataFrame, size: int = LEAD_CHUNK,
+                max_pushes: int | None = None) -> DataFrame:
+    """Sequencer pushes packed in push order into upload chunks of ``size`` leads.
+
+    ``max_pushes`` is a proven bound on the pushes (the sequencer headroom).
+    """
     p = people.select("record_id", "email", "first_name", "last_name")
-    j = pushes.join(p, "record_id")
+    j = broadcast_bounded(pushes, max_pushes).join(p, "record_id")
     return j.select("record_id",
                     F.floor((F.col("push_rank") - 1) / size).cast("bigint").alias("chunk_no"),
                     (F.pmod(F.col("push_rank") - 1, F.lit(size)) + 1).cast("bigint").alias("pos_in_chunk"),

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cairnflow.functions.joins import broadcast_bounded, restrict_to
 from cairnflow.functions.ranking import top_rows
 from cairnflow.functions.text import strip
 from cairnflow.settings import AS_OF_DATE
@@ -101,9 +102,14 @@ def task_queue_counts(rep_tasks: DataFrame, reps: DataFrame, bucket: str = "all"
                       (F.col("matched") > limit).alias("truncated"))
 
 
-def note_previews(notes: DataFrame, people_ids: DataFrame, per_person: int = NOTES_PER_CARD) -> DataFrame:
-    """record_id -> newest ``per_person`` note previews, newest first (only for the given people)."""
-    n = notes.join(people_ids, "record_id", "left_semi")
+def note_previews(notes: DataFrame, people_ids: DataFrame, per_person: int = NOTES_PER_CARD,
+                  max_people: int | None = None) -> DataFrame:
+    """record_id -> newest ``per_person`` note previews, newest first (only for the given people).
+
+    ``max_people`` is a proven bound on ``people_ids``; a small one is broadcast
+    so the notes table is filtered where it is read.
+    """
+    n = restrict_to(notes, "record_id", people_ids, "record_id", max_people)
     n = top_rows(n, ["record_id"], [F.col("created_at").desc_nulls_last(), F.col("note_id").desc()],
                  "_nrank", per_person)
     body = strip(F.coalesce(F.col("content"), F.lit("")))
@@ -114,19 +120,32 @@ def note_previews(notes: DataFrame, people_ids: DataFrame, per_person: int = NOT
             .agg(F.transform(F.sort_array(F.collect_list("_n")), lambda s: s["p"]).alias("notes")))
 
 
+def queue_bound(reps: DataFrame, limit: int = 50) -> int:
+    """A proven bound on queue rows: at most ``max(1, limit)`` per rep."""
+    return reps.count() * max(1, limit)
+
+
 def task_context(queue: DataFrame, people: DataFrame, companies: DataFrame,
-                 notes: DataFrame) -> DataFrame:
-    """Adds the linked person's details, company and note previews to each queued task."""
+                 notes: DataFrame, max_queue_rows: int | None = None) -> DataFrame:
+    """Adds the linked person's details, company and note previews to each queued task.
+
+    ``max_queue_rows`` is a proven bound on the queue (see ``queue_bound``).
+    When it is small, the queue's people, their companies and notes are
+    picked out with broadcast key lists, so people, companies and notes are
+    read and filtered in place rather than shuffled.
+    """
+    bound = max_queue_rows
     wanted = queue.where(F.col("person_id").isNotNull()).select(F.col("person_id").alias("record_id")).distinct()
-    p = (people.join(wanted, "record_id", "left_semi")
+    p = (restrict_to(people, "record_id", wanted, "record_id", bound)
          .select(F.col("record_id").alias("_pid"), "full_name", "email",
                  F.coalesce(F.when(F.col("cell_phone") != "", F.col("cell_phone")), F.col("phone")).alias("phone"),
                  "prospect_path", "company_id"))
     co = companies.select(F.col("company_id").alias("_cid"), F.col("name").alias("company_name"))
+    co = broadcast_bounded(restrict_to(co, "_cid", p, "company_id", bound), bound)
     p = p.join(co, p["company_id"] == co["_cid"], "left")
-    previews = note_previews(notes, wanted).withColumnRenamed("record_id", "_nid")
-    j = (queue.join(p, queue["person_id"] == p["_pid"], "left")
-         .join(previews, F.col("person_id") == F.col("_nid"), "left"))
+    previews = note_previews(notes, wanted, max_people=bound).withColumnRenamed("record_id", "_nid")
+    j = (queue.join(broadcast_bounded(p, bound), queue["person_id"] == p["_pid"], "left")
+         .join(broadcast_bounded(previews, bound), F.col("person_id") == F.col("_nid"), "left"))
     linked = F.col("person_id").isNotNull()
     found = F.col("_pid").isNotNull()
 

@@ -106,7 +106,8 @@ def write_rotation(plan: RotationPlan, people: DataFrame, entries: DataFrame, ou
     person_patches(plan, run_date).write.mode("overwrite").parquet(f"{out}/person_patches")
     rot.apply_list_changes(entries, plan.triage, plan.sequencer_pushes, plan.marketing_pushes,
                            run_date).write.mode("overwrite").parquet(f"{out}/list_entries")
-    chunks = rot.lead_chunks(plan.sequencer_pushes, people)
+    limits = rot.headroom_values(plan.headroom)
+    chunks = rot.lead_chunks(plan.sequencer_pushes, people, max_pushes=max(limits.get(rot.SEQUENCER, 0), 0))
     rot.lead_chunk_bodies(chunks).write.mode("overwrite").json(f"{out}/lead_chunks")
     rot.marketing_actions(plan.marketing_pushes, plan.evictions).write.mode("overwrite").parquet(
         f"{out}/marketing_actions")

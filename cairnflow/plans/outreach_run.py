@@ -35,7 +35,7 @@ def outreach_run(people: DataFrame, companies: DataFrame, reps: DataFrame,
                  as_of: dt.date = AS_OF_DATE, batch_size: int = o.BATCH_SIZE,
                  dry_run: bool = False) -> OutreachRun:
     candidates = o.rep_candidates(people, reps, checkpoint)
-    enriched = o.enrich_candidates(candidates, people, companies)
+    enriched = o.enrich_candidates(candidates, people, companies, o.candidate_bound(reps))
     batch = o.segment_batch(enriched, batch_size)
     if dry_run:
         return OutreachRun(batch=batch)

@@ -28,7 +28,8 @@ def rep_task_board(t, reps: DataFrame, bucket: str = "all", task_type: str = "al
     shaped = tasks.shape_tasks(t.tasks, reps)
     counts = tasks.task_queue_counts(shaped, reps, bucket, task_type, limit)
     queue = tasks.task_queue(shaped, bucket, task_type, limit)
-    cards = tasks.task_context(queue, t.people, t.companies, t.contact_notes).select(*CARD_COLUMNS)
+    cards = tasks.task_context(queue, t.people, t.companies, t.contact_notes,
+                               tasks.queue_bound(reps, limit)).select(*CARD_COLUMNS)
     return TaskBoard(counts=counts, cards=cards)
 
 
