@@ -69,25 +69,30 @@ def fold_patches(patches: DataFrame) -> DataFrame:
     return patches.groupBy("record_id").agg(*aggs)
 
 
+def _overlaid(c: str) -> Column:
+    """Column ``c`` after the folded change, over a join of people with ``_new_`` columns."""
+    if c in SETTABLE_FIELDS:
+        return F.coalesce(F.col(f"_new_{c}"), F.col(c))
+    if c == "touch_count":
+        return (F.when(F.col("_new_touch_sum").isNotNull(),
+                       F.coalesce(F.col(c), F.lit(0)) + F.col("_new_touch_sum")).otherwise(F.col(c))
+                .cast("bigint"))
+    if c == "form_filled":
+        added = F.coalesce(F.size("_new_new_options"), F.lit(0)) > 0
+        return F.when(added, F.array_union(F.coalesce(F.col(c), F.array().cast("array<string>")),
+                                           F.col("_new_new_options"))).otherwise(F.col(c))
+    return F.col(c)
+
+
+def _with_folded(people: DataFrame, folded: DataFrame, how: str) -> DataFrame:
+    f = folded.select("record_id", *[F.col(c).alias(f"_new_{c}") for c in folded.columns if c != "record_id"])
+    return people.join(f, "record_id", how)
+
+
 def apply_folded(people: DataFrame, folded: DataFrame) -> DataFrame:
     """Overlay folded changes on the people table; every people column is kept."""
-    f = folded.select("record_id", *[F.col(c).alias(f"_new_{c}") for c in folded.columns if c != "record_id"])
-    j = people.join(f, "record_id", "left")
-    out = []
-    for c in people.columns:
-        if c in SETTABLE_FIELDS:
-            out.append(F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c))
-        elif c == "touch_count":
-            out.append(F.when(F.col("_new_touch_sum").isNotNull(),
-                              F.coalesce(F.col(c), F.lit(0)) + F.col("_new_touch_sum")).otherwise(F.col(c))
-                       .cast("bigint").alias(c))
-        elif c == "form_filled":
-            added = F.coalesce(F.size("_new_new_options"), F.lit(0)) > 0
-            out.append(F.when(added, F.array_union(F.coalesce(F.col(c), F.array().cast("array<string>")),
-                                                   F.col("_new_new_options"))).otherwise(F.col(c)).alias(c))
-        else:
-            out.append(F.col(c))
-    return j.select(*out)
+    j = _with_folded(people, folded, "left")
+    return j.select(*[_overlaid(c).alias(c) for c in people.columns])
 
 
 def contact_state(people: DataFrame, patches: DataFrame) -> DataFrame:
@@ -99,11 +104,8 @@ def _wrap(key: str, value: Column) -> Column:
     return F.array(F.struct(value.alias(key)))
 
 
-def export_patches(people: DataFrame, state: DataFrame) -> DataFrame:
-    """CRM write bodies for people whose state differs from the stored row (changed fields only)."""
-    s = state.select(*[F.col(c).alias(f"_s_{c}") for c in STATE_COLUMNS])
-    j = people.select(*STATE_COLUMNS).join(s, F.col("record_id") == F.col("_s_record_id"), "inner")
-
+def _write_bodies(j: DataFrame) -> DataFrame:
+    """CRM write bodies from rows holding the stored fields and the new ones (``_s_`` prefix)."""
     def changed(c: str) -> Column:
         if c == "form_filled":
             return ~F.sort_array(F.coalesce(F.col(c), F.array().cast("array<string>"))).eqNullSafe(
@@ -119,8 +121,6 @@ def export_patches(people: DataFrame, state: DataFrame) -> DataFrame:
             body = _wrap("option", new)
         elif c == "last_path_change_date":
             body = _wrap("value", F.date_format(new, "yyyy-MM-dd"))
-        elif c == "form_filled":
-            body = _wrap("value", new)
         else:
             body = _wrap("value", new)
         parts.append(F.when(changed(c), body).alias(c))
@@ -130,4 +130,22 @@ def export_patches(people: DataFrame, state: DataFrame) -> DataFrame:
     return j.where(any_change).select("record_id", F.to_json(F.struct(*parts)).alias("body"))
 
 
+def export_patches(people: DataFrame, state: DataFrame) -> DataFrame:
+    """CRM write bodies for people whose state differs from the stored row (changed fields only)."""
+    s = state.select(*[F.col(c).alias(f"_s_{c}") for c in STATE_COLUMNS])
+    j = people.select(*STATE_COLUMNS).join(s, F.col("record_id") == F.col("_s_record_id"), "inner")
+    return _write_bodies(j)
+
+
+def export_pending(people: DataFrame, patches: DataFrame) -> DataFrame:
+    """The same write bodies as ``export_patches(people, contact_state(people, patches))``.
+
+    Only patched people can change, so people meets the folded patches once,
+    in an inner join, and the stored and new values sit side by side in one
+    row: no second pass over people and no join of people with itself.
+    """
+    j = _with_folded(people.select(*STATE_COLUMNS), fold_patches(patches), "inner")
+    return _write_bodies(j.select(*STATE_COLUMNS, *[_overlaid(c).alias(f"_s_{c}") for c in STATE_COLUMNS[1:]]))
+
+
 CONTACT_STATE_COLUMNS = list(STATE_COLUMNS)

@@ -75,3 +75,13 @@ def test_weekly_activity_adds_up_to_the_feed(spark, sf01):
     per_feed = {r.campaign_id: r.n for r in feed.groupBy("campaign_id")
                 .agg(F.count_distinct("event_id").alias("n")).collect()}
     assert per_week == per_feed
+
+
+def test_pending_writes_equal_state_diff(spark, sf01, odd_dir):
+    for d in (sf01, odd_dir):
+        t = Tables(spark, d)
+        patches = contact_jobs.contact_patches(spark, d)
+        direct = state.export_pending(t.people, patches)
+        via_state = state.export_patches(t.people, state.contact_state(t.people, patches))
+        assert _rows(direct) == _rows(via_state)
+        assert direct.count() > 0
