@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-
 from cairnflow.functions.joins import broadcast_bounded, restrict_to
 from cairnflow.sources.tables import read_table
 
