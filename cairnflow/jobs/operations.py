@@ -74,6 +74,16 @@ def webhook_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.webhook_redeliveries(Tables(spark, tables_dir).webhook_envelopes)
 
 
+def webhook_daily_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Webhook events per source and UTC day, by status."""
+    return health.webhook_daily_status(Tables(spark, tables_dir).webhook_log)
+
+
+def rotation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged rotation actions per run day, channel and action, with same-day repeats."""
+    return health.rotation_history(Tables(spark, tables_dir).rotation_log)
+
+
 def rotation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.rotation_summary(Tables(spark, tables_dir).rotation_log)
 

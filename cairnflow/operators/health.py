@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairnflow.functions.ranking import top_rows
-from cairnflow.functions.text import is_blank
+from cairnflow.functions.text import is_blank, strip
 from cairnflow.functions.time import utc_ts
 from cairnflow.settings import AS_OF, HEALTH_SOURCES
 
@@ -71,6 +71,36 @@ def review_backlog(entries: DataFrame) -> DataFrame:
                  F.count_if(F.col("status") == "New").cast("bigint").alias("new_entries")))
 
 
+def webhook_daily_status(webhook_log: DataFrame) -> DataFrame:
+    """Per webhook source and UTC day: events in total and by status.
+
+    Spellings of a source that differ only in case or surrounding space are
+    one source here, so a trend is not split. A feed that goes quiet shows as
+    missing days, a failing one as a rising error count; statuses other than
+    ok, ignored and error count only in ``events``.
+    """
+    source = F.lower(strip("source"))
+    day = F.to_date(F.to_utc_timestamp("received_at", F.current_timezone()))
+    return (webhook_log.groupBy(source.alias("source"), day.alias("day"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("events"),
+                 F.count_if(F.col("status") == "ok").cast("bigint").alias("ok"),
+                 F.count_if(F.col("status") == "ignored").cast("bigint").alias("ignored"),
+                 F.count_if(F.col("status") == "error").cast("bigint").alias("errors"),
+                 F.count_if(F.col("status").isNull()).cast("bigint").alias("no_status")))
+
+
+def rotation_history(rotation_log: DataFrame) -> DataFrame:
+    """Per run day, channel and action: logged rows, distinct people and repeated rows.
+
+    A same-day rerun logs an action again; ``repeats`` (rows minus people)
+    shows how often that happened.
+    """
+    return (rotation_log.groupBy("run_date", "channel", "action")
+            .agg(F.count(F.lit(1)).alias("logged_rows"), F.count_distinct("record_id").alias("people"))
+            .select("run_date", "channel", "action", F.col("logged_rows").cast("bigint").alias("logged_rows"),
+                    F.col("people").cast("bigint").alias("people"),
+                    (F.col("logged_rows") - F.col("people")).cast("bigint").alias("repeats")))
+
 # What makes two envelopes the same request: the route, how the body is encoded,
 # the query string's form name and the body text itself.
 REQUEST_IDENTITY = ("route", "content_type", "query_form")
@@ -155,3 +185,20 @@ FROM e JOIN f ON e.route IS NOT DISTINCT FROM f.route AND e.content_type IS NOT
   AND e.query_form IS NOT DISTINCT FROM f.query_form AND e.h = f.h
 WHERE e.event_id <> f.first_event_id
 """
+
+WEBHOOK_DAILY_STATUS_SQL = """
+SELECT lower(trim(source)) AS source, CAST(timezone('UTC', received_at) AS DATE) AS day,
+       CAST(count(*) AS BIGINT) AS events,
+       CAST(count(*) FILTER (WHERE status = 'ok') AS BIGINT) AS ok,
+       CAST(count(*) FILTER (WHERE status = 'ignored') AS BIGINT) AS ignored,
+       CAST(count(*) FILTER (WHERE status = 'error') AS BIGINT) AS errors,
+       CAST(count(*) FILTER (WHERE status IS NULL) AS BIGINT) AS no_status
+FROM webhook_log GROUP BY ALL
+"""
+
+ROTATION_HISTORY_SQL = """
+SELECT run_date, channel, action, CAST(count(*) AS BIGINT) AS logged_rows,
+       CAST(count(DISTINCT record_id) AS BIGINT) AS people,
+       CAST(count(*) - count(DISTINCT record_id) AS BIGINT) AS repeats
+FROM rotation_log GROUP BY ALL
+"""

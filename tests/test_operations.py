@@ -24,6 +24,8 @@ def test_operations_match_sql(spark, request, folder):
     assert_same(jobs.review_backlog(spark, d), d, health.REVIEW_BACKLOG_SQL)
     assert_same(jobs.redact_logs(spark, d), d, health.REDACT_LOGS_SQL)
     assert_same(jobs.registry_listing(spark, d), d, registry.REGISTRY_LISTING_SQL)
+    assert_same(jobs.webhook_daily_status(spark, d), d, health.WEBHOOK_DAILY_STATUS_SQL)
+    assert_same(jobs.rotation_history(spark, d), d, health.ROTATION_HISTORY_SQL)
 
 
 def _tasks(spark, rows):
@@ -138,3 +140,28 @@ def test_webhook_redeliveries_brute_force(spark):
             expected[e] = (same[0][1], float(s - same[0][0]), len(same))
     assert got == expected
     assert set(got) == {2, 3, 8, 14}
+
+
+def test_daily_status_merges_spellings_and_splits_days(spark):
+    rows = [("Marketing_Tags", "ok", dt.datetime(2025, 12, 30, 23, 59, 59)),
+            (" marketing_tags", "error", dt.datetime(2025, 12, 30, 0, 0, 0)),
+            ("marketing_tags", None, dt.datetime(2025, 12, 31, 0, 0, 0)),
+            ("form_fill", "retry", dt.datetime(2025, 12, 31, 12, 0, 0))]
+    log = spark.createDataFrame(rows, "source string, status string, received_at timestamp")
+    got = {(r.source, str(r.day)): (r.events, r.ok, r.ignored, r.errors, r.no_status)
+           for r in health.webhook_daily_status(log).collect()}
+    assert got == {("marketing_tags", "2025-12-30"): (2, 1, 0, 1, 0),
+                   ("marketing_tags", "2025-12-31"): (1, 0, 0, 0, 1),
+                   ("form_fill", "2025-12-31"): (1, 0, 0, 0, 0)}
+
+
+def test_rotation_history_counts_reruns(spark):
+    d = dt.date(2025, 12, 31)
+    rows = [("a", "sequencer", "push", d), ("a", "sequencer", "push", d), ("b", "sequencer", "push", d),
+            ("a", "marketing", "evict", d), ("a", "sequencer", "push", dt.date(2025, 12, 30))]
+    log = spark.createDataFrame([(*r, dt.datetime(2025, 12, 31)) for r in rows],
+                                "record_id string, channel string, action string, run_date date, created_at timestamp")
+    got = {(str(r.run_date), r.channel, r.action): (r.logged_rows, r.people, r.repeats)
+           for r in health.rotation_history(log).collect()}
+    assert got == {("2025-12-31", "sequencer", "push"): (3, 2, 1), ("2025-12-31", "marketing", "evict"): (1, 1, 0),
+                   ("2025-12-30", "sequencer", "push"): (1, 1, 0)}
