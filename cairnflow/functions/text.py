@@ -41,3 +41,12 @@ def after_first_colon(c: Column | str) -> Column:
     """Everything after the first ``:`` (the whole text if there is none)."""
     parts = F.split(col_(c), ":", 2)
     return F.element_at(parts, -1)
+
+
+# The same blank test for reference SQL (RE2 syntax): Unicode white space, as ``(?U)\s`` in Spark.
+BLANK_SQL_PATTERN = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*"
+
+
+def blank_sql(expr: str) -> str:
+    """SQL text that is true when ``expr`` is NULL, empty or white space only."""
+    return f"regexp_full_match(coalesce({expr}, ''), '{BLANK_SQL_PATTERN}')"

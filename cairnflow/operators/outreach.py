@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from cairnflow.functions.joins import broadcast_bounded, restrict_to
 from cairnflow.functions.ranking import top_rows
-from cairnflow.functions.text import is_blank, strip
-from cairnflow.settings import AS_OF_DATE
+from cairnflow.functions.text import blank_sql, is_blank, strip
+from cairnflow.settings import AS_OF_DATE, DEFAULT_REPS
 
 CANDIDATE_WINDOW = 400
 BATCH_SIZE = 25
@@ -219,3 +219,50 @@ def upsert_by_key(current: DataFrame, updates: DataFrame, keys: list[str], order
               .select(*keys, "_row.*"))
     kept = current.join(newest.select(*keys), keys, "left_anti")
     return kept.unionByName(newest.select(*cols))
+
+
+# Reference SQL (DuckDB) for the rep batch selection with the default reps, used by the tests.
+_REP_OWNERS_SQL = ", ".join(f"('{r.rep}', '{o}')" for r in DEFAULT_REPS for o in r.owner_names)
+
+_ENRICHED_CTE = f"""
+reps(rep, owner) AS (VALUES {_REP_OWNERS_SQL}),
+cand AS (
+  SELECT * FROM (
+    SELECT r.rep, p.record_id,
+           row_number() OVER (PARTITION BY r.rep ORDER BY p.created_at ASC NULLS LAST, p.record_id) AS pos
+    FROM people p JOIN reps r ON p.contact_owner = r.owner
+    WHERE p.prospect_path = 'Never Contacted' AND coalesce(p.suppression <> 'Unsubscribed', true))
+  WHERE pos <= {CANDIDATE_WINDOW}),
+enr AS (
+  SELECT c.rep, c.record_id, c.pos,
+         CASE WHEN {blank_sql("p.full_name")} THEN '(unknown)' ELSE p.full_name END AS name,
+         coalesce(p.job_title, '') AS title, p.email,
+         CASE WHEN co.company_id IS NOT NULL THEN co.name ELSE '(unknown company)' END AS company_name,
+         co.vertical, co.employee_range AS size
+  FROM cand c JOIN people p ON p.record_id = c.record_id
+  LEFT JOIN companies co ON co.company_id = p.company_id
+  WHERE NOT {blank_sql("p.email")} AND NOT {blank_sql("p.company_id")})
+"""
+
+REP_CANDIDATES_SQL = f"WITH {_ENRICHED_CTE} SELECT rep, record_id, CAST(pos AS BIGINT) AS pos FROM cand"
+
+ENRICH_CANDIDATES_SQL = f"""WITH {_ENRICHED_CTE}
+SELECT rep, record_id, CAST(pos AS BIGINT) AS pos, name, title, email, company_name, vertical, size FROM enr"""
+
+SEGMENT_MIX_SQL = f"""WITH {_ENRICHED_CTE},
+seg AS (SELECT rep, vertical, size, count(*) AS n, min(pos) AS first_pos FROM enr GROUP BY rep, vertical, size)
+SELECT rep, vertical, size, CAST(n AS BIGINT) AS n, CAST(first_pos AS BIGINT) AS first_pos,
+       CAST(row_number() OVER (PARTITION BY rep ORDER BY n DESC, first_pos) AS BIGINT) AS segment_rank
+FROM seg"""
+
+SEGMENT_BATCH_SQL = f"""WITH {_ENRICHED_CTE},
+b AS (SELECT rep, record_id, pos, vertical, size,
+             count(*) OVER (PARTITION BY rep, vertical, size) AS sn,
+             min(pos) OVER (PARTITION BY rep, vertical, size) AS sf
+      FROM enr)
+SELECT * FROM (
+  SELECT rep, record_id,
+         CAST(row_number() OVER (PARTITION BY rep ORDER BY sn DESC, sf, pos) AS BIGINT) AS batch_pos,
+         vertical, size
+  FROM b)
+WHERE batch_pos <= {BATCH_SIZE}"""

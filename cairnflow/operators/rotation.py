@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cairnflow.functions.joins import BROADCAST_ROWS, broadcast_bounded
 from cairnflow.functions.ranking import first_rows
-from cairnflow.functions.text import is_blank
+from cairnflow.functions.text import blank_sql, is_blank
 from cairnflow.functions.time import as_date
 from cairnflow.settings import RUN_DATE, ChannelSettings
 
@@ -323,3 +323,59 @@ def resolve_channel_contacts(evictions: DataFrame, channel_contacts: DataFrame)
     how = (F.when(~is_blank(F.col("channel_contact_id")), F.lit("mirrored"))
            .when(F.col("_by_email").isNotNull(), F.lit("email")).otherwise(F.lit("unresolved")))
     return j.select("record_id", "email", resolved.alias("channel_contact_id"), how.alias("resolved_by"))
+
+
+# Reference SQL (DuckDB) for the rotation's first steps with the default settings, used by the tests.
+_RUN = f"DATE '{as_date(RUN_DATE)}'"
+_STALE_BEFORE = f"DATE '{as_date(RUN_DATE) - dt.timedelta(days=ChannelSettings().stale_days)}'"
+
+STALE_CONTACTS_SQL = f"""
+SELECT record_id, email, channel_contact_id, last_path_change_date FROM people
+WHERE active_marketing_contact AND prospect_path = 'In Outreach' AND last_path_change_date < {_STALE_BEFORE}
+"""
+
+_EVICTED_CTE = f"""
+done AS (SELECT DISTINCT record_id FROM rotation_log
+         WHERE run_date = {_RUN} AND channel = 'marketing' AND action = 'evict'),
+ev AS (SELECT record_id, channel_contact_id FROM ({STALE_CONTACTS_SQL})
+       WHERE record_id NOT IN (SELECT record_id FROM done))
+"""
+
+EVICT_STALE_MARKETING_SQL = f"""WITH {_EVICTED_CTE}
+SELECT record_id, 'Cold/Retry Pending' AS prospect_path, false AS active_marketing_contact,
+       {_RUN} AS last_path_change_date, NOT {blank_sql("channel_contact_id")} AS untag
+FROM ev"""
+
+SKIP_PROCESSED_SQL = f"""
+SELECT p.record_id, c.channel, 'push' AS action
+FROM people p, (VALUES ('marketing'), ('sequencer')) c(channel)
+WHERE p.prospect_path = 'Never Contacted'
+  AND NOT EXISTS (SELECT 1 FROM rotation_log l WHERE l.record_id = p.record_id AND l.channel = c.channel
+                  AND l.action = 'push' AND l.run_date = {_RUN})
+"""
+
+_HEADROOM_CTE = f"""{_EVICTED_CTE},
+t AS (SELECT count(*) AS n,
+             count(*) FILTER (WHERE active_marketing_contact) AS mkt,
+             (SELECT count(*) FROM ev) AS evicted,
+             count(*) FILTER (WHERE active_cold_outreach_contact) AS cold
+      FROM people),
+h AS (SELECT 'marketing' AS channel, CAST(floor(n / 5) AS BIGINT) AS capacity, CAST(mkt - evicted AS BIGINT) AS active FROM t
+      UNION ALL
+      SELECT 'sequencer', CAST(floor(n / 30) * 10 AS BIGINT), CAST(cold AS BIGINT) FROM t),
+hr AS (SELECT channel, capacity, active, CAST(greatest(0, capacity - active) AS BIGINT) AS headroom FROM h)
+"""
+
+CHANNEL_HEADROOM_SQL = f"WITH {_HEADROOM_CTE} SELECT * FROM hr"
+
+NEVER_CONTACTED_POOL_SQL = f"""WITH {_HEADROOM_CTE},
+pool AS (
+  SELECT c.channel, p.record_id,
+         row_number() OVER (PARTITION BY c.channel ORDER BY p.created_at ASC NULLS LAST, p.record_id) AS pool_rank
+  FROM people p, (VALUES ('marketing'), ('sequencer')) c(channel)
+  WHERE p.prospect_path = 'Never Contacted'
+    AND NOT coalesce(CASE c.channel WHEN 'marketing' THEN p.active_marketing_contact
+                                    ELSE p.active_cold_outreach_contact END, false)
+    AND NOT coalesce(p.suppression = 'Unsubscribed', false) AND NOT coalesce(p.do_not_migrate, false))
+SELECT pool.channel, pool.record_id, CAST(pool.pool_rank AS BIGINT) AS pool_rank
+FROM pool JOIN hr ON hr.channel = pool.channel WHERE pool.pool_rank <= hr.headroom"""

@@ -2,12 +2,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from cairnflow.jobs import outreach as jobs
 from cairnflow.operators import outreach as o
 from cairnflow.settings import DEFAULT_REPS, reps_frame
 from cairnflow.sources.tables import Tables
+from tests.oracle import assert_same
 
 
 def test_segment_batch_greedy_example(spark):
@@ -95,3 +97,12 @@ def test_rerun_picks_new_people(spark, sf001):
     second = outreach_run(t.people, t.companies, reps_frame(spark), checkpoint=first.checkpoint)
     overlap = second.batch.join(first.checkpoint.withColumnRenamed("contact_record_id", "record_id"), "record_id")
     assert overlap.count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_batch_selection_matches_sql(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    assert_same(jobs.rep_candidates(spark, d), d, o.REP_CANDIDATES_SQL)
+    assert_same(jobs.enrich_candidates(spark, d), d, o.ENRICH_CANDIDATES_SQL)
+    assert_same(jobs.segment_mix(spark, d), d, o.SEGMENT_MIX_SQL)
+    assert_same(jobs.segment_batch(spark, d), d, o.SEGMENT_BATCH_SQL)

@@ -3,6 +3,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cairnflow.jobs import rotation as jobs
@@ -10,6 +11,7 @@ from cairnflow.operators import rotation as rot
 from cairnflow.plans import daily_rotation as plan_mod
 from cairnflow.settings import RUN_DATE, ChannelSettings
 from cairnflow.sources.tables import Tables
+from tests.oracle import assert_same
 from tests.people_rows import empty_log, people_df
 
 
@@ -154,3 +156,13 @@ def test_intake_aging_reasons(spark):
                                rot.sequencer_push_set(people, log, none, rot.triage_intake(entries, people, none)),
                                RUN_DATE)
     assert {r.record_id: r.reason for r in stalled.collect()}["d"] == "not_triaged"
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_rotation_steps_match_sql(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    assert_same(jobs.stale_contacts(spark, d), d, rot.STALE_CONTACTS_SQL)
+    assert_same(jobs.evict_stale_marketing(spark, d), d, rot.EVICT_STALE_MARKETING_SQL)
+    assert_same(jobs.skip_processed(spark, d), d, rot.SKIP_PROCESSED_SQL)
+    assert_same(jobs.channel_headroom(spark, d), d, rot.CHANNEL_HEADROOM_SQL)
+    assert_same(jobs.never_contacted_pool(spark, d), d, rot.NEVER_CONTACTED_POOL_SQL)
