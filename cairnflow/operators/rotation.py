@@ -368,7 +368,7 @@ hr AS (SELECT channel, capacity, active, CAST(greatest(0, capacity - active) AS
 
 CHANNEL_HEADROOM_SQL = f"WITH {_HEADROOM_CTE} SELECT * FROM hr"
 
-NEVER_CONTACTED_POOL_SQL = f"""WITH {_HEADROOM_CTE},
+_POOL_CTE = f"""
 pool AS (
   SELECT c.channel, p.record_id,
          row_number() OVER (PARTITION BY c.channel ORDER BY p.created_at ASC NULLS LAST, p.record_id) AS pool_rank
@@ -377,5 +377,64 @@ pool AS (
     AND NOT coalesce(CASE c.channel WHEN 'marketing' THEN p.active_marketing_contact
                                     ELSE p.active_cold_outreach_contact END, false)
     AND NOT coalesce(p.suppression = 'Unsubscribed', false) AND NOT coalesce(p.do_not_migrate, false))
+"""
+
+NEVER_CONTACTED_POOL_SQL = f"""WITH {_HEADROOM_CTE}, {_POOL_CTE}
 SELECT pool.channel, pool.record_id, CAST(pool.pool_rank AS BIGINT) AS pool_rank
 FROM pool JOIN hr ON hr.channel = pool.channel WHERE pool.pool_rank <= hr.headroom"""
+
+_TRIAGE_CTE = f"""
+hs AS (SELECT headroom FROM hr WHERE channel = 'sequencer'),
+intake AS (
+  SELECT e.entry_id, e.parent_record_id AS record_id, e.created_at,
+         CASE WHEN coalesce(p.active_cold_outreach_contact, false) THEN 'drop'
+              WHEN coalesce(p.do_not_migrate, false) THEN 'hold_suppressed'
+              WHEN {blank_sql("p.email")} THEN 'hold_no_email' END AS kind
+  FROM list_entries e JOIN people p ON p.record_id = e.parent_record_id
+  WHERE e.list_slug = 'intake'),
+numbered AS (SELECT *, row_number() OVER (ORDER BY created_at ASC NULLS LAST, entry_id) AS k
+             FROM intake WHERE kind IS NULL),
+triage AS (
+  SELECT entry_id, record_id, kind AS disposition, NULL AS k FROM intake, hs WHERE kind IS NOT NULL AND hs.headroom > 0
+  UNION ALL
+  SELECT entry_id, record_id, CASE WHEN k <= hs.headroom THEN 'push' ELSE 'defer' END, k
+  FROM numbered, hs WHERE hs.headroom > 0)
+"""
+
+TRIAGE_INTAKE_SQL = f"WITH {_HEADROOM_CTE}, {_TRIAGE_CTE} SELECT entry_id, record_id, disposition FROM triage"
+
+_SEQUENCER_CTE = f"""
+pushed_entries AS (SELECT record_id, k FROM triage WHERE disposition = 'push'),
+from_intake AS (SELECT record_id, 0 AS src, min(k) AS o FROM pushed_entries GROUP BY record_id),
+from_pool AS (
+  SELECT pool.record_id, 1 AS src, pool.pool_rank AS o FROM pool, hs
+  WHERE pool.channel = 'sequencer' AND pool.pool_rank <= hs.headroom - (SELECT count(*) FROM pushed_entries)
+    AND pool.record_id NOT IN (SELECT record_id FROM from_intake)),
+seq_ok AS (
+  SELECT b.* FROM (SELECT * FROM from_intake UNION ALL SELECT * FROM from_pool) b
+  JOIN people p ON p.record_id = b.record_id
+  WHERE NOT {blank_sql("p.email")}
+    AND NOT EXISTS (SELECT 1 FROM rotation_log l WHERE l.record_id = b.record_id AND l.channel = 'sequencer'
+                    AND l.action = 'push' AND l.run_date = {_RUN})),
+seq AS (
+  SELECT record_id, CASE WHEN src = 0 THEN 'intake' ELSE 'pool' END AS source,
+         CAST(row_number() OVER (ORDER BY src, o) AS BIGINT) AS push_rank
+  FROM seq_ok)
+"""
+
+SEQUENCER_PUSH_SET_SQL = f"WITH {_HEADROOM_CTE}, {_POOL_CTE}, {_TRIAGE_CTE}, {_SEQUENCER_CTE} SELECT * FROM seq"
+
+EXPORT_LEAD_CHUNKS_SQL = f"""WITH {_HEADROOM_CTE}, {_POOL_CTE}, {_TRIAGE_CTE}, {_SEQUENCER_CTE}
+SELECT s.record_id, CAST((s.push_rank - 1) // {LEAD_CHUNK} AS BIGINT) AS chunk_no,
+       CAST((s.push_rank - 1) % {LEAD_CHUNK} + 1 AS BIGINT) AS pos_in_chunk, p.email,
+       coalesce(p.first_name, '') AS first_name, coalesce(p.last_name, '') AS last_name
+FROM seq s JOIN people p ON p.record_id = s.record_id"""
+
+MARKETING_PUSH_SET_SQL = f"""WITH {_HEADROOM_CTE}, {_POOL_CTE},
+m AS (SELECT pool.record_id, pool.pool_rank FROM pool JOIN hr ON hr.channel = pool.channel
+      WHERE pool.channel = 'marketing' AND pool.pool_rank <= hr.headroom)
+SELECT m.record_id, p.email, CAST(row_number() OVER (ORDER BY m.pool_rank) AS BIGINT) AS push_rank
+FROM m JOIN people p ON p.record_id = m.record_id
+WHERE NOT {blank_sql("p.email")}
+  AND NOT EXISTS (SELECT 1 FROM rotation_log l WHERE l.record_id = m.record_id AND l.channel = 'marketing'
+                  AND l.action = 'push' AND l.run_date = {_RUN})"""

@@ -166,3 +166,7 @@ def test_rotation_steps_match_sql(spark, request, folder):
     assert_same(jobs.skip_processed(spark, d), d, rot.SKIP_PROCESSED_SQL)
     assert_same(jobs.channel_headroom(spark, d), d, rot.CHANNEL_HEADROOM_SQL)
     assert_same(jobs.never_contacted_pool(spark, d), d, rot.NEVER_CONTACTED_POOL_SQL)
+    assert_same(jobs.triage_intake(spark, d), d, rot.TRIAGE_INTAKE_SQL)
+    assert_same(jobs.sequencer_push_set(spark, d), d, rot.SEQUENCER_PUSH_SET_SQL)
+    assert_same(jobs.marketing_push_set(spark, d), d, rot.MARKETING_PUSH_SET_SQL)
+    assert_same(jobs.export_lead_chunks(spark, d), d, rot.EXPORT_LEAD_CHUNKS_SQL)
