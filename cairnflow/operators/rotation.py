@@ -403,13 +403,15 @@ triage AS (
 
 TRIAGE_INTAKE_SQL = f"WITH {_HEADROOM_CTE}, {_TRIAGE_CTE} SELECT entry_id, record_id, disposition FROM triage"
 
-_SEQUENCER_CTE = f"""
+def _sequencer_cte(pool: str) -> str:
+    """The sequencer push set over triage and a ranked pool table named ``pool``."""
+    return f"""
 pushed_entries AS (SELECT record_id, k FROM triage WHERE disposition = 'push'),
 from_intake AS (SELECT record_id, 0 AS src, min(k) AS o FROM pushed_entries GROUP BY record_id),
 from_pool AS (
-  SELECT pool.record_id, 1 AS src, pool.pool_rank AS o FROM pool, hs
-  WHERE pool.channel = 'sequencer' AND pool.pool_rank <= hs.headroom - (SELECT count(*) FROM pushed_entries)
-    AND pool.record_id NOT IN (SELECT record_id FROM from_intake)),
+  SELECT {pool}.record_id, 1 AS src, {pool}.pool_rank AS o FROM {pool}, hs
+  WHERE {pool}.channel = 'sequencer' AND {pool}.pool_rank <= hs.headroom - (SELECT count(*) FROM pushed_entries)
+    AND {pool}.record_id NOT IN (SELECT record_id FROM from_intake)),
 seq_ok AS (
   SELECT b.* FROM (SELECT * FROM from_intake UNION ALL SELECT * FROM from_pool) b
   JOIN people p ON p.record_id = b.record_id
@@ -422,6 +424,9 @@ seq AS (
   FROM seq_ok)
 """
 
+
+_SEQUENCER_CTE = _sequencer_cte("pool")
+
 SEQUENCER_PUSH_SET_SQL = f"WITH {_HEADROOM_CTE}, {_POOL_CTE}, {_TRIAGE_CTE}, {_SEQUENCER_CTE} SELECT * FROM seq"
 
 EXPORT_LEAD_CHUNKS_SQL = f"""WITH {_HEADROOM_CTE}, {_POOL_CTE}, {_TRIAGE_CTE}, {_SEQUENCER_CTE}
@@ -430,11 +435,41 @@ SELECT s.record_id, CAST((s.push_rank - 1) // {LEAD_CHUNK} AS BIGINT) AS chunk_n
        coalesce(p.first_name, '') AS first_name, coalesce(p.last_name, '') AS last_name
 FROM seq s JOIN people p ON p.record_id = s.record_id"""
 
-MARKETING_PUSH_SET_SQL = f"""WITH {_HEADROOM_CTE}, {_POOL_CTE},
-m AS (SELECT pool.record_id, pool.pool_rank FROM pool JOIN hr ON hr.channel = pool.channel
-      WHERE pool.channel = 'marketing' AND pool.pool_rank <= hr.headroom)
-SELECT m.record_id, p.email, CAST(row_number() OVER (ORDER BY m.pool_rank) AS BIGINT) AS push_rank
-FROM m JOIN people p ON p.record_id = m.record_id
-WHERE NOT {blank_sql("p.email")}
-  AND NOT EXISTS (SELECT 1 FROM rotation_log l WHERE l.record_id = m.record_id AND l.channel = 'marketing'
-                  AND l.action = 'push' AND l.run_date = {_RUN})"""
+_MARKETING_CTE = f"""
+mkt_cut AS (SELECT pool.record_id, pool.pool_rank FROM pool JOIN hr ON hr.channel = pool.channel
+            WHERE pool.channel = 'marketing' AND pool.pool_rank <= hr.headroom),
+mkt AS (
+  SELECT m.record_id, p.email, CAST(row_number() OVER (ORDER BY m.pool_rank) AS BIGINT) AS push_rank
+  FROM mkt_cut m JOIN people p ON p.record_id = m.record_id
+  WHERE NOT {blank_sql("p.email")}
+    AND NOT EXISTS (SELECT 1 FROM rotation_log l WHERE l.record_id = m.record_id AND l.channel = 'marketing'
+                    AND l.action = 'push' AND l.run_date = {_RUN}))
+"""
+
+MARKETING_PUSH_SET_SQL = f"WITH {_HEADROOM_CTE}, {_POOL_CTE}, {_MARKETING_CTE} SELECT * FROM mkt"
+
+EXPORT_MARKETING_ACTIONS_SQL = f"""WITH {_HEADROOM_CTE}, {_POOL_CTE}, {_MARKETING_CTE}
+SELECT mkt.record_id, CAST(a.seq AS INTEGER) AS seq, a.action, mkt.email, CAST(NULL AS VARCHAR) AS channel_contact_id
+FROM mkt, (VALUES (1, 'upsert_contact'), (2, 'add_tag'), (3, 'add_to_list')) a(seq, action)
+UNION ALL
+SELECT ev.record_id, 1, 'remove_tag', p.email, ev.channel_contact_id
+FROM ev JOIN people p ON p.record_id = ev.record_id
+WHERE NOT {blank_sql("ev.channel_contact_id")}"""
+
+# The daily plan: the sequencer pool is ranked again without the people pushed to marketing,
+# in this run or logged as such earlier on the run date (they are no longer never-contacted).
+DAILY_ROTATION_SQL = f"""WITH {_HEADROOM_CTE}, {_POOL_CTE}, {_MARKETING_CTE}, {_TRIAGE_CTE},
+seq_pool AS (
+  SELECT 'sequencer' AS channel, p.record_id,
+         row_number() OVER (ORDER BY p.created_at ASC NULLS LAST, p.record_id) AS pool_rank
+  FROM people p
+  WHERE p.prospect_path = 'Never Contacted' AND NOT coalesce(p.active_cold_outreach_contact, false)
+    AND NOT coalesce(p.suppression = 'Unsubscribed', false) AND NOT coalesce(p.do_not_migrate, false)
+    AND p.record_id NOT IN (SELECT record_id FROM mkt)
+    AND p.record_id NOT IN (SELECT record_id FROM rotation_log
+                            WHERE channel = 'marketing' AND action = 'push' AND run_date = {_RUN})),
+{_sequencer_cte("seq_pool")}
+SELECT record_id, 'marketing' AS channel, 'evict' AS action FROM ev
+UNION SELECT record_id, 'marketing', 'push' FROM mkt
+UNION SELECT record_id, 'sequencer', 'push' FROM seq
+UNION SELECT record_id, 'sequencer', disposition FROM triage WHERE disposition <> 'push'"""

@@ -170,3 +170,5 @@ def test_rotation_steps_match_sql(spark, request, folder):
     assert_same(jobs.sequencer_push_set(spark, d), d, rot.SEQUENCER_PUSH_SET_SQL)
     assert_same(jobs.marketing_push_set(spark, d), d, rot.MARKETING_PUSH_SET_SQL)
     assert_same(jobs.export_lead_chunks(spark, d), d, rot.EXPORT_LEAD_CHUNKS_SQL)
+    assert_same(jobs.export_marketing_actions(spark, d), d, rot.EXPORT_MARKETING_ACTIONS_SQL)
+    assert_same(jobs.daily_rotation(spark, d), d, rot.DAILY_ROTATION_SQL)
