@@ -5,7 +5,9 @@ in a single task; when one campaign, rep or channel holds a third of the rows,
 that task holds a third of the data. ``number_rows`` instead range-partitions
 on (keys, order), so a hot key is spread over many partitions, numbers rows
 locally and adds the count of the same key's rows in earlier partitions. The
-only extra data moved is one row per (key, partition) chunk.
+numbered partitions are checkpointed once (the session's ``spark.checkpoint.dir``),
+so the per-chunk counts and the rows agree; the only extra data moved is one
+row per (key, partition) chunk.
 
 ``top_rows`` is for literal limits: Spark pushes a per-task limit below the
 shuffle (``WindowGroupLimit``), so each key ships at most ``n`` rows per task.
@@ -38,6 +40,11 @@ def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column], name:
               .sortWithinPartitions(*sort)
               .withColumn(_PID, F.spark_partition_id())
               .withColumn(_MID, F.monotonically_increasing_id()))
+    # The chunk counts and the rows below both read these partitions, and range bounds
+    # come from a sample of the input: two separate evaluations could place a row in
+    # different partitions. The numbered partitions are therefore written once to the
+    # checkpoint folder, and both reads see the same rows in the same places.
+    ranged = ranged.checkpoint(eager=True)
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     if by:
         before = Window.partitionBy(*by).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)

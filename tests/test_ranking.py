@@ -39,3 +39,22 @@ def test_first_rows_paths_agree(spark):
     assert small.count() == large.count() == 123
     assert small.select("id", "r").exceptAll(large.select("id", "r")).count() == 0
     assert first_rows(df, order, 0, "r").count() == 0
+
+
+def test_number_rows_is_a_permutation_after_a_shuffle(spark):
+    # Input arriving from a shuffle reaches the range partitioner in a varying order, and a
+    # wide column makes the chunk counts read fewer columns than the rows: both reads must
+    # still place every row in the same partition.
+    df = (spark.range(0, 60000).repartition(9, "id")
+          .select(F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 50).cast("string")).alias("key"),
+                  (F.col("id") % 1000).alias("v"), F.col("id"), F.sha2(F.col("id").cast("string"), 256).alias("wide")))
+    for _ in range(2):
+        rows = number_rows(df, ["key"], [F.col("v").desc()], "n", partitions=6).collect()
+        assert len(rows) == 60000
+        ranks = {}
+        for r in rows:
+            ranks.setdefault(r.key, []).append((r.n, -r.v))
+        for key, pairs in ranks.items():
+            pairs.sort()
+            assert [n for n, _ in pairs] == list(range(1, len(pairs) + 1)), key
+            assert [v for _, v in pairs] == sorted(v for _, v in pairs), key
