@@ -34,3 +34,15 @@ def restrict_to(df: DataFrame, key: str, keys: DataFrame, keys_col: str, max_key
     k = keys.select(F.col(keys_col).alias("_restrict_key")).where(F.col("_restrict_key").isNotNull()).distinct()
     k = broadcast_bounded(k, max_keys)
     return df.join(k, df[key] == k["_restrict_key"], "left_semi")
+
+
+def materialize_bounded(df: DataFrame, max_rows: int | None, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` written once to the checkpoint folder when it is proven small.
+
+    A small side that several joins use (a key list and the rows themselves)
+    would otherwise be computed once per use, each time scanning the large
+    tables it came from. Past the limit it is returned unchanged.
+    """
+    if max_rows is not None and 0 <= max_rows <= limit:
+        return df.checkpoint(eager=True)
+    return df

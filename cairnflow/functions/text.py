@@ -43,8 +43,15 @@ def after_first_colon(c: Column | str) -> Column:
     return F.element_at(parts, -1)
 
 
-# The same blank test for reference SQL (RE2 syntax): Unicode white space, as ``(?U)\s`` in Spark.
-BLANK_SQL_PATTERN = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*"
+# Unicode white space for reference SQL (RE2 syntax), as ``(?U)\s`` matches it in Spark.
+WHITE_SPACE_SQL_CLASS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+BLANK_SQL_PATTERN = WHITE_SPACE_SQL_CLASS + "*"
+
+
+def strip_sql(expr: str) -> str:
+    """SQL text for ``strip``: leading and trailing Unicode white space removed."""
+    c = WHITE_SPACE_SQL_CLASS
+    return f"regexp_replace({expr}, '^{c}+|{c}+$', '', 'g')"
 
 
 def blank_sql(expr: str) -> str:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cairnflow.functions.joins import broadcast_bounded, restrict_to
+from cairnflow.functions.joins import broadcast_bounded, materialize_bounded, restrict_to
 from cairnflow.functions.ranking import top_rows
 from cairnflow.functions.text import blank_sql, is_blank, strip
 from cairnflow.settings import AS_OF_DATE, DEFAULT_REPS
@@ -77,6 +77,8 @@ def enrich_candidates(candidates: DataFrame, people: DataFrame, companies: DataF
     p = people.select(F.col("record_id").alias("_pid"), "full_name", "job_title", "email", "company_id")
     j = cands.join(p, cands["record_id"] == p["_pid"], "inner")
     j = j.where(~is_blank(F.col("email")) & ~is_blank(F.col("company_id")))
+    # read once: the company key list and the rows below both use it
+    j = materialize_bounded(j, max_candidates)
     co = companies.select(F.col("company_id").alias("_cid"), F.col("name").alias("_cname"),
                           "vertical", F.col("employee_range").alias("size"))
     co = broadcast_bounded(restrict_to(co, "_cid", j, "company_id", max_candidates), max_candidates)
@@ -173,15 +175,14 @@ def parse_draft_responses(responses: DataFrame) -> DataFrame:
     r = r.withColumn("_complete", F.coalesce(complete, F.lit(False)))
     reason = (F.when(~F.col("_valid"), F.lit("bad_json"))
               .when(~F.col("_complete"), F.lit("missing_key")))
-    rows = F.array(*[F.struct(F.lit(k).alias("draft_key"), F.col(f"_d.{k}.subject").alias("subject"),
-                              F.col(f"_d.{k}.body").alias("body")) for k in DRAFT_KEYS])
-    ok = r.where(F.col("_complete")).select("record_id", F.lit("ok").alias("status"),
-                                            F.lit(None).cast("string").alias("reason"), F.inline(rows))
-    bad = r.where(~F.col("_complete")).select(
-        "record_id", F.lit("rejected").alias("status"), reason.alias("reason"),
-        F.lit(None).cast("string").alias("draft_key"), F.lit(None).cast("string").alias("subject"),
-        F.lit(None).cast("string").alias("body"))
-    return ok.unionByName(bad)
+    none = F.lit(None).cast("string")
+    drafts = F.array(*[F.struct(F.lit("ok").alias("status"), none.alias("reason"), F.lit(k).alias("draft_key"),
+                                F.col(f"_d.{k}.subject").alias("subject"), F.col(f"_d.{k}.body").alias("body"))
+                       for k in DRAFT_KEYS])
+    rejected = F.array(F.struct(F.lit("rejected").alias("status"), reason.alias("reason"), none.alias("draft_key"),
+                                none.alias("subject"), none.alias("body")))
+    # One pass: each contact yields its three drafts or a single rejection.
+    return r.select("record_id", F.inline(F.when(F.col("_complete"), drafts).otherwise(rejected)))
 
 
 def template_writer(requests: DataFrame) -> DataFrame:
@@ -266,3 +267,34 @@ SELECT * FROM (
          vertical, size
   FROM b)
 WHERE batch_pos <= {BATCH_SIZE}"""
+
+DRAFT_REQUESTS_SQL = f"""WITH {_ENRICHED_CTE},
+b AS (SELECT rep, record_id, pos, vertical, size,
+             count(*) OVER (PARTITION BY rep, vertical, size) AS sn,
+             min(pos) OVER (PARTITION BY rep, vertical, size) AS sf
+      FROM enr),
+batch AS (SELECT * FROM (SELECT record_id, row_number() OVER (PARTITION BY rep ORDER BY sn DESC, sf, pos) AS bp FROM b)
+          WHERE bp <= {BATCH_SIZE})
+SELECT e.rep, e.record_id, e.name, e.title, e.company_name,
+       coalesce(e.vertical, 'nonprofit') AS vertical, coalesce(e.size, 'unknown') AS size
+FROM enr e JOIN batch USING (record_id)"""
+
+_CADENCE_VALUES_SQL = ", ".join(
+    f"({s.step}, '{s.label}', {s.day}, " + (f"'{s.draft_key}'" if s.draft_key else "CAST(NULL AS VARCHAR)") + ")"
+    for s in CADENCE)
+
+EXPAND_CADENCE_SQL = f"""WITH {_ENRICHED_CTE},
+b AS (SELECT rep, record_id, pos, vertical, size,
+             count(*) OVER (PARTITION BY rep, vertical, size) AS sn,
+             min(pos) OVER (PARTITION BY rep, vertical, size) AS sf
+      FROM enr),
+batch AS (SELECT * FROM (SELECT record_id, row_number() OVER (PARTITION BY rep ORDER BY sn DESC, sf, pos) AS bp FROM b)
+          WHERE bp <= {BATCH_SIZE}),
+steps(step, label, day, draft_key) AS (VALUES {_CADENCE_VALUES_SQL}),
+t AS (SELECT e.rep, e.record_id, e.name, e.company_name, s.step, s.label, s.draft_key,
+             TIMESTAMPTZ '{AS_OF_DATE} {DUE_HOUR:02d}:00:00+00' + to_days(s.day) AS due_at
+      FROM enr e JOIN batch USING (record_id), steps s)
+SELECT sha256(record_id || '|' || strftime(due_at, '%Y-%m-%d') || '|' || CAST(step AS VARCHAR)) AS task_id,
+       rep, record_id, CAST(step AS INTEGER) AS step, label || ' · ' || company_name || ': ' || name AS title,
+       due_at, draft_key
+FROM t"""

@@ -458,7 +458,7 @@ WHERE NOT {blank_sql("ev.channel_contact_id")}"""
 
 # The daily plan: the sequencer pool is ranked again without the people pushed to marketing,
 # in this run or logged as such earlier on the run date (they are no longer never-contacted).
-DAILY_ROTATION_SQL = f"""WITH {_HEADROOM_CTE}, {_POOL_CTE}, {_MARKETING_CTE}, {_TRIAGE_CTE},
+_DAILY_CTE = f"""{_HEADROOM_CTE}, {_POOL_CTE}, {_MARKETING_CTE}, {_TRIAGE_CTE},
 seq_pool AS (
   SELECT 'sequencer' AS channel, p.record_id,
          row_number() OVER (ORDER BY p.created_at ASC NULLS LAST, p.record_id) AS pool_rank
@@ -468,8 +468,31 @@ seq_pool AS (
     AND p.record_id NOT IN (SELECT record_id FROM mkt)
     AND p.record_id NOT IN (SELECT record_id FROM rotation_log
                             WHERE channel = 'marketing' AND action = 'push' AND run_date = {_RUN})),
-{_sequencer_cte("seq_pool")}
+{_sequencer_cte("seq_pool")}"""
+
+DAILY_ROTATION_SQL = f"""WITH {_DAILY_CTE}
 SELECT record_id, 'marketing' AS channel, 'evict' AS action FROM ev
 UNION SELECT record_id, 'marketing', 'push' FROM mkt
 UNION SELECT record_id, 'sequencer', 'push' FROM seq
 UNION SELECT record_id, 'sequencer', disposition FROM triage WHERE disposition <> 'push'"""
+
+ROTATION_SHORTFALL_SQL = f"""WITH {_DAILY_CTE},
+pushed AS (SELECT 'marketing' AS channel, count(*) AS n FROM mkt
+           UNION ALL SELECT 'sequencer', count(*) FROM seq)
+SELECT hr.channel, hr.headroom, CAST(coalesce(pushed.n, 0) AS BIGINT) AS pushed,
+       CAST(greatest(0, hr.headroom - coalesce(pushed.n, 0)) AS BIGINT) AS shortfall
+FROM hr LEFT JOIN pushed ON pushed.channel = hr.channel"""
+
+INTAKE_AGING_SQL = f"""WITH {_DAILY_CTE},
+removed AS (SELECT entry_id FROM triage WHERE disposition = 'push' AND record_id IN (SELECT record_id FROM seq)),
+still AS (SELECT entry_id, parent_record_id, created_at FROM list_entries
+          WHERE list_slug = 'intake' AND entry_id NOT IN (SELECT entry_id FROM removed))
+SELECT s.entry_id, s.parent_record_id AS record_id, s.created_at,
+       CAST({_RUN} - CAST(timezone('UTC', s.created_at) AS DATE) AS INTEGER) AS days_waiting,
+       CASE WHEN t.disposition = 'push' THEN 'push_skipped'
+            WHEN t.disposition IS NOT NULL THEN t.disposition
+            WHEN s.parent_record_id IS NULL THEN 'no_parent'
+            WHEN p.record_id IS NULL THEN 'unknown_person'
+            ELSE 'not_triaged' END AS reason
+FROM still s LEFT JOIN triage t ON t.entry_id = s.entry_id
+LEFT JOIN people p ON p.record_id = s.parent_record_id"""

@@ -12,9 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cairnflow.functions.joins import broadcast_bounded, restrict_to
+from cairnflow.functions.joins import broadcast_bounded, materialize_bounded, restrict_to
 from cairnflow.functions.ranking import top_rows
-from cairnflow.functions.text import strip
+from cairnflow.functions.text import strip, strip_sql
 from cairnflow.settings import AS_OF_DATE
 
 BUCKETS = ("overdue", "today", "upcoming", "none")
@@ -135,11 +135,14 @@ def task_context(queue: DataFrame, people: DataFrame, companies: DataFrame,
     read and filtered in place rather than shuffled.
     """
     bound = max_queue_rows
+    # the queue and its people are read by several lookups: each is computed once
+    queue = materialize_bounded(queue, bound)
     wanted = queue.where(F.col("person_id").isNotNull()).select(F.col("person_id").alias("record_id")).distinct()
     p = (restrict_to(people, "record_id", wanted, "record_id", bound)
          .select(F.col("record_id").alias("_pid"), "full_name", "email",
                  F.coalesce(F.when(F.col("cell_phone") != "", F.col("cell_phone")), F.col("phone")).alias("phone"),
                  "prospect_path", "company_id"))
+    p = materialize_bounded(p, bound)
     co = companies.select(F.col("company_id").alias("_cid"), F.col("name").alias("company_name"))
     co = broadcast_bounded(restrict_to(co, "_cid", p, "company_id", bound), bound)
     p = p.join(co, p["company_id"] == co["_cid"], "left")
@@ -274,3 +277,25 @@ SELECT p.record_id, r.tag_name, r.option_rank
 FROM people p JOIN ranked r
   ON r.audience = CASE WHEN p.prospect_path = 'Client' THEN 'maintenance' ELSE 'prospecting' END
 """
+
+TASK_CONTEXT_SQL = f"""
+WITH q AS ({TASK_QUEUE_SQL}),
+n AS (
+  SELECT record_id, created_at, note_id, {strip_sql("coalesce(content, '')")} AS body FROM contact_notes),
+nt AS (
+  SELECT record_id, list(preview ORDER BY rn) AS notes FROM (
+    SELECT record_id,
+           CASE WHEN length(body) > {NOTE_PREVIEW_CHARS} THEN substr(body, 1, {NOTE_PREVIEW_CHARS}) || '...'
+                ELSE body END AS preview,
+           row_number() OVER (PARTITION BY record_id ORDER BY created_at DESC NULLS LAST, note_id DESC) AS rn
+    FROM n)
+  WHERE rn <= {NOTES_PER_CARD} GROUP BY record_id)
+SELECT q.rep, q.task_id, q.person_id IS NOT NULL AS available,
+       CASE WHEN q.person_id IS NOT NULL AND p.record_id IS NULL THEN 'person_not_found' END AS error,
+       p.full_name, p.email, coalesce(nullif(p.cell_phone, ''), p.phone) AS phone, p.prospect_path,
+       co.name AS company_name,
+       CASE WHEN p.record_id IS NOT NULL THEN coalesce(nt.notes, CAST([] AS VARCHAR[])) END AS notes
+FROM q LEFT JOIN people p ON p.record_id = q.person_id
+LEFT JOIN companies co ON co.company_id = p.company_id
+LEFT JOIN nt ON nt.record_id = p.record_id
+"""

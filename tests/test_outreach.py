@@ -106,3 +106,5 @@ def test_batch_selection_matches_sql(spark, request, folder):
     assert_same(jobs.enrich_candidates(spark, d), d, o.ENRICH_CANDIDATES_SQL)
     assert_same(jobs.segment_mix(spark, d), d, o.SEGMENT_MIX_SQL)
     assert_same(jobs.segment_batch(spark, d), d, o.SEGMENT_BATCH_SQL)
+    assert_same(jobs.draft_requests(spark, d), d, o.DRAFT_REQUESTS_SQL)
+    assert_same(jobs.expand_cadence(spark, d), d, o.EXPAND_CADENCE_SQL)

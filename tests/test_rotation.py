@@ -172,3 +172,5 @@ def test_rotation_steps_match_sql(spark, request, folder):
     assert_same(jobs.export_lead_chunks(spark, d), d, rot.EXPORT_LEAD_CHUNKS_SQL)
     assert_same(jobs.export_marketing_actions(spark, d), d, rot.EXPORT_MARKETING_ACTIONS_SQL)
     assert_same(jobs.daily_rotation(spark, d), d, rot.DAILY_ROTATION_SQL)
+    assert_same(jobs.rotation_shortfall(spark, d), d, rot.ROTATION_SHORTFALL_SQL)
+    assert_same(jobs.intake_aging(spark, d), d, rot.INTAKE_AGING_SQL)
