@@ -278,8 +278,8 @@ FROM people p JOIN ranked r
   ON r.audience = CASE WHEN p.prospect_path = 'Client' THEN 'maintenance' ELSE 'prospecting' END
 """
 
-TASK_CONTEXT_SQL = f"""
-WITH q AS ({TASK_QUEUE_SQL}),
+_CONTEXT_CTE = f"""
+q AS ({TASK_QUEUE_SQL}),
 n AS (
   SELECT record_id, created_at, note_id, {strip_sql("coalesce(content, '')")} AS body FROM contact_notes),
 nt AS (
@@ -289,13 +289,21 @@ nt AS (
                 ELSE body END AS preview,
            row_number() OVER (PARTITION BY record_id ORDER BY created_at DESC NULLS LAST, note_id DESC) AS rn
     FROM n)
-  WHERE rn <= {NOTES_PER_CARD} GROUP BY record_id)
-SELECT q.rep, q.task_id, q.person_id IS NOT NULL AS available,
-       CASE WHEN q.person_id IS NOT NULL AND p.record_id IS NULL THEN 'person_not_found' END AS error,
-       p.full_name, p.email, coalesce(nullif(p.cell_phone, ''), p.phone) AS phone, p.prospect_path,
-       co.name AS company_name,
-       CASE WHEN p.record_id IS NOT NULL THEN coalesce(nt.notes, CAST([] AS VARCHAR[])) END AS notes
-FROM q LEFT JOIN people p ON p.record_id = q.person_id
-LEFT JOIN companies co ON co.company_id = p.company_id
-LEFT JOIN nt ON nt.record_id = p.record_id
+  WHERE rn <= {NOTES_PER_CARD} GROUP BY record_id),
+cards AS (
+  SELECT q.rep, q.task_id, q.queue_rank, q.person_id IS NOT NULL AS available,
+         CASE WHEN q.person_id IS NOT NULL AND p.record_id IS NULL THEN 'person_not_found' END AS error,
+         p.full_name, p.email, coalesce(nullif(p.cell_phone, ''), p.phone) AS phone, p.prospect_path,
+         co.name AS company_name,
+         CASE WHEN p.record_id IS NOT NULL THEN coalesce(nt.notes, CAST([] AS VARCHAR[])) END AS notes
+  FROM q LEFT JOIN people p ON p.record_id = q.person_id
+  LEFT JOIN companies co ON co.company_id = p.company_id
+  LEFT JOIN nt ON nt.record_id = p.record_id)
 """
+
+TASK_CONTEXT_SQL = f"""WITH {_CONTEXT_CTE}
+SELECT rep, task_id, available, error, full_name, email, phone, prospect_path, company_name, notes FROM cards"""
+
+REP_TASK_BOARD_SQL = f"""WITH {_CONTEXT_CTE}
+SELECT rep, task_id, queue_rank, available, error, full_name, email, phone, prospect_path, company_name, notes
+FROM cards"""

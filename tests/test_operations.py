@@ -18,6 +18,7 @@ def test_operations_match_sql(spark, request, folder):
     assert_same(jobs.task_queue(spark, d), d, tasks.TASK_QUEUE_SQL)
     assert_same(jobs.task_queue_counts(spark, d), d, tasks.TASK_QUEUE_COUNTS_SQL)
     assert_same(jobs.task_context(spark, d), d, tasks.TASK_CONTEXT_SQL)
+    assert_same(jobs.rep_task_board(spark, d), d, tasks.REP_TASK_BOARD_SQL)
     assert_same(jobs.outcome_options(spark, d), d, tasks.OUTCOME_OPTIONS_SQL)
     assert_same(jobs.webhook_health(spark, d), d, health.WEBHOOK_HEALTH_SQL)
     assert_same(jobs.recent_webhook_events(spark, d), d, health.RECENT_WEBHOOK_EVENTS_SQL)
