@@ -18,7 +18,7 @@ def _load(spark, d):
     return t, envs, people
 
 
-@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+@pytest.mark.parametrize("folder", ["sf001", "sf01", "odd_dir"])
 def test_decisions_match_model(spark, request, folder):
     d = request.getfixturevalue(folder)
     t, envs, people = _load(spark, d)
