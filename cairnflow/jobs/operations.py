@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cairnflow.operators import events, health, registry, tasks
 from cairnflow.operators.events import TRACKED_FORMS
 from cairnflow.plans import task_board
-from cairnflow.settings import reps_frame
+from cairnflow.settings import AS_OF, reps_frame
 from cairnflow.sources.tables import Tables
 from cairnflow.sources.webhooks import ingest_webhooks
 
@@ -98,7 +98,6 @@ def registry_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sync_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-apply the registry's own active rows as the desired set, retiring the inactive names."""
-    from cairnflow.settings import AS_OF
     t = Tables(spark, tables_dir)
     desired = (t.outcome_registry.where(F.coalesce(F.col("active"), F.lit(False)))
                .select("tag_name", "action_type", "action_params"))

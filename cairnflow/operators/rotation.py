@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cairnflow.functions.joins import BROADCAST_ROWS, broadcast_bounded
 from cairnflow.functions.ranking import first_rows
-from cairnflow.functions.text import blank_sql, is_blank
+from cairnflow.functions.text import blank_sql, is_blank, norm_email
 from cairnflow.functions.time import as_date
 from cairnflow.settings import RUN_DATE, ChannelSettings
 
@@ -312,7 +312,6 @@ def marketing_actions(pushes: DataFrame, evictions: DataFrame) -> DataFrame:
 
 def resolve_channel_contacts(evictions: DataFrame, channel_contacts: DataFrame) -> DataFrame:
     """Each evicted person's channel contact id: mirrored id first, else first match by email."""
-    from cairnflow.functions.text import norm_email
     idx = (channel_contacts.where(F.col("channel_contact_id").isNotNull())
            .select(norm_email("email").alias("_e"), "channel_contact_id")
            .where(F.col("_e").isNotNull())
