@@ -24,6 +24,11 @@ def rep_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return o.rep_candidates(Tables(spark, tables_dir).people, reps_frame(spark))
 
 
+def owner_pool_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Never-contacted pool per contact owner, narrowed to what a rep batch can use."""
+    return o.owner_pool_sizes(Tables(spark, tables_dir).people, reps_frame(spark))
+
+
 def enrich_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _enriched(spark, Tables(spark, tables_dir))
 

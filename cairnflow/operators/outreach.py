@@ -94,6 +94,28 @@ def enrich_candidates(candidates: DataFrame, people: DataFrame, companies: DataF
         F.when(found, F.col("size")).alias("size"))
 
 
+def owner_pool_sizes(people: DataFrame, reps: DataFrame) -> DataFrame:
+    """Per contact owner: the never-contacted pool and how much of it a rep batch can use.
+
+    never_contacted: prospect_path 'Never Contacted'; eligible: of those, not
+    unsubscribed (the candidate rule); with_email: eligible with an address;
+    with_company: and with a company reference (what enrichment keeps). rep is
+    the rep owning that name, NULL for owners no rep covers. One aggregate per
+    owner, combined map-side, so an owner holding most people is no hot spot.
+    """
+    nc = F.col("prospect_path") == "Never Contacted"
+    eligible = nc & ~F.coalesce(F.col("suppression") == "Unsubscribed", F.lit(False))
+    mailable = eligible & ~is_blank(F.col("email"))
+    placed = mailable & ~is_blank(F.col("company_id"))
+    sizes = (people.groupBy("contact_owner")
+             .agg(F.count_if(nc).alias("never_contacted"), F.count_if(eligible).alias("eligible"),
+                  F.count_if(mailable).alias("with_email"), F.count_if(placed).alias("with_company")))
+    # owners is a parameter table with a handful of rows
+    owners = reps.select("rep", F.explode("owner_names").alias("_owner"))
+    j = sizes.join(F.broadcast(owners), sizes["contact_owner"] == owners["_owner"], "left")
+    return j.select("contact_owner", "rep", *[F.col(c).cast("bigint").alias(c) for c in
+                                              ("never_contacted", "eligible", "with_email", "with_company")])
+
 def segment_mix(enriched: DataFrame) -> DataFrame:
     """Per rep and (vertical, size): size, first position and rank (largest first).
 
@@ -298,3 +320,18 @@ SELECT sha256(record_id || '|' || strftime(due_at, '%Y-%m-%d') || '|' || CAST(st
        rep, record_id, CAST(step AS INTEGER) AS step, label || ' · ' || company_name || ': ' || name AS title,
        due_at, draft_key
 FROM t"""
+
+_OWNERS_ONLY_SQL = f"reps(rep, owner) AS (VALUES {_REP_OWNERS_SQL})"
+
+OWNER_POOL_SIZES_SQL = f"""WITH {_OWNERS_ONLY_SQL},
+f AS (SELECT contact_owner,
+             prospect_path = 'Never Contacted' AS nc,
+             prospect_path = 'Never Contacted' AND coalesce(suppression <> 'Unsubscribed', true) AS el,
+             NOT {blank_sql("email")} AS em, NOT {blank_sql("company_id")} AS co
+      FROM people),
+s AS (SELECT contact_owner, count(*) FILTER (WHERE nc) AS never_contacted, count(*) FILTER (WHERE el) AS eligible,
+             count(*) FILTER (WHERE el AND em) AS with_email, count(*) FILTER (WHERE el AND em AND co) AS with_company
+      FROM f GROUP BY contact_owner)
+SELECT s.contact_owner, r.rep, CAST(never_contacted AS BIGINT) AS never_contacted, CAST(eligible AS BIGINT) AS eligible,
+       CAST(with_email AS BIGINT) AS with_email, CAST(with_company AS BIGINT) AS with_company
+FROM s LEFT JOIN reps r ON r.owner = s.contact_owner"""

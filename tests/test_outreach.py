@@ -108,3 +108,19 @@ def test_batch_selection_matches_sql(spark, request, folder):
     assert_same(jobs.segment_batch(spark, d), d, o.SEGMENT_BATCH_SQL)
     assert_same(jobs.draft_requests(spark, d), d, o.DRAFT_REQUESTS_SQL)
     assert_same(jobs.expand_cadence(spark, d), d, o.EXPAND_CADENCE_SQL)
+    assert_same(jobs.owner_pool_sizes(spark, d), d, o.OWNER_POOL_SIZES_SQL)
+
+
+def test_owner_pool_sizes_hand_case(spark):
+    from tests.people_rows import people_df
+    people = people_df(spark, [
+        dict(record_id="a", prospect_path="Never Contacted", contact_owner="R. Pike", email="a@x", company_id="c1"),
+        dict(record_id="b", prospect_path="Never Contacted", contact_owner="R. Pike", email=" ", company_id="c1"),
+        dict(record_id="c", prospect_path="Never Contacted", contact_owner="R. Pike", suppression="Unsubscribed",
+             email="c@x", company_id="c1"),
+        dict(record_id="d", prospect_path="Never Contacted", contact_owner="Rowan Pike", email="d@x"),
+        dict(record_id="e", prospect_path="Lead", contact_owner="Rowan Pike", email="e@x", company_id="c1"),
+        dict(record_id="f", prospect_path="Never Contacted", contact_owner=None, email="f@x", company_id="c1")])
+    got = {r.contact_owner: (r.rep, r.never_contacted, r.eligible, r.with_email, r.with_company)
+           for r in o.owner_pool_sizes(people, reps_frame(spark)).collect()}
+    assert got == {"R. Pike": ("pike", 3, 2, 1, 1), "Rowan Pike": ("pike", 1, 1, 1, 0), None: (None, 1, 1, 1, 1)}
