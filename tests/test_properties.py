@@ -85,3 +85,38 @@ def test_pending_writes_equal_state_diff(spark, sf01, odd_dir):
         via_state = state.export_patches(t.people, state.contact_state(t.people, patches))
         assert _rows(direct) == _rows(via_state)
         assert direct.count() > 0
+
+
+def test_list_changes_law(spark, sf01, odd_dir):
+    from cairnflow.operators import rotation as rot
+    from cairnflow.settings import RUN_DATE
+    for d in (sf01, odd_dir):
+        t = Tables(spark, d)
+        h = rot.headroom_values(rot.channel_headroom(t.people, t.rotation_log, RUN_DATE))
+        triage = rot.triage_intake(t.list_entries, t.people, h)
+        seq = rot.sequencer_push_set(t.people, t.rotation_log, h, triage, RUN_DATE)
+        mkt = rot.marketing_push_set(t.people, t.rotation_log, h, RUN_DATE)
+        out = rotation_jobs.apply_list_changes(spark, d)
+        removals = rot.intake_removals(triage, seq).count()
+        members = t.list_entries.where(F.col("list_slug") == rot.MARKETING_LIST).select(
+            F.col("parent_record_id").alias("record_id"))
+        new = mkt.select("record_id").distinct().join(members, "record_id", "left_anti").count()
+        assert out.count() == t.list_entries.count() - removals + new
+        assert out.select("entry_id").distinct().count() == out.count()
+        kept = out.join(t.list_entries.select("entry_id", F.col("list_slug").alias("_s"),
+                                              F.col("parent_record_id").alias("_p")), "entry_id")
+        assert kept.where(~F.col("list_slug").eqNullSafe(F.col("_s")) |
+                          ~F.col("parent_record_id").eqNullSafe(F.col("_p"))).count() == 0
+
+
+def test_complete_tasks_keeps_every_task(spark, sf01, odd_dir):
+    from cairnflow.jobs import operations as operation_jobs
+    for d in (sf01, odd_dir):
+        t = Tables(spark, d)
+        out = operation_jobs.complete_tasks(spark, d)
+        assert out.count() == t.tasks.count()
+        j = out.join(t.tasks.select("task_id", F.col("is_completed").alias("_was")), "task_id")
+        # completion only ever adds: a completed task stays completed, completed_now only for open ones
+        assert j.where(F.col("_was") & ~F.coalesce(F.col("is_completed"), F.lit(False))).count() == 0
+        assert j.where(F.col("completed_now") & F.coalesce(F.col("_was"), F.lit(False))).count() == 0
+        assert j.where(F.col("completed_now") & ~F.col("is_completed")).count() == 0
