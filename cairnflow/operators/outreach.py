@@ -335,3 +335,20 @@ s AS (SELECT contact_owner, count(*) FILTER (WHERE nc) AS never_contacted, count
 SELECT s.contact_owner, r.rep, CAST(never_contacted AS BIGINT) AS never_contacted, CAST(eligible AS BIGINT) AS eligible,
        CAST(with_email AS BIGINT) AS with_email, CAST(with_company AS BIGINT) AS with_company
 FROM s LEFT JOIN reps r ON r.owner = s.contact_owner"""
+
+# Today's batch upserted into a checkpoint derived from the rotation log's pushes (as the job does).
+UPSERT_BY_KEY_SQL = f"""WITH {_ENRICHED_CTE},
+b AS (SELECT rep, record_id, pos, vertical, size,
+             count(*) OVER (PARTITION BY rep, vertical, size) AS sn,
+             min(pos) OVER (PARTITION BY rep, vertical, size) AS sf
+      FROM enr),
+batch AS (SELECT * FROM (SELECT record_id, row_number() OVER (PARTITION BY rep ORDER BY sn DESC, sf, pos) AS bp FROM b)
+          WHERE bp <= {BATCH_SIZE}),
+today AS (SELECT e.record_id AS contact_record_id, e.name, e.company_name AS company,
+                 DATE '{AS_OF_DATE}' AS batch_date, e.rep
+          FROM enr e JOIN batch USING (record_id)),
+earlier AS (SELECT record_id AS contact_record_id, CAST(NULL AS VARCHAR) AS name, CAST(NULL AS VARCHAR) AS company,
+                   max(run_date) AS batch_date, CAST(NULL AS VARCHAR) AS rep
+            FROM rotation_log WHERE action = 'push' GROUP BY record_id)
+SELECT * FROM earlier WHERE contact_record_id NOT IN (SELECT contact_record_id FROM today)
+UNION ALL SELECT * FROM today"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cairnflow.functions.joins import BROADCAST_ROWS, broadcast_bounded
 from cairnflow.functions.ranking import first_rows
-from cairnflow.functions.text import blank_sql, is_blank, norm_email
+from cairnflow.functions.text import blank_sql, is_blank, norm_email, strip_sql
 from cairnflow.functions.time import as_date
 from cairnflow.settings import RUN_DATE, ChannelSettings
 
@@ -495,3 +495,17 @@ SELECT s.entry_id, s.parent_record_id AS record_id, s.created_at,
             ELSE 'not_triaged' END AS reason
 FROM still s LEFT JOIN triage t ON t.entry_id = s.entry_id
 LEFT JOIN people p ON p.record_id = s.parent_record_id"""
+
+
+# Stale contacts' channel ids with people's mirrored ids as the channel's contact index (as the job does).
+RESOLVE_CHANNEL_CONTACTS_SQL = f"""
+WITH stale AS ({STALE_CONTACTS_SQL}),
+idx AS (SELECT nullif(lower({strip_sql("email")}), '') AS e, min(channel_contact_id) AS by_email
+        FROM people WHERE channel_contact_id IS NOT NULL GROUP BY 1),
+j AS (SELECT s.*, idx.by_email FROM stale s
+      LEFT JOIN idx ON idx.e = nullif(lower({strip_sql("s.email")}), ''))
+SELECT record_id, email,
+       CASE WHEN NOT {blank_sql("channel_contact_id")} THEN channel_contact_id ELSE by_email END AS channel_contact_id,
+       CASE WHEN NOT {blank_sql("channel_contact_id")} THEN 'mirrored'
+            WHEN by_email IS NOT NULL THEN 'email' ELSE 'unresolved' END AS resolved_by
+FROM j"""

@@ -109,6 +109,7 @@ def test_batch_selection_matches_sql(spark, request, folder):
     assert_same(jobs.draft_requests(spark, d), d, o.DRAFT_REQUESTS_SQL)
     assert_same(jobs.expand_cadence(spark, d), d, o.EXPAND_CADENCE_SQL)
     assert_same(jobs.owner_pool_sizes(spark, d), d, o.OWNER_POOL_SIZES_SQL)
+    assert_same(jobs.upsert_by_key(spark, d), d, o.UPSERT_BY_KEY_SQL)
 
 
 def test_owner_pool_sizes_hand_case(spark):

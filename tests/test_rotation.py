@@ -174,3 +174,4 @@ def test_rotation_steps_match_sql(spark, request, folder):
     assert_same(jobs.daily_rotation(spark, d), d, rot.DAILY_ROTATION_SQL)
     assert_same(jobs.rotation_shortfall(spark, d), d, rot.ROTATION_SHORTFALL_SQL)
     assert_same(jobs.intake_aging(spark, d), d, rot.INTAKE_AGING_SQL)
+    assert_same(jobs.resolve_channel_contacts(spark, d), d, rot.RESOLVE_CHANNEL_CONTACTS_SQL)
