@@ -8,6 +8,8 @@ from cairnflow.llm.byte_bpe import digest_tokens
 from cairnflow.llm.decontamination import document_leaks
 from cairnflow.llm.divergence import document_quality
 from cairnflow.llm.html_article import page_articles
+from cairnflow.llm.jaccard_join import document_groups
+from cairnflow.llm.maxent_lm import document_scores
 from cairnflow.llm.pseudonyms import pseudonymise_text
 from cairnflow.llm.secret_scan import digest_secrets
 from cairnflow.llm.toxicity import document_toxicity
@@ -56,3 +58,13 @@ def articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity score of every document."""
     return document_toxicity(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of similar documents that every document belongs to."""
+    return document_groups(_table(spark, tables_dir, "documents"))
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log probability of every document under a model of the others."""
+    return document_scores(_table(spark, tables_dir, "documents"))

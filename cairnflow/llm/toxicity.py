@@ -27,7 +27,7 @@ WORD = re.compile(rb"[^\x20\x09-\x0D" + PUNCTUATION.encode() + rb"]{1,32}")
 LEVELS = 5
 
 # At most this many labelled texts are learned from, those with the lowest hash of their id.
-MAX_LABELLED = 20_000
+MAX_LABELLED = 8_000
 TOXIC_WORDS, SHARED_WORDS = 400, 1500
 # A word belongs to toxic text if it is in at least this share of toxic texts and this many times likelier there.
 MIN_SHARE, MIN_TEXTS, MIN_RATIO = 0.01, 3, 8
@@ -135,7 +135,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, chosen: Column, max_labelle
 
     def make():
         return lambda texts: [[model.features(t) for t in texts.to_pylist()]]
-    rows = add_columns(sample, "text", make, "features array<double>").select("features", "toxic").collect()
+    spread = sample.repartition(docs.sparkSession.sparkContext.defaultParallelism * 2)
+    rows = add_columns(spread, "text", make, "features array<double>").select("features", "toxic").collect()
     model.weights = fit_weights(np.array([r.features for r in rows]), np.array([r.toxic for r in rows], float))
     return model
 
