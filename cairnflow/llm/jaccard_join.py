@@ -1,7 +1,7 @@
 """Group documents whose word shingles overlap, exactly and without comparing all pairs.
 
 1. One pass reduces each text to its set of shingle hashes, names the set by a hash
-   of its own (so exact copies are one node), and finds frequent shingles.
+   of its own (so exact copies are one node), and counts shingles in a table of bounded size.
 2. Two sets of Jaccard similarity t share a shingle among the first n - ceil(t * n) + 1
    of either, in any common order. Rare shingles go first, so a passage that many
    documents quote brings nobody together. Each task already ties its nodes that share such a
@@ -30,9 +30,10 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 # Sets compared in one task.
 BLOCK = 1000
-# Frequent shingles that every task knows; which ones does not change the result, only the work.
-FREQUENT = 1 << 18
-FREQUENT_IN_TASK = 4
+# Counters of how common shingles are, one byte each. Shingles share them by hash, so with more
+# shingles than counters the order gets coarser; any order gives the same result, only more work.
+COUNTERS, RANGES = 1 << 26, 64
+COUNTED_AT_ONCE = 500_000
 FILTER_WORDS = 1 << 20
 # Shingles gathered before a task sorts and combines them.
 GATHERED = 2_000_000
@@ -68,45 +69,76 @@ def _sets(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.R
             yield part, shingle_sets(part.column(column), SHINGLE_WORDS)
 
 
+def pack_gaps(cells: np.ndarray) -> bytes:
+    """Sorted distinct numbers as the gaps between them, one byte each; 255 carries on."""
+    gaps = np.diff(cells, prepend=0)
+    ends = np.cumsum(gaps // 255 + 1) - 1
+    out = np.full(ends[-1] + 1, 255, np.uint8)
+    out[ends] = gaps % 255
+    return out.tobytes()
+
+
+def unpack_gaps(packed: bytes) -> np.ndarray:
+    gaps = np.frombuffer(packed, np.uint8)
+    return np.cumsum(gaps, dtype=np.int64)[gaps < 255]
+
+
 def name_sets(docs: DataFrame, text: str) -> DataFrame:
     """The other columns of ``docs`` as ``_doc``, with ``node`` and ``n_shingles``; and rows of
-    ``token`` and ``times`` for the shingles that are frequent within a task."""
+    ``part`` and ``cells`` that tell which counters the shingles of some documents raise."""
     docs = docs.select(F.struct(F.lit(True).alias("_"), *[c for c in docs.columns if c != text]).alias("_doc"), F.col(text).alias("_text"))
-    schema = StructType([StructField("_doc", docs.schema["_doc"].dataType), *StructType.fromDDL("node bigint, n_shingles bigint, token bigint, times bigint")])
+    schema = StructType([StructField("_doc", docs.schema["_doc"].dataType), *StructType.fromDDL("node bigint, n_shingles bigint, part int, cells binary")])
 
     def run(batches):
         from pyspark.sql.pandas.types import to_arrow_type
 
         kind = to_arrow_type(schema["_doc"].dataType)
 
-        def frequent(gathered: list[np.ndarray]) -> pa.RecordBatch:
-            tokens = np.sort(np.concatenate(gathered)) if gathered else np.empty(0, np.uint64)
-            starts, times = runs_of(tokens)
-            often = times >= FREQUENT_IN_TASK
-            none = pa.nulls(int(often.sum()), pa.int64())
-            return pa.RecordBatch.from_arrays([pa.nulls(len(none), kind), none, none, pa.array(tokens[starts[often]].view(np.int64)),
-                                               pa.array(times[often])], schema.names)
+        def raised(gathered: list[np.ndarray]) -> pa.RecordBatch:
+            cells = np.unique(np.concatenate(gathered) % np.uint64(COUNTERS)).astype(np.int64)
+            cuts = np.searchsorted(cells, np.arange(RANGES + 1) * (COUNTERS // RANGES))
+            parts = [i for i in range(RANGES) if cuts[i] < cuts[i + 1]]
+            packed = [pack_gaps(cells[cuts[i]:cuts[i + 1]] - i * (COUNTERS // RANGES)) for i in parts]
+            none = pa.nulls(len(parts), pa.int64())
+            return pa.RecordBatch.from_arrays([pa.nulls(len(parts), kind), none, none, pa.array(parts, pa.int32()), pa.array(packed, pa.binary())], schema.names)
         gathered, size = [], 0
         for part, sets in _sets(batches, "_text"):
-            none = pa.nulls(len(sets), pa.int64())
             yield pa.RecordBatch.from_arrays([part.column("_doc"), pa.array([node_of(s) if len(s) else None for s in sets], pa.int64()),
-                                              pa.array([len(s) for s in sets], pa.int64()), none, none], schema.names)
-            gathered += sets
-            size += sum(map(len, sets))
-            if size > GATHERED:
-                yield frequent(gathered)
-                gathered, size = [], 0
-        yield frequent(gathered)
+                                              pa.array([len(s) for s in sets], pa.int64()), pa.nulls(len(sets), pa.int32()),
+                                              pa.nulls(len(sets), pa.binary())], schema.names)
+            for s in sets:
+                gathered.append(s)
+                size += len(s)
+                if size > COUNTED_AT_ONCE:
+                    yield raised(gathered)
+                    gathered, size = [], 0
+        if size:
+            yield raised(gathered)
     return docs.mapInArrow(run, schema)
 
 
-def families(docs: DataFrame, text: str, frequent: tuple[np.ndarray, np.ndarray], buckets: int) -> DataFrame:
+def count_shingles(named: DataFrame) -> np.ndarray:
+    """The counters, each up to 255."""
+    def add(keys: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS // RANGES, np.int32)
+        for batch in batches:
+            for cells in batch.column("cells"):
+                total[unpack_gaps(cells.as_py())] += 1
+        yield pa.RecordBatch.from_arrays([pa.array([keys[0].as_py()], pa.int32()), pa.array([np.minimum(total, 255).astype(np.uint8).tobytes()], pa.binary())], ["part", "counts"])
+    counted = named.where(F.col("part").isNotNull()).select("part", "cells").groupBy("part").applyInArrow(add, "part int, counts binary").toArrow()
+    counters = np.zeros((RANGES, COUNTERS // RANGES), np.uint8)
+    for part, counts in zip(counted.column("part").to_pylist(), counted.column("counts")):
+        counters[part] = np.frombuffer(counts.as_buffer(), np.uint8)
+    return counters.ravel()
+
+
+def families(docs: DataFrame, text: str, counters: np.ndarray, buckets: int) -> DataFrame:
     """(node, component) of all sets that share a leading shingle with another, directly or through others."""
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(frequent)
+    shared = spark.sparkContext.broadcast(counters)
 
     def lead(batches):
-        known, times = shared.value
+        counters = shared.value
 
         def combined(tokens: list[np.ndarray], nodes: list[int]) -> Iterator[pa.RecordBatch]:
             if not tokens:
@@ -127,12 +159,7 @@ def families(docs: DataFrame, text: str, frequent: tuple[np.ndarray, np.ndarray]
                 if not len(s):
                     continue
                 first = len(s) - -(-SIMILAR_PERCENT * len(s) // 100) + 1
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, s), len(known) - 1)
-                    rank = np.where(known[at] == s, times[at], 0)
-                    ordered = s[np.argsort(rank, kind="stable")] if rank.any() else s
-                else:
-                    ordered = s
+                ordered = s[np.argsort(counters[(s % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")]
                 tokens.append(ordered[:first])
                 nodes.append(node_of(s))
                 size += first
@@ -235,12 +262,7 @@ def group_similar(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     docs = docs.drop("n_shingles", "group")
     named = written(name_sets(docs, text), "shingle-sets")
-    often = (named.where(F.col("token").isNotNull()).groupBy("token").agg(F.sum("times").alias("times"))
-             .orderBy(F.desc("times"), "token").limit(FREQUENT).toArrow())
-    tokens = often.column("token").to_numpy().view(np.uint64)
-    order = np.argsort(tokens)
-    frequent = (tokens[order], often.column("times").to_numpy()[order])
-    members = families(docs, text, frequent, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    members = families(docs, text, count_shingles(named), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     groups = components(linked_sets(member_sets(docs, text, members)))
     return (named.where(F.col("_doc").isNotNull()).join(groups, "node", "left")
             .select("_doc.*", "n_shingles", F.coalesce("component", "node").alias("group")).drop("_"))
