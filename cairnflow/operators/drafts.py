@@ -12,20 +12,20 @@ def resolve_task_drafts(requests: DataFrame, drafts: DataFrame, tasks: DataFrame
                         people: DataFrame) -> DataFrame:
     """One message row per request (task_id, rep, subject, body).
 
-    When subject or body is NULL both are taken from the stored draft for the
+    A subject or body that is NULL is taken from the newest stored draft for the
     task, and the draft's person is the recipient; when both are given the
     task's first link of any type is the recipient. Empty text counts as given.
     status is 'ok' or one of 'no_draft', 'no_link', 'no_email'.
     """
     d = drafts.groupBy("task_id").agg(
-        F.max_by(F.struct("contact_record_id", "subject", "body"), F.col("created_at")).alias("_d"))
+        F.max_by(F.struct("contact_record_id", "subject", "body"), F.struct(F.col("created_at").isNotNull(), "created_at")).alias("_d"))
     link = tasks.select("task_id", F.get(F.col("linked_records"), 0)["record_id"].alias("_link"))
     j = requests.join(d, "task_id", "left").join(link, "task_id", "left")
     use_draft = F.col("subject").isNull() | F.col("body").isNull()
     person = F.when(use_draft, F.col("_d.contact_record_id")).otherwise(F.col("_link"))
     j = j.select("task_id", "rep", use_draft.alias("_use_draft"), F.col("_d").isNotNull().alias("_has_draft"),
-                 F.when(use_draft, F.col("_d.subject")).otherwise(F.col("subject")).alias("subject"),
-                 F.when(use_draft, F.col("_d.body")).otherwise(F.col("body")).alias("body"),
+                 F.coalesce("subject", "_d.subject").alias("subject"),
+                 F.coalesce("body", "_d.body").alias("body"),
                  person.alias("record_id"))
     p = people.select(F.col("record_id").alias("_pid"), "email")
     j = j.join(p, F.col("record_id") == F.col("_pid"), "left")

@@ -154,7 +154,7 @@ def expand_cadence(batch: DataFrame, as_of: dt.date = AS_OF_DATE) -> DataFrame:
     return x.select(
         task_id_for(F.col("record_id"), F.col("due_at"), F.col("step")).alias("task_id"),
         "rep", "record_id", F.col("step").cast("int").alias("step"),
-        F.format_string("%s · %s: %s", F.col("label"), F.col("company_name"), F.col("name")).alias("title"),
+        F.format_string("%s · %s: %s", F.col("label"), F.coalesce("company_name", F.lit("")), F.col("name")).alias("title"),
         "due_at", "draft_key")
 
 
@@ -232,16 +232,20 @@ def template_writer(requests: DataFrame) -> DataFrame:
 def upsert_by_key(current: DataFrame, updates: DataFrame, keys: list[str], order: str) -> DataFrame:
     """Replace keyed rows by their newest version (by ``order``); keep all other rows.
 
-    The newest update per key is found with a mergeable aggregate, so a hot
-    key is reduced map-side. The result is a new snapshot, never written over
-    the input it reads.
+    A stored row stays where its updates are older or undated; of equal dates the
+    update wins. The newest version per key comes from a mergeable aggregate,
+    so a hot key is reduced map-side. The result is a new snapshot, never
+    written over the input it reads.
     """
     cols = current.columns
-    newest = (updates.select(*cols).groupBy(*keys)
-              .agg(F.max_by(F.struct(*[c for c in cols if c not in keys]), F.col(order)).alias("_row"))
+    changed = updates.select(*keys).distinct()
+    versions = (current.join(changed, keys, "left_semi").select(*cols, F.lit(0).alias("_update"))
+                .unionByName(updates.select(*cols, F.lit(1).alias("_update"))))
+    newest = (versions.groupBy(*keys)
+              .agg(F.max_by(F.struct(*[c for c in cols if c not in keys]),
+                            F.struct(F.col(order).isNotNull(), F.col(order), "_update")).alias("_row"))
               .select(*keys, "_row.*"))
-    kept = current.join(newest.select(*keys), keys, "left_anti")
-    return kept.unionByName(newest.select(*cols))
+    return current.join(changed, keys, "left_anti").unionByName(newest.select(*cols))
 
 
 # Reference SQL (DuckDB) for the rep batch selection with the default reps, used by the tests.
