@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cairnflow.session import checkpoint_dir
@@ -69,3 +70,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_up_to(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` marked for broadcast if it is counted to hold at most ``rows`` rows; else the planner picks the join.
+
+    File sizes alone mislead here: a few rows in many files look large.
+    """
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df

@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairnflow.llm.ascii import lower_ascii, split_words
-from cairnflow.llm.batches import written
+from cairnflow.llm.batches import broadcast_up_to, written
 
 WINDOW = 10
+# Item words and windows are sent to every task up to this many rows, of a few hundred bytes at most for common words.
+BROADCAST_ROWS = 200_000
 # Words are runs of ASCII letters and digits and of everything beyond ASCII.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -25,7 +27,7 @@ def _rare_words(docs: DataFrame, text: str, windows: DataFrame) -> DataFrame:
     words = windows.select(F.explode("words").alias("key")).distinct()
     counts = (docs.select(F.explode(split_words(F.col(text), GAP)).alias("word"))
               .select(F.lower("word").alias("key"))
-              .join(written(words, "item-words"), "key").groupBy("key").agg(F.count(F.lit(1)).alias("n")))
+              .join(broadcast_up_to(written(words, "item-words"), BROADCAST_ROWS), "key").groupBy("key").agg(F.count(F.lit(1)).alias("n")))
     places = windows.select("window", F.posexplode("words").alias("place", "key"))
     return (places.join(counts, "key", "left").groupBy("window")
             .agg(F.min_by(F.struct("key", "place"), F.struct(F.coalesce("n", F.lit(0)), "key", "place")).alias("rare"))
@@ -70,6 +72,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item: str
                     .unionByName(docs.sparkSession.createDataFrame(
                         [("", 0, None, [], 0)], "key string, place int, window string, items array<string>, length int")),
                     "item-index")
+    index = broadcast_up_to(index, BROADCAST_ROWS)
     kept = [c for c in docs.columns if c not in (text, "n_words", "n_hit", "items")]
     rows = docs.select(F.monotonically_increasing_id().alias("_row"), F.struct(*kept).alias("_doc"),
                        split_words(docs[text], GAP).alias("_words"))

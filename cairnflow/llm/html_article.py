@@ -15,7 +15,7 @@ from html import unescape
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairnflow.llm.batches import add_columns, written
+from cairnflow.llm.batches import add_columns, broadcast_up_to, written
 from cairnflow.llm.url_filter import host_and_path
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S)
@@ -33,6 +33,7 @@ ASIDE_WORDS = {"ad", "ads", "advert", "advertisement", "advertising", "banner",
                "popup", "modal", "newsletter", "subscribe", "signup", "share", "sharing", "social", "comment", "comments",
                "disqus", "replies", "related", "login", "search", "toolbar"}
 ARTICLES = {"article", "main"}
+BROADCAST_HOSTS = 100_000
 CLOSED_BY_SAME = {"li", "dt", "dd", "td", "th", "tr", "option"}
 
 
@@ -166,7 +167,7 @@ def extract_articles(pages: DataFrame, html: str = "html", url: str = "url") ->
     kept = [c for c in pages.columns if c != "article"]
     host, _ = host_and_path(pages[url])
     placed = (pages.select(*kept, host.alias("_page_host"))
-              .join(winners, F.col("_page_host") == F.col("_host"), "left").drop("_page_host", "_host"))
+              .join(broadcast_up_to(winners, BROADCAST_HOSTS), F.col("_page_host") == F.col("_host"), "left").drop("_page_host", "_host"))
 
     def make():
         def article(html: str, path: str | None) -> str:
