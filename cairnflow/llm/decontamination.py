@@ -16,7 +16,7 @@ from cairnflow.llm.ascii import lower_ascii, split_words
 from cairnflow.llm.batches import broadcast_up_to, written
 
 WINDOW = 10
-# Item words and windows are sent to every task up to this many rows, of a few hundred bytes at most for common words.
+# Item words and windows, rows of a few hundred bytes, are sent to every task up to this many.
 BROADCAST_ROWS = 200_000
 # Words are runs of ASCII letters and digits and of everything beyond ASCII.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
