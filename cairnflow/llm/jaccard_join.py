@@ -175,6 +175,7 @@ def families(docs: DataFrame, text: str, counters: np.ndarray, buckets: int) ->
         return pa.table({"a": packed[:, 0], "b": packed[:, 1]})
 
     led = written(docs.select(F.col(text).alias("_text")).mapInArrow(lead, "bucket int, pairs binary"), "leading-shingles")
+    shared.destroy()  # the table is written, and each run's counters would stay in the driver's memory
     within = led.where("bucket < 0").mapInArrow(
         lambda batches: (b for batch in batches for p in batch.column("pairs") for b in tie(
             pa.table({"bucket": pa.array([-1]), "pairs": pa.array([p.as_py()])})).to_batches()), "a bigint, b bigint")
@@ -203,7 +204,9 @@ def member_sets(docs: DataFrame, text: str, members: DataFrame) -> DataFrame:
                         chosen[node] = s.tobytes()
             yield pa.RecordBatch.from_arrays([pa.array(list(chosen), pa.int64()), pa.array(list(chosen.values()), pa.binary())], ["node", "tokens"])
     sets = docs.select(F.col(text).alias("_text")).mapInArrow(run, "node bigint, tokens binary")
-    return written(sets.join(members, "node").dropDuplicates(["node"]), "member-sets")
+    found = written(sets.join(members, "node").dropDuplicates(["node"]), "member-sets")
+    shared.destroy()
+    return found
 
 
 def _link(sets: DataFrame, block: list[str]) -> DataFrame:
