@@ -18,8 +18,6 @@ from cairnflow.functions.time import utc_date
 from cairnflow.operators.identity import people_email_index, resolve_identity, sent_record_id
 from cairnflow.sources.webhooks import FORMAT_JSON, materialized, payload_map
 
-SEQUENCER_CHANNEL = "sequencer"
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -64,10 +62,6 @@ DEFAULT_SERIES_ID = "15"
 DEFAULT_MARKETING_TAG = "Marketing Contact"
 
 
-def _json(path: str) -> Column:
-    return F.get_json_object(F.col("json_body"), path)
-
-
 _CUSTOM = "struct<crm_record_id:string>"
 # Only the keys the sequencer rules read; everything else in the body is ignored.
 SEQUENCER_BODY = (f"struct<event_type:string, category:string, custom_fields:{_CUSTOM}, "
@@ -195,11 +189,14 @@ def tag_list_adds(decisions: DataFrame, list_slug: str = "marketing_targets") ->
             .select(F.lit(list_slug).alias("list_slug"), "record_id", "first_added_at"))
 
 
-def _form_keys() -> Column:
-    """Trimmed, case-folded spelling -> canonical form name; form names win a clash."""
-    pairs: dict[str, str] = {opt.lower(): name for name, opt in TRACKED_FORMS.items()}
-    pairs.update({name.lower(): name for name in TRACKED_FORMS})
-    return F.create_map(*[F.lit(x) for kv in sorted(pairs.items()) for x in kv])
+def _tracked_form(text: Column) -> Column:
+    """The tracked (form, option) that ``text`` names, in any case: a form's own name counts before an option."""
+    forms = F.array(*[F.struct(F.lit(form).alias("form"), F.lit(option).alias("option"))
+                      for form, option in TRACKED_FORMS.items()])
+    spelled = F.lower(strip(text))
+    by_name = F.filter(forms, lambda f: F.lower(f["form"]) == spelled)
+    by_option = F.filter(forms, lambda f: F.lower(f["option"]) == spelled)
+    return F.get(F.concat(by_name, by_option), 0)
 
 
 def form_fill_activity(decoded: DataFrame, people: DataFrame,
@@ -216,12 +213,10 @@ def form_fill_activity(decoded: DataFrame, people: DataFrame,
     form_raw = first_non_blank(get(q, "form"), get(body, "form"), get(body, "form_name"),
                                get(body, "form[name]"), get(body, "contact[form]"))
     raw_email = first_non_blank(get(body, "contact[email]"), get(body, "email"))
-    canonical = F.try_element_at(_form_keys(), F.lower(strip(form_raw)))
-    options = F.create_map(*[F.lit(x) for kv in TRACKED_FORMS.items() for x in kv])
     d = d.select("event_id", "received_at", form_raw.alias("form_raw"),
-                 canonical.alias("_canonical"),
                  F.lower(strip(raw_email)).alias("email"),
                  body.alias("_payload"))
+    d = d.withColumn("_form", _tracked_form(F.col("form_raw"))).withColumn("_canonical", F.col("_form.form"))
     lookup = F.col("_canonical").isNotNull() & F.col("email").isNotNull()
     idx = index.select(F.col("email").alias("_idx_email"), F.col("record_id").alias("_idx_id"))
     j = d.join(idx, lookup & (F.col("email") == F.col("_idx_email")), "left")
@@ -229,7 +224,7 @@ def form_fill_activity(decoded: DataFrame, people: DataFrame,
               .when(F.col("_canonical").isNull(), F.lit("unknown_form"))
               .when(F.col("email").isNull(), F.lit("no_email"))
               .when(F.col("_idx_id").isNull(), F.lit("no_match")))
-    option = F.try_element_at(options, F.col("_canonical"))
+    option = F.col("_form.option")
     return j.select(
         "event_id", "received_at", "form_raw",
         F.coalesce(F.col("_canonical"), F.col("form_raw")).alias("form_name"),

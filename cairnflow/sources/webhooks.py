@@ -20,34 +20,44 @@ FORMAT_JSON = "json"
 FORMAT_INVALID = "invalid"
 FORMAT_FORM = "form"
 
+# A percent sign that two hexadecimal digits do not follow.
+BROKEN_ESCAPE = "%(?![0-9A-Fa-f]{2})"
+REPLACEMENT = "�"
+
 
 def form_pairs(text: Column) -> Column:
     """URL-encoded ``k=v&...`` text as an array of (key, value) structs, in order.
 
     Split at the first '=', '+' read as space, percent escapes decoded as
-    UTF-8. A pair with a malformed escape keeps its raw text; empty keys are
-    dropped.
+    UTF-8. A pair with a malformed escape, or with escapes that are not UTF-8,
+    keeps its raw text; empty keys are dropped.
     """
     def pair(p: Column) -> Column:
         parts = F.split(p, "=", 2)
         raw_k = F.get(parts, 0)
         raw_v = F.coalesce(F.get(parts, 1), F.lit(""))
-        k = F.try_url_decode(raw_k)
-        v = F.try_url_decode(raw_v)
-        ok = k.isNotNull() & v.isNotNull()
-        return F.struct(F.when(ok, k).otherwise(raw_k).alias("key"),
-                        F.when(ok, v).otherwise(raw_v).alias("value"))
+        ok = ~p.rlike(BROKEN_ESCAPE) & ~_not_utf8(p)
+        return F.struct(F.when(ok, F.try_url_decode(raw_k)).otherwise(raw_k).alias("key"),
+                        F.when(ok, F.try_url_decode(raw_v)).otherwise(raw_v).alias("value"))
 
     return F.filter(F.transform(F.split(text, "&"), pair), lambda e: e["key"] != "")
 
 
+def _not_utf8(text: Column) -> Column:
+    """Whether decoding ``text`` puts the replacement character where the sender wrote none."""
+    def replaced(t: Column) -> Column:
+        return F.coalesce(F.try_url_decode(t).contains(REPLACEMENT), F.lit(False))
+    return replaced(text) & replaced(F.regexp_replace(text, f"(?i)%EF%BF%BD|{REPLACEMENT}", "x"))
+
+
 def pairs_to_map(pairs: Column) -> Column:
     """Pairs as a map in which a repeated key keeps its last value."""
-    last_wins = F.filter(
-        pairs,
-        lambda e, i: ~F.exists(F.slice(pairs, i + 2, F.size(pairs) + 1),
-                               lambda x: x["key"] == e["key"]))
-    return F.map_from_entries(last_wins)
+    placed = F.array_sort(F.transform(pairs, lambda e, i: F.struct(e["key"].alias("key"), i.alias("at"),
+                                                                   e["value"].alias("value"))))
+    # Sorted by key and place, a pair is its key's last if another key, or nothing, follows.
+    last = F.zip_with(placed, F.slice(placed, 2, F.size(placed)), lambda e, following: F.when(
+        following.isNull() | (following["key"] != e["key"]), F.struct(e["key"].alias("key"), e["value"].alias("value"))))
+    return F.map_from_entries(F.filter(last, lambda e: e.isNotNull()))
 
 
 def with_form_map(df: DataFrame, text: str, out: str) -> DataFrame:
@@ -64,8 +74,10 @@ def with_form_map(df: DataFrame, text: str, out: str) -> DataFrame:
 
 def body_format(body: Column) -> Column:
     trimmed = strip(body)
-    is_object = F.coalesce(
-        F.schema_of_variant(F.try_parse_json(trimmed)).startswith("OBJECT"), F.lit(False))
+    # The JSON functions stop after the first value. Text behind it shows once the body is
+    # wrapped: whatever would close one of these wrappers early is an error in the other.
+    is_object = (F.coalesce(F.json_array_length(F.concat(F.lit("["), trimmed, F.lit("]"))) == 1, F.lit(False))
+                 & F.json_object_keys(F.concat(F.lit('{"body":'), trimmed, F.lit("}"))).isNotNull())
     return (F.when(body.isNull() | (trimmed == ""), F.lit(FORMAT_EMPTY))
             .when(trimmed.startswith("{") & is_object, F.lit(FORMAT_JSON))
             .when(trimmed.startswith("{"), F.lit(FORMAT_INVALID))

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -163,3 +165,27 @@ def test_contact_state_keeps_people(spark, sf001):
     st = jobs.contact_state(spark, sf001)
     assert st.count() == t.people.count()
     assert st.columns == list(state.STATE_COLUMNS)
+
+
+def test_decoding_of_odd_bodies(spark):
+    # Invented bodies: damaged escapes, repeated keys and text after a JSON object.
+    bodies = {
+        "k=50%+10&a=b+c": ("form", {"k": "50%+10", "a": "b c"}),
+        "k=%FF&ok=%C3%A9": ("form", {"k": "%FF", "ok": "é"}),
+        "k=%EF%BF%BD+x": ("form", {"k": "� x"}),
+        "a=1&b=2&a=3&=4&a=&c": ("form", {"a": "", "b": "2", "c": ""}),
+        '{"a":1} trailing': ("invalid", None),
+        '{"a":1}]': ("invalid", None),
+        '{"a":1}}': ("invalid", None),
+        '{"a":1},{"b":2}': ("invalid", None),
+        '{"a":1,"a":2}': ("json", None),
+        ' {"a":{"b":[1]}} ': ("json", None),
+        "{}": ("json", None),
+        " ": ("empty", None),
+    }
+    rows = [(i, dt.datetime(2025, 1, 1), "form", body, "x=1&x=2") for i, body in enumerate(bodies)]
+    landed = spark.createDataFrame(rows, "event_id bigint, received_at timestamp, route string, body string, query_form string")
+    got = sorted(ingest_webhooks(landed).collect(), key=lambda r: r.event_id)
+    assert [(r.format, r.fields) for r in got] == list(bodies.values())
+    assert all(r.query_fields == {"x": "2"} for r in got)
+    assert [r.json_body for r in got] == [b if f == "json" else None for b, (f, _) in bodies.items()]
