@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairnflow.functions.text import is_blank
 from cairnflow.operators import outreach as o
 from cairnflow.operators import tasks as task_ops
 from cairnflow.operators.drafts import resolve_task_drafts as resolve
@@ -88,11 +89,22 @@ def upsert_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resolve_task_drafts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages for the reps' queued tasks: subject and body from the task, person from its link."""
+    """Messages for today's outreach tasks and the reps' queued tasks.
+
+    Outreach tasks use the drafts stored for them. Queued tasks have none: for
+    emails and follow-ups the rep writes subject and body, which are derived from
+    the task's text here. Calls and tasks without text are asked for without either.
+    """
     t = Tables(spark, tables_dir)
-    queue = task_ops.task_queue(task_ops.shape_tasks(t.tasks, reps_frame(spark)))
-    requests = queue.select("task_id", "rep", F.col("text").alias("subject"),
-                            F.lit(None).cast("string").alias("body"))
-    drafts = spark.createDataFrame([], "task_id string, contact_record_id string, sequence_position string, "
-                                       "subject string, body string, created_at timestamp")
-    return resolve(requests, drafts, t.tasks, t.people)
+    reps = reps_frame(spark)
+    run = run_plan(t.people, t.companies, reps)
+    none = F.lit(None).cast("string")
+    queue = task_ops.task_queue(task_ops.shape_tasks(t.tasks, reps))
+    written = (F.col("task_type") != "call") & ~is_blank(F.col("text"))
+    requests = run.tasks.select("task_id", "rep", none.alias("subject"), none.alias("body")).unionByName(
+        queue.select("task_id", "rep", F.when(written, F.col("text")).alias("subject"),
+                     F.when(written, F.concat(F.lit("Hello,\n\nI am writing about: "), "text")).alias("body")))
+    link = F.struct(F.lit("people").alias("object"), "record_id")
+    tasks = t.tasks.select("task_id", "linked_records").unionByName(
+        run.tasks.select("task_id", F.array(link).cast(t.tasks.schema["linked_records"].dataType).alias("linked_records")))
+    return resolve(requests, run.drafts, tasks, t.people)
