@@ -27,7 +27,13 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
-PEM = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+# Inside a quoted string, line ends and some characters of the body are escaped. The two headers say that the body is encrypted.
+PEM = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----"
+                 r"((?:\s|\\+[nr])*Proc-Type: ?4,ENCRYPTED(?:\s|\\+[nr])+DEK-Info: ?[A-Za-z0-9,-]+)?"
+                 r"([A-Za-z0-9+/=\s\\]+)-----END \1-----")
+ESCAPE = re.compile(r"\\+(?:u00([0-9A-Fa-f]{2})|[nr])?")
+# How the names of password-based encryption schemes begin, as DER object identifiers.
+PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 
 # Kinds in the order that breaks ties between spans with the same start.
 KINDS = ("assign", "access", "hex", "token", "key")
@@ -60,8 +66,12 @@ def der_key(data: bytes) -> bool:
     inner = children(*top[0][1:])
     if not inner or len(inner) < 2:
         return False
-    if inner[0][0] == 0x30:  # a public key: algorithm, then the key's bits
-        return bool(children(*inner[0][1:])) and inner[1][0] == 0x03
+    if inner[0][0] == 0x30:  # algorithm, then a public key's bits or the octets of an encrypted private key
+        algorithm = children(*inner[0][1:])
+        if not algorithm:
+            return False
+        _, start, end = algorithm[0]
+        return inner[1][0] == 0x03 or inner[1][0] == 0x04 and data[start:end].startswith(PASSWORD_SCHEMES)
     return inner[0][0] == 0x02 and all(tag != 0x30 or children(a, b) is not None for tag, a, b in inner)
 
 
@@ -89,6 +99,11 @@ def decoded(run: str) -> Iterator[bytes]:
             return
 
 
+def pem_body(body: str) -> str:
+    """The base64 text of a PEM body, without line ends and escapes."""
+    return "".join(ESCAPE.sub(lambda m: chr(int(m[1], 16)) if m[1] else "", body).split())
+
+
 def signed_header(part: str) -> bool:
     """Whether ``part`` is the header of a signed token: base64url JSON that names its algorithm."""
     try:
@@ -107,7 +122,7 @@ def find_spans(text: str) -> list[Span]:
         spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 16]
     if "-----BEGIN" in text:
         for m in PEM.finditer(text):
-            if any(der_key(d) or ssh_key(d) for d in decoded("".join(m[2].split()))):
+            if m[2] or any(der_key(d) or ssh_key(d) for d in decoded(pem_body(m[3]))):
                 spans.append((m.start(), 4, m.end()))
     if max(map(len, text.split()), default=0) >= 32:  # no shorter word can hold a long run
         spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
