@@ -73,11 +73,18 @@ def card(m: re.Match, key: bytes) -> str | None:
 
 
 def phone(m: re.Match, key: bytes) -> str | None:
-    """A ten-digit number of the shared North American plan, with or without its country code."""
+    """A ten-digit number of the shared North American plan, with or without its country code.
+
+    Numbers that the plan does not assign count only where a plus or brackets
+    mark a phone number. They are permuted among themselves.
+    """
     digits = re.sub(r"\D", "", m[0])
-    valid = lambda v: v[0] > 1 and v[3] > 1
+    assigned = lambda v: v[0] > 1 and v[3] > 1
     code, number = digits[:-10], list(map(int, digits[-10:]))
-    return fill(m[0], code + "".join(map(str, walk(number, [10] * 10, key + b"phone", valid)))) if valid(number) else None
+    known = assigned(number)
+    if not known and m[0][0] != "+" and not re.search(r"\(\d{3}\)", m[0]):
+        return None
+    return fill(m[0], code + "".join(map(str, walk(number, [10] * 10, key + b"phone", lambda v: assigned(v) == known))))
 
 
 def foreign_phone(m: re.Match, key: bytes) -> str | None:
@@ -97,11 +104,17 @@ def social(m: re.Match, key: bytes) -> str | None:
 
 
 def address(m: re.Match, key: bytes) -> str | None:
+    """A network address. Host addresses and reserved ones are permuted apart; network masks name nobody and stay."""
+    def kind(v: list[int]) -> str:
+        if 0 < v[0] < 224:
+            return "host"
+        bits = int.from_bytes(bytes(v))
+        rest = bits ^ 0xFFFFFFFF
+        return "reserved" if bits & (bits + 1) and rest & (rest + 1) else "mask"
     octets = list(map(int, m[0].split(".")))
-    valid = lambda v: 0 < v[0] < 224
-    if max(octets) > 255 or not valid(octets) or any(len(o) > 1 and o[0] == "0" for o in m[0].split(".")):
+    if max(octets) > 255 or any(len(o) > 1 and o[0] == "0" for o in m[0].split(".")) or (own := kind(octets)) == "mask":
         return None
-    return ".".join(map(str, walk(octets, [256] * 4, key + b"address", valid)))
+    return ".".join(map(str, walk(octets, [256] * 4, key + b"address", lambda v: kind(v) == own)))
 
 
 def account(m: re.Match, key: bytes) -> str | None:
