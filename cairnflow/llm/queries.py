@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cairnflow.llm.byte_bpe import digest_tokens
@@ -36,8 +37,18 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rule and verdict for the URL of every page."""
-    return page_verdicts(_table(spark, tables_dir, "pages"))
+    """The rule and verdict for the URL of every page.
+
+    The table ``blocked_urls`` (a column ``url``) lists blocked pages. Where the
+    folder has none, the pages of advertising, spam, gambling and adult sites are blocked.
+    """
+    try:
+        listed = _table(spark, tables_dir, "blocked_urls")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        listed = None
+    return page_verdicts(_table(spark, tables_dir, "pages"), listed)
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

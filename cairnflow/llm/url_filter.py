@@ -24,8 +24,10 @@ RULES = [
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 ]
-# Host labels of known advertising and spam sites; their pages are listed one by one.
-LISTED_LABELS = ("ads-track", "cheap-pills", "free-bets", "spam-farm")
+# Without a list of blocked pages, those on advertising, spam, gambling and adult sites are listed:
+# sites whose host has one of these labels, or a label with one of these words between its hyphens.
+LISTED_LABELS = ("ads-track", "cheap-pills", "free-bets", "spam-farm", "adult-x",
+                 "casino", "casinos", "poker", "betting", "gambling", "roulette", "porn", "porno", "xxx")
 
 # Words in the filter. Past about 12 bits a key more false positives pass, and the exact join removes them.
 FILTER_BLOCKS = 1 << 16
@@ -107,12 +109,17 @@ def rule_table(spark: SparkSession, rules: list[tuple[str, str, str]] = RULES) -
 
 
 def listed_pages(pages: DataFrame, labels: tuple[str, ...] = LISTED_LABELS) -> DataFrame:
-    """The URLs of pages on sites that carry one of ``labels`` in their host."""
+    """The URLs of pages on sites that carry one of ``labels`` in their host, as a label or a word of one."""
     host, _ = host_and_path(F.col("url"))
-    return pages.where(F.arrays_overlap(F.split(host, r"\."), F.array(*map(F.lit, labels)))).select("url")
+    parts = F.concat(F.split(host, r"\."), F.split(host, r"[.-]"))
+    return pages.where(F.arrays_overlap(parts, F.array(*map(F.lit, labels)))).select("url")
 
 
-def page_verdicts(pages: DataFrame) -> DataFrame:
-    """Per page: its host, path, the rule that fits it and the verdict."""
-    judged = judge_urls(pages.select("page_id", "url"), rule_table(pages.sparkSession), listed_pages(pages))
+def page_verdicts(pages: DataFrame, listed: DataFrame | None = None) -> DataFrame:
+    """Per page: its host, path, the rule that fits it and the verdict.
+
+    ``listed`` (a column ``url``) holds the blocked pages; by default they are those of ``listed_pages``.
+    """
+    listed = listed_pages(pages) if listed is None else listed
+    judged = judge_urls(pages.select("page_id", "url"), rule_table(pages.sparkSession), listed)
     return judged.select("page_id", "host", "path", "rule", "verdict")
