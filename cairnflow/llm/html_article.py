@@ -33,6 +33,7 @@ ASIDE_WORDS = {"ad", "ads", "advert", "advertisement", "advertising", "banner",
                "popup", "modal", "newsletter", "subscribe", "signup", "share", "sharing", "social", "comment", "comments",
                "disqus", "replies", "related", "login", "search", "toolbar"}
 ARTICLES = {"article", "main"}
+RICH = 80  # characters, a comma counting as 50 more, from which a block is running text
 BROADCAST_HOSTS = 100_000
 CLOSED_BY_SAME = {"li", "dt", "dd", "td", "th", "tr", "option"}
 
@@ -53,11 +54,16 @@ class Page:
     blocks: list[tuple[Element, str]] = field(default_factory=list)
 
     def choose(self) -> Element | None:
-        """The container with most running text, widened to the article that it belongs to."""
-        seen = {}
+        """The container with most running text, widened to the article that it belongs to.
+
+        Without an article element, it is widened until no running text lies beside it.
+        """
+        seen, rich = {}, []
         for element, text in self.blocks:
             holder = element.parent if element.parent and element.tag not in ("div", "section", *ARTICLES) else element
             weight = len(text) + 50 * text.count(",")
+            if weight >= RICH:
+                rich.append(element)
             for part in (1.0, 0.5):
                 if holder is None:
                     break
@@ -70,6 +76,13 @@ class Page:
             if outer.tag in ARTICLES:
                 return outer
             outer = outer.parent
+        for element in rich:
+            above = set()
+            while element is not None:
+                above.add(id(element))
+                element = element.parent
+            while id(best) not in above:
+                best = best.parent
         return best
 
     def text_below(self, path: str) -> str:
