@@ -12,7 +12,9 @@ from cairnflow.llm.html_article import page_articles
 from cairnflow.llm.jaccard_join import document_groups
 from cairnflow.llm.maxent_lm import document_scores
 from cairnflow.llm.pseudonyms import pseudonymise_text
+from cairnflow.llm.quality_classifier import document_quality_scores
 from cairnflow.llm.secret_scan import digest_secrets
+from cairnflow.llm.source_divergence import source_divergence
 from cairnflow.llm.toxicity import document_toxicity
 from cairnflow.llm.url_filter import page_verdicts
 
@@ -79,3 +81,13 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log probability of every document under a model of the others."""
     return document_scores(_table(spark, tables_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that each document is good text."""
+    return document_quality_scores(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the words of each source are from those of the other sources, and which words set it apart."""
+    return source_divergence(_table(spark, tables_dir, "documents"))

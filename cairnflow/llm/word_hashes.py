@@ -26,6 +26,22 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[np.r_[True, values[1:] != values[:-1]]] if len(values) else values
 
 
+def hash_slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The 64-bit hash of each slice of ``data``, which ends with eight spare bytes."""
+    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    left, at = lengths, starts.copy()
+    hashes = left.astype(np.uint64)
+    rows = np.arange(len(starts))
+    while len(rows):
+        keep = np.minimum(left, 8).astype(np.uint64) * np.uint64(8)
+        part = eight[at] & (~np.uint64(0) >> (np.uint64(64) - keep))
+        part = (hashes[rows] ^ part) * ODD_1
+        hashes[rows] = part ^ (part >> np.uint64(32))
+        more = left > 8
+        rows, at, left = rows[more], at[more] + 8, left[more] - 8
+    return mix(hashes)
+
+
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(64-bit hash of each word, with A-Z lower-cased; index of each text's first word, and the end).
 
@@ -44,18 +60,7 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     cuts[offsets - base] = True  # a word never reaches into the next text
     starts = np.flatnonzero(solid[1:] & (~solid[:-1] | cuts))
     ends = np.flatnonzero(solid[:-1] & (~solid[1:] | cuts))
-    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    left, at = ends - starts, starts.copy()
-    hashes = left.astype(np.uint64)
-    rows = np.arange(len(starts))
-    while len(rows):
-        keep = np.minimum(left, 8).astype(np.uint64) * np.uint64(8)
-        part = eight[at] & (~np.uint64(0) >> (np.uint64(64) - keep))
-        part = (hashes[rows] ^ part) * ODD_1
-        hashes[rows] = part ^ (part >> np.uint64(32))
-        more = left > 8
-        rows, at, left = rows[more], at[more] + 8, left[more] - 8
-    return mix(hashes), np.searchsorted(starts, offsets - base)
+    return hash_slices(data, starts, ends - starts), np.searchsorted(starts, offsets - base)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
