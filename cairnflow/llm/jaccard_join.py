@@ -30,13 +30,13 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 # Sets compared in one task.
 BLOCK = 1000
-# Counters of how common shingles are, one byte each. Shingles share them by hash, so with more
-# shingles than counters the order gets coarser; any order gives the same result, only more work.
-COUNTERS, RANGES = 1 << 26, 64
+# Counters of how common shingles are, one byte each on a logarithmic scale, so they never fill up. Shingles
+# share them by hash: with more of them the order gets coarser; any order gives the same result, only more work.
+COUNTERS, RANGES = 1 << 24, 64
 COUNTED_AT_ONCE = 500_000
 FILTER_WORDS = 1 << 20
-# Shingles gathered before a task sorts and combines them.
-GATHERED = 2_000_000
+# Shingles gathered before a task sorts and combines them, and about how many are then combined in one bucket.
+GATHERED, BUCKETED = 400_000, 2_000_000
 
 
 def node_of(tokens: np.ndarray) -> int:
@@ -58,8 +58,11 @@ def stars(tokens: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray
     starts, lengths = runs_of(tokens)
     hubs = np.repeat(nodes[starts], lengths)
     tied = nodes != hubs
-    pairs = np.unique(np.stack([nodes[tied], hubs[tied]], 1), axis=0) if tied.any() else np.empty((0, 2), np.int64)
-    return tokens[starts], nodes[starts], pairs
+    a, b = nodes[tied], hubs[tied]
+    order = np.lexsort((b, a))
+    a, b = a[order], b[order]
+    fresh = np.r_[True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])][:len(a)]
+    return tokens[starts], nodes[starts], np.stack([a[fresh], b[fresh]], 1)
 
 
 def _sets(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -118,13 +121,13 @@ def name_sets(docs: DataFrame, text: str) -> DataFrame:
 
 
 def count_shingles(named: DataFrame) -> np.ndarray:
-    """The counters, each up to 255."""
+    """The counters, each eight times the binary logarithm of its count."""
     def add(keys: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS // RANGES, np.int32)
+        total = np.zeros(COUNTERS // RANGES, np.int64)
         for batch in batches:
             for cells in batch.column("cells"):
                 total[unpack_gaps(cells.as_py())] += 1
-        yield pa.RecordBatch.from_arrays([pa.array([keys[0].as_py()], pa.int32()), pa.array([np.minimum(total, 255).astype(np.uint8).tobytes()], pa.binary())], ["part", "counts"])
+        yield pa.RecordBatch.from_arrays([pa.array([keys[0].as_py()], pa.int32()), pa.array([np.minimum(8 * np.log2(1 + total), 255).astype(np.uint8).tobytes()], pa.binary())], ["part", "counts"])
     counted = named.where(F.col("part").isNotNull()).select("part", "cells").groupBy("part").applyInArrow(add, "part int, counts binary").toArrow()
     counters = np.zeros((RANGES, COUNTERS // RANGES), np.uint8)
     for part, counts in zip(counted.column("part").to_pylist(), counted.column("counts")):
@@ -160,7 +163,7 @@ def families(docs: DataFrame, text: str, counters: np.ndarray, buckets: int) ->
                     continue
                 first = len(s) - -(-SIMILAR_PERCENT * len(s) // 100) + 1
                 ordered = s[np.argsort(counters[(s % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")]
-                tokens.append(ordered[:first])
+                tokens.append(ordered[:first].copy())  # a view would keep the whole set
                 nodes.append(node_of(s))
                 size += first
             if size > GATHERED:
@@ -265,7 +268,9 @@ def group_similar(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     docs = docs.drop("n_shingles", "group")
     named = written(name_sets(docs, text), "shingle-sets")
-    members = families(docs, text, count_shingles(named), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    leading = (named.agg(F.sum("n_shingles")).first()[0] or 0) * (100 - SIMILAR_PERCENT) // 100
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), leading // BUCKETED)
+    members = families(docs, text, count_shingles(named), buckets)
     groups = components(linked_sets(member_sets(docs, text, members)))
     return (named.where(F.col("_doc").isNotNull()).join(groups, "node", "left")
             .select("_doc.*", "n_shingles", F.coalesce("component", "node").alias("group")).drop("_"))
