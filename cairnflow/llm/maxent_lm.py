@@ -242,7 +242,7 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
             at = np.minimum(np.searchsorted(words, tokens), len(words) - 1)
             times = np.where(words[at] == tokens, np.frombuffer(counts.column("counts")[0].as_py(), np.int64)[at], 0)
         row, place = np.unique(owner, return_inverse=True)
-        sums = lambda x: np.bincount(place, weights=x, minlength=len(row))
+        sums = lambda x: np.bincount(place, weights=x, minlength=len(row)).astype(np.float64)  # whole numbers if empty
         return pa.table({"_row": row, "known": sums(times > 0).astype(np.int64), "base_": sums(np.log10((times + 0.5) / space)),
                          "gain_": sums(np.where(times > 0, gain, 0.0))})
     dealt = scored.where(F.octet_length("rare") > 0).select("_row", "rare").mapInArrow(deal, "bucket int, asked binary")
