@@ -35,6 +35,7 @@ MIN_WORDS_FOR_HISTOGRAM = 100
 MAX_CHARACTER_DISTANCE, CHARACTER_NOISE = 0.15, 0.5
 MAX_WORD_DISTANCE, WORD_NOISE = 0.2, 1.0
 PLACE_BITS = 24
+NEW_COLUMNS = {"n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "characters", "words"}
 
 
 def repeated_window_words(docs: DataFrame, words: str, out: str, size: int = 3) -> DataFrame:
@@ -91,7 +92,7 @@ def count_text(docs: DataFrame, text: str = "text") -> DataFrame:
         found, lambda w: F.size("_common") - F.size(F.array_remove("_common", w)))))
     common = F.transform(F.array(*map(F.lit, COMMON_WORDS)), lambda w: F.coalesce(F.try_element_at("_found", w), F.lit(0)))
     return rows.select(
-        *[c for c in docs.columns if c != text and c != "n_repeat_words"], F.size("_words").cast("bigint").alias("n_words"),
+        *[c for c in docs.columns if c != text and c not in NEW_COLUMNS], F.size("_words").cast("bigint").alias("n_words"),
         n("_solid").cast("bigint").alias("word_chars"), symbols.cast("bigint").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint").alias("n_dup_lines"), "n_repeat_words",
         F.array(*classes).alias("characters"), F.array_append(common, F.size("_words") - F.size("_common")).alias("words"))
@@ -111,10 +112,14 @@ def distance(p: Column, q: Column) -> Column:
 
 
 def language_references(counted: DataFrame, language: str) -> DataFrame:
-    """Shares of every character class and common word over all documents of each language."""
-    total = lambda column, size: shares(F.array(*[F.sum(F.col(column)[i]).cast("double") for i in range(size)]))
-    return counted.groupBy(F.col(language).alias("_language")).agg(
-        total("characters", 7).alias("_characters"), total("words", len(COMMON_WORDS) + 1).alias("_words"))
+    """Average shares of every character class and common word in each language.
+
+    Every document long enough to be kept counts the same, so one long document of junk moves little.
+    """
+    average = lambda column, size: F.array(*[F.avg(F.col(column)[i]) for i in range(size)])
+    return (counted.where(F.col("n_words") >= MIN_WORDS)
+            .select(F.col(language).alias("_language"), shares(F.col("characters")).alias("_c"), shares(F.col("words")).alias("_w"))
+            .groupBy("_language").agg(average("_c", 7).alias("_characters"), average("_w", len(COMMON_WORDS) + 1).alias("_words")))
 
 
 def judge_quality(docs: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
