@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairnflow.operators import events, health, registry, tasks
-from cairnflow.operators.events import TRACKED_FORMS
+from cairnflow.operators import events, health, references, registry, suppression, tasks
+from cairnflow.operators.state import contact_patches, export_pending
 from cairnflow.plans import task_board
+from cairnflow.plans.webhook_run import write_patch_run
+from cairnflow.session import checkpoint_dir
 from cairnflow.settings import AS_OF, reps_frame
+from cairnflow.sinks.run_store import RunStore
 from cairnflow.sources.tables import Tables
 from cairnflow.sources.webhooks import ingest_webhooks
 
-# The ten funnel stages a person's prospect_path may take.
-PROSPECT_PATHS = ("Never Contacted", "In Outreach", "Cold/Retry Pending", "Engaged", "Lead",
-                  "Opportunity", "Client", "Not Interested", "Partner", "Dormant")
-
 
 def shape_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tasks.shape_tasks(Tables(spark, tables_dir).tasks, reps_frame(spark))
@@ -98,21 +99,41 @@ def registry_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sync_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-apply the registry's own active rows as the desired set, retiring the inactive names."""
-    t = Tables(spark, tables_dir)
-    desired = (t.outcome_registry.where(F.coalesce(F.col("active"), F.lit(False)))
-               .select("tag_name", "action_type", "action_params"))
-    retire = [r.tag_name for r in t.outcome_registry.where(~F.coalesce(F.col("active"), F.lit(False)))
-              .select("tag_name").collect()]
-    return registry.sync_registry(t.outcome_registry, desired, retire, AS_OF)
+    current = Tables(spark, tables_dir).outcome_registry
+    active = F.coalesce("active", F.lit(False))
+    return registry.sync_registry(current, current.where(active).select("tag_name", "action_type", "action_params"),
+                                  current.where(~active).select("tag_name"), AS_OF)
 
 
 def missing_options(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored select values on people that the option catalog (stages, forms, outcomes) lacks."""
+    """Option values in pending patches that the CRM's catalog lacks, with the patches that carry them."""
+    t = Tables(spark, tables_dir)
+    patches = contact_patches(ingest_webhooks(t.webhook_envelopes), t.outcome_registry, t.people)
+    return registry.missing_options(patches, t.option_catalog)
+
+
+def call_outcome_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each call outcome does, and how often reps logged it."""
+    t = Tables(spark, tables_dir)
+    return registry.call_outcome_report(t.outcome_registry, events.apply_call_outcomes(
+        ingest_webhooks(t.webhook_envelopes), t.outcome_registry, t.people))
+
+
+def send_patches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pending writes may be sent; bodies, held writes and options to create are written beside it."""
+    t = Tables(spark, tables_dir)
+    pending = export_pending(t.people, contact_patches(ingest_webhooks(t.webhook_envelopes), t.outcome_registry, t.people))
+    store = RunStore(spark, f"{checkpoint_dir(spark)}/cairnflow/patch_runs/{uuid.uuid4().hex}")
+    store.publish("pending", lambda attempt: write_patch_run(attempt, pending, t.option_catalog))
+    return store.latest("verdicts")
+
+
+def broken_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """References between the tables that point at nothing."""
+    return references.broken_references(Tables(spark, tables_dir))
+
+
+def suppression_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People who must not be contacted, and what would still reach them."""
     t = Tables(spark, tables_dir)
-    stages = spark.createDataFrame([("prospect_path", s) for s in PROSPECT_PATHS] +
-                                   [("form_filled", o) for o in TRACKED_FORMS.values()],
-                                   "attribute string, title string")
-    outcomes = t.outcome_registry.select(F.lit("call_outcome").alias("attribute"), F.col("tag_name").alias("title"))
-    values = t.people.select("prospect_path", "call_outcome",
-                             F.explode_outer("form_filled").alias("form_option"))
-    return registry.missing_options(values, stages.unionByName(outcomes))
+    return suppression.suppression_breaches(t.people, t.list_entries, t.tasks)

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from cairnflow.operators import rotation as rot
 from cairnflow.plans import daily_rotation as plan_mod
-from cairnflow.schemas import ROTATION_LOG
 from cairnflow.session import checkpoint_dir
 from cairnflow.settings import RUN_DATE
+from cairnflow.sinks.run_store import RunStore
 from cairnflow.sources.tables import Tables
 
 
@@ -110,14 +110,12 @@ def resolve_channel_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rotation log after appending today's plan, written below the checkpoint folder."""
+    """The rotation log followed by today's rows, which are written below the checkpoint folder."""
     t = Tables(spark, tables_dir)
-    log_path = f"{checkpoint_dir(spark)}/cairnflow/rotation_log/{uuid.uuid4().hex}"
-    t.rotation_log.write.mode("errorifexists").partitionBy("run_date").parquet(log_path)
+    store = RunStore(spark, f"{checkpoint_dir(spark)}/cairnflow/rotation_runs/{uuid.uuid4().hex}")
     plan = plan_mod.daily_rotation(t.people, t.list_entries, t.rotation_log, RUN_DATE)
-    rows = plan_mod.log_rows(plan, RUN_DATE).checkpoint(eager=True)
-    plan_mod.append_log(rows, log_path)
-    return spark.read.schema(ROTATION_LOG).parquet(log_path).select(*ROTATION_LOG.fieldNames())
+    store.publish(f"rotation-{RUN_DATE}", lambda attempt: attempt.write("rotation_log", plan_mod.log_rows(plan, RUN_DATE), partition_by=["run_date"]))
+    return store.appended("rotation_log", t.rotation_log)
 
 
 def rotation_shortfall(spark: SparkSession, tables_dir: str) -> DataFrame:

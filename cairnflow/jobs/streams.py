@@ -32,6 +32,7 @@ def stream_contact_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = sw.start_contact_state(spark, _landing(tables_dir), t.people, t.outcome_registry,
                                f"{run}/state", f"{run}/checkpoint")
     q.awaitTermination()
+    sw.compact_contact_state(spark, f"{run}/state")
     return sw.read_contact_state(spark, f"{run}/state", t.people).select(*state.STATE_COLUMNS)
 
 

@@ -49,6 +49,11 @@ def contact_patches(decoded: DataFrame, registry: DataFrame, people: DataFrame,
     tags = events.tag_sync(decoded, people, index=index).where(F.col("status") == "ok")
     forms = events.form_fill_activity(decoded, people, index).where(F.col("status") == "ok")
     calls = events.apply_call_outcomes(decoded, registry, people).where(F.col("status") == "applied")
+    return stack_patches(seq, tags, forms, calls)
+
+
+def stack_patches(seq: DataFrame, tags: DataFrame, forms: DataFrame, calls: DataFrame) -> DataFrame:
+    """The patch table from the changing decisions of each feed."""
     return (as_patches(seq, "sequencer", prospect_path="prospect_path", last_path_change_date="path_date",
                        active_cold_outreach_contact="cold_flag", do_not_migrate="do_not_migrate",
                        exclude_reason="exclude_reason", touch_delta="touch_delta")
@@ -119,6 +124,8 @@ def _write_bodies(j: DataFrame) -> DataFrame:
             body = _wrap("status", new)
         elif c == "call_outcome":
             body = _wrap("option", new)
+        elif c == "form_filled":
+            body = F.transform(new, lambda option: F.struct(option.alias("option")))
         elif c == "last_path_change_date":
             body = _wrap("value", F.date_format(new, "yyyy-MM-dd"))
         else:
@@ -144,8 +151,10 @@ def export_pending(people: DataFrame, patches: DataFrame) -> DataFrame:
     in an inner join, and the stored and new values sit side by side in one
     row: no second pass over people and no join of people with itself.
     """
-    j = _with_folded(people.select(*STATE_COLUMNS), fold_patches(patches), "inner")
-    return _write_bodies(j.select(*STATE_COLUMNS, *[_overlaid(c).alias(f"_s_{c}") for c in STATE_COLUMNS[1:]]))
+    return export_folded(people, fold_patches(patches))
 
 
-CONTACT_STATE_COLUMNS = list(STATE_COLUMNS)
+def export_folded(people: DataFrame, folded: DataFrame) -> DataFrame:
+    """CRM write bodies from patches that are already folded per person."""
+    j = _with_folded(people.select(*STATE_COLUMNS), folded, "inner")
+    return _write_bodies(j.select(*STATE_COLUMNS, *[_overlaid(c).alias(f"_s_{c}") for c in STATE_COLUMNS[1:]]))

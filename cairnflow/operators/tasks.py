@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairnflow.functions.joins import broadcast_bounded, materialize_bounded, restrict_to
@@ -31,29 +31,40 @@ def _deadline_day(c):
     return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}"), parsed)
 
 
+def task_text() -> Column:
+    """A task's title: the plain text, or the formatted one where that is missing; '' without either."""
+    return F.coalesce(F.when(F.col("content_plaintext") != "", F.col("content_plaintext")),
+                      F.when(F.col("content") != "", F.col("content")), F.lit(""))
+
+
+def type_of(text: Column) -> Column:
+    """'call', 'email' or 'followup', by how the title begins."""
+    low = F.lower(strip(text))
+    return F.when(low.startswith("call"), "call").when(low.startswith("email"), "email").otherwise("followup")
+
+
+def linked_person() -> Column:
+    """The record id of a task's first link to a person."""
+    return F.get(F.filter("linked_records", lambda l: l["object"].isin(*PERSON_OBJECTS)), 0)["record_id"]
+
+
 def shape_tasks(tasks: DataFrame, reps: DataFrame, as_of: dt.date = AS_OF_DATE) -> DataFrame:
     """One row per open task and assigned rep with type, due bucket, company and linked person."""
     open_tasks = tasks.where(~F.coalesce(F.col("is_completed"), F.lit(False)))
-    text = F.coalesce(F.when(F.col("content_plaintext") != "", F.col("content_plaintext")),
-                      F.when(F.col("content") != "", F.col("content")), F.lit(""))
-    t = open_tasks.select("task_id", text.alias("text"), "deadline_at", "created_at",
+    t = open_tasks.select("task_id", task_text().alias("text"), "deadline_at", "created_at",
                           F.explode(F.array_distinct("assignees")).alias("member_id"),
                           "linked_records")
     # reps is a parameter table of a handful of rows
     t = t.join(F.broadcast(reps.select("rep", "member_id")), "member_id", "inner")
-    low = F.lower(strip(F.col("text")))
-    task_type = (F.when(low.startswith("call"), F.lit("call"))
-                 .when(low.startswith("email"), F.lit("email")).otherwise(F.lit("followup")))
     after = F.get(F.split(F.col("text"), "·", 2), 1)
     company = strip(F.get(F.split(after, ":", 2), 0))
-    person = F.get(F.filter("linked_records", lambda l: l["object"].isin(*PERSON_OBJECTS)), 0)["record_id"]
     day = _deadline_day(F.col("deadline_at"))
     as_of_lit = F.lit(as_of)
     bucket = (F.when(day.isNull(), F.lit("none")).when(day < as_of_lit, F.lit("overdue"))
               .when(day == as_of_lit, F.lit("today")).otherwise(F.lit("upcoming")))
-    return t.select("rep", "task_id", "text", task_type.alias("task_type"),
+    return t.select("rep", "task_id", "text", type_of(F.col("text")).alias("task_type"),
                     F.when(company != "", company).alias("company"),
-                    person.alias("person_id"), bucket.alias("due_bucket"),
+                    linked_person().alias("person_id"), bucket.alias("due_bucket"),
                     "deadline_at", "created_at")
 
 

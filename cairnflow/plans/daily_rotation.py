@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cairnflow.functions.time import as_date
 from cairnflow.operators import rotation as rot
 from cairnflow.settings import RUN_DATE, ChannelSettings
+from cairnflow.sinks.run_store import Attempt, RunStore
 
 
 @dataclass
@@ -70,11 +71,6 @@ def log_rows(plan: RotationPlan, run_date=RUN_DATE) -> DataFrame:
                     F.current_timestamp().alias("created_at")))
 
 
-def append_log(rows: DataFrame, log_path: str) -> None:
-    """Append rows to the rotation log, partitioned by run_date; creates the log if missing."""
-    rows.write.mode("append").partitionBy("run_date").parquet(log_path)
-
-
 def person_patches(plan: RotationPlan, run_date=RUN_DATE) -> DataFrame:
     """Person changes implied by the plan (eviction, marketing push, sequencer push)."""
     day = F.lit(as_date(run_date))
@@ -92,26 +88,22 @@ def person_patches(plan: RotationPlan, run_date=RUN_DATE) -> DataFrame:
     return ev.unionByName(mk).unionByName(sq)
 
 
-def write_rotation(plan: RotationPlan, people: DataFrame, entries: DataFrame, out_dir: str,
-                   log_path: str, run_date=RUN_DATE, dry_run: bool = False) -> None:
-    """Carry out the plan: log rows, person patches, list entries, lead chunks, channel actions.
+def write_rotation(store: RunStore, plan: RotationPlan, people: DataFrame, entries: DataFrame, run_id: str,
+                   run_date=RUN_DATE) -> bool:
+    """Carry out the plan as one run: log rows, person patches, list entries, lead chunks, channel actions.
 
-    The plan's actions are checkpointed first, so appending to a log that
-    the plan reads cannot change what is written.
+    A repeated run writes nothing, and a second run on the same day keeps the first one's files.
+    The log is the stored one followed by the runs' rows, ``store.appended("rotation_log", log)``, so nothing is copied.
     """
-    if dry_run:
-        return
-    out = out_dir.rstrip("/")
-    rows = log_rows(plan, run_date).checkpoint(eager=True)
-    person_patches(plan, run_date).write.mode("overwrite").parquet(f"{out}/person_patches")
-    rot.apply_list_changes(entries, plan.triage, plan.sequencer_pushes, plan.marketing_pushes,
-                           run_date).write.mode("overwrite").parquet(f"{out}/list_entries")
-    limits = rot.headroom_values(plan.headroom)
-    chunks = rot.lead_chunks(plan.sequencer_pushes, people, max_pushes=max(limits.get(rot.SEQUENCER, 0), 0))
-    rot.lead_chunk_bodies(chunks).write.mode("overwrite").json(f"{out}/lead_chunks")
-    rot.marketing_actions(plan.marketing_pushes, plan.evictions).write.mode("overwrite").parquet(
-        f"{out}/marketing_actions")
-    append_log(rows, log_path)
+    def write(attempt: Attempt) -> None:
+        attempt.write("rotation_log", log_rows(plan, run_date), partition_by=["run_date"])
+        attempt.write("person_patches", person_patches(plan, run_date))
+        attempt.write("list_entries", rot.apply_list_changes(entries, plan.triage, plan.sequencer_pushes, plan.marketing_pushes, run_date))
+        limits = rot.headroom_values(plan.headroom)
+        chunks = rot.lead_chunks(plan.sequencer_pushes, people, max_pushes=max(limits.get(rot.SEQUENCER, 0), 0))
+        attempt.write_lines("lead_chunks", rot.lead_chunk_bodies(chunks).select(F.to_json(F.struct("*")).alias("value")))
+        attempt.write("marketing_actions", rot.marketing_actions(plan.marketing_pushes, plan.evictions))
+    return store.publish(run_id, write)
 
 
 def rotation_shortfall(plan: RotationPlan) -> DataFrame:

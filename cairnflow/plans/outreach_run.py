@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cairnflow.functions.joins import broadcast_bounded, materialize_bounded
 from cairnflow.operators import outreach as o
 from cairnflow.settings import AS_OF_DATE
 
@@ -40,18 +41,19 @@ def outreach_run(people: DataFrame, companies: DataFrame, reps: DataFrame,
     if dry_run:
         return OutreachRun(batch=batch)
     # The writer may call a remote model whose answers differ between calls. Its
-    # responses (at most batch_size per rep) are written to the checkpoint folder
+    # answers (at most batch_size per rep) are written to the checkpoint folder
     # once, so the tasks, drafts and failures below, task retries and a lost
     # executor all see the same drafts and the writer is never asked twice.
-    responses = writer(o.draft_requests(batch)).checkpoint(eager=True)
-    parsed = o.parse_draft_responses(responses)
-    good = parsed.where(F.col("status") == "ok").select("record_id").distinct()
+    bound = reps.count() * batch_size
+    batch = materialize_bounded(batch, bound)
+    parsed = o.parse_draft_responses(writer(o.draft_requests(batch))).checkpoint(eager=True)
+    good = broadcast_bounded(parsed.where(F.col("status") == "ok").select("record_id").distinct(), bound)
     failures = parsed.where(F.col("status") == "rejected").select("record_id", "reason")
     ok_batch = batch.join(good, "record_id", "left_semi")
     tasks = o.expand_cadence(ok_batch, as_of)
     drafts = (tasks.where(F.col("draft_key").isNotNull())
-              .join(parsed.where(F.col("status") == "ok").select("record_id", "draft_key", "subject", "body"),
-                    ["record_id", "draft_key"])
+              .join(broadcast_bounded(parsed.where(F.col("status") == "ok").select("record_id", "draft_key", "subject", "body"),
+                                      len(o.DRAFT_KEYS) * bound), ["record_id", "draft_key"])
               .select("task_id", F.col("record_id").alias("contact_record_id"),
                       F.col("draft_key").alias("sequence_position"), "subject", "body",
                       F.current_timestamp().alias("created_at")))

@@ -89,6 +89,14 @@ DRAFTS = _struct(
     ("body", S), ("created_at", TS),
 )
 
+CHANNEL_CONTACTS = _struct(("row_id", L), ("channel_contact_id", S), ("email", S), ("tagged", B))
+
+EMAILS = _struct(("email_id", L), ("record_id", S), ("subject", S), ("direction", S), ("sent_at", TS))
+
+OPTION_CATALOG = _struct(("option_id", L), ("attribute", S), ("title", S))
+
+CRM_PAGES = _struct(("page_id", L), ("object", S), ("fetched_at", TS), ("body", S))
+
 TABLES: dict[str, T.StructType] = {
     "people": PEOPLE,
     "companies": COMPANIES,
@@ -102,4 +110,8 @@ TABLES: dict[str, T.StructType] = {
     "webhook_log": WEBHOOK_LOG,
     "rotation_log": ROTATION_LOG,
     "outcome_registry": OUTCOME_REGISTRY,
+    "channel_contacts": CHANNEL_CONTACTS,
+    "emails": EMAILS,
+    "option_catalog": OPTION_CATALOG,
+    "crm_pages": CRM_PAGES,
 }

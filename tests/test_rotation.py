@@ -10,6 +10,7 @@ from cairnflow.jobs import rotation as jobs
 from cairnflow.operators import rotation as rot
 from cairnflow.plans import daily_rotation as plan_mod
 from cairnflow.settings import RUN_DATE, ChannelSettings
+from cairnflow.sinks.run_store import RunStore
 from cairnflow.sources.tables import Tables
 from tests.oracle import assert_same
 from tests.people_rows import empty_log, people_df
@@ -100,26 +101,22 @@ def test_stale_edges(spark):
 
 
 def test_rotation_rerun_pushes_nobody_twice(spark, sf001, scratch_dir):
-    t = Tables(spark, sf001)
-    log_path = os.path.join(scratch_dir, "rotation_log")
-    t.rotation_log.write.partitionBy("run_date").parquet(log_path)
-    from cairnflow.schemas import ROTATION_LOG
-    log = spark.read.schema(ROTATION_LOG).parquet(log_path)
-    plan = plan_mod.daily_rotation(t.people, t.list_entries, log, RUN_DATE)
+    t, store = Tables(spark, sf001), RunStore(spark, scratch_dir)
+    plan = plan_mod.daily_rotation(t.people, t.list_entries, t.rotation_log, RUN_DATE)
     pushed = plan.actions.where("action = 'push'").select("record_id", "channel").collect()
     headroom = {r.channel: r.headroom for r in plan.headroom.collect()}
     for ch in ("marketing", "sequencer"):
         assert sum(1 for r in pushed if r.channel == ch) <= headroom[ch]
-    # a dry run writes nothing
-    plan_mod.write_rotation(plan, t.people, t.list_entries, os.path.join(scratch_dir, "out"), log_path,
-                            RUN_DATE, dry_run=True)
-    assert spark.read.schema(ROTATION_LOG).parquet(log_path).count() == t.rotation_log.count()
-    plan_mod.write_rotation(plan, t.people, t.list_entries, os.path.join(scratch_dir, "out"), log_path, RUN_DATE)
-    log2 = spark.read.schema(ROTATION_LOG).parquet(log_path)
-    n_new = plan.actions.where("action IN ('push', 'evict')").count()
-    assert log2.count() == t.rotation_log.count() + n_new
-    again = plan_mod.daily_rotation(t.people, t.list_entries, log2, RUN_DATE)
+    assert plan_mod.write_rotation(store, plan, t.people, t.list_entries, "morning")
+    assert not plan_mod.write_rotation(store, plan, t.people, t.list_entries, "morning")
+    log = store.appended("rotation_log", t.rotation_log)
+    assert log.count() == t.rotation_log.count() + plan.actions.where("action IN ('push', 'evict')").count()
+    patches = store.latest("person_patches").count()
+    again = plan_mod.daily_rotation(t.people, t.list_entries, log, RUN_DATE)
     assert again.actions.where("action = 'push'").count() == 0
+    # a second run on the same day keeps what the first one wrote
+    assert plan_mod.write_rotation(store, again, t.people, t.list_entries, "evening")
+    assert store.appended("person_patches").count() >= patches > 0
 
 
 def test_rotation_jobs_shapes(spark, sf001):

@@ -2,15 +2,21 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cairnflow.jobs import contacts, streams
 from cairnflow.operators import events, state
+from cairnflow.sinks.run_store import RunStore
 from cairnflow.sources.tables import Tables
 from cairnflow.sources.webhooks import ingest_webhooks
 from cairnflow.streaming import webhooks as sw
 
 
+def interrupted(attempt):
+    raise RuntimeError("lost")
+
+
 def test_stream_state_equals_batch_across_restart(spark, sf001, scratch_dir):
     t = Tables(spark, sf001)
     landing = os.path.join(scratch_dir, "landing")
@@ -26,10 +32,19 @@ def test_stream_state_equals_batch_across_restart(spark, sf001, scratch_dir):
     q.awaitTermination()
     for k, part in enumerate(parts[2:], start=2):
         part.coalesce(1).write.parquet(os.path.join(landing, f"part{k}"))
+    # a compaction that fails leaves the batches readable, and the next one merges them
+    before = sw.folded_state(spark, f"{run}/state")[0].count()
+    with pytest.raises(RuntimeError):
+        RunStore(spark, f"{run}/state/compacted").publish("0", interrupted)
+    assert sw.folded_state(spark, f"{run}/state")[0].count() == before
+    assert sw.compact_contact_state(spark, f"{run}/state")
     # restart from the same checkpoint: only the new files are read, nothing counts twice
     q = sw.start_contact_state(spark, glob, t.people, t.outcome_registry, f"{run}/state", f"{run}/cp",
                                max_files_per_trigger=1)
     q.awaitTermination()
+    assert sw.compact_contact_state(spark, f"{run}/state") and not sw.compact_contact_state(spark, f"{run}/state")
+    merged = RunStore(spark, f"{run}/state/compacted").latest("state")
+    assert merged.count() == merged.select("record_id").distinct().count() > 0
     streamed = sw.read_contact_state(spark, f"{run}/state", t.people).select(*state.STATE_COLUMNS)
     batch = contacts.contact_state(spark, sf001)
     assert streamed.count() == batch.count()
