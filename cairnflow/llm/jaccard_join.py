@@ -30,9 +30,9 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 # Sets compared in one task.
 BLOCK = 1000
-# Counters of how common shingles are, one byte each on a logarithmic scale, so they never fill up. Shingles
+# Counters of how common shingles are, half a byte each: the bits that the count needs, up to 15. Shingles
 # share them by hash: with more of them the order gets coarser; any order gives the same result, only more work.
-COUNTERS, RANGES = 1 << 24, 64
+COUNTERS, RANGES = 1 << 26, 64
 COUNTED_AT_ONCE = 500_000
 FILTER_WORDS = 1 << 20
 # Shingles gathered before a task sorts and combines them, and about how many are then combined in one bucket.
@@ -121,20 +121,27 @@ def name_sets(docs: DataFrame, text: str) -> DataFrame:
 
 
 def count_shingles(named: DataFrame) -> np.ndarray:
-    """The counters, each eight times the binary logarithm of its count."""
+    """The counters, two in a byte."""
     def add(keys: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS // RANGES, np.int64)
+        total = np.zeros(COUNTERS // RANGES, np.int32)
         for batch in batches:
             for cells in batch.column("cells"):
                 total[unpack_gaps(cells.as_py())] += 1
-        yield pa.RecordBatch.from_arrays([pa.array([keys[0].as_py()], pa.int32()), pa.array([np.minimum(8 * np.log2(1 + total), 255).astype(np.uint8).tobytes()], pa.binary())], ["part", "counts"])
+        bits = np.minimum(np.frexp(total.astype(np.float32))[1], 15).astype(np.uint8)
+        yield pa.RecordBatch.from_arrays([pa.array([keys[0].as_py()], pa.int32()), pa.array([(bits[::2] | bits[1::2] << 4).tobytes()], pa.binary())], ["part", "counts"])
     counted = named.where(F.col("part").isNotNull()).select("part", "cells").groupBy("part").applyInArrow(add, "part int, counts binary").toArrow()
-    counters = np.zeros((RANGES, COUNTERS // RANGES), np.uint8)
+    counters = np.zeros((RANGES, COUNTERS // RANGES // 2), np.uint8)
     for part, counts in zip(counted.column("part").to_pylist(), counted.column("counts")):
         counters[part] = np.frombuffer(counts.as_buffer(), np.uint8)
     return counters.ravel()
 
 
+def commonness(tokens: np.ndarray, counters: np.ndarray) -> np.ndarray:
+    """The counter of each shingle."""
+    cell = (tokens % np.uint64(COUNTERS)).astype(np.int64)
+    return counters[cell >> 1] >> (4 * (cell & 1)).astype(np.uint8) & 15
+
+
 def families(docs: DataFrame, text: str, counters: np.ndarray, buckets: int) -> DataFrame:
     """(node, component) of all sets that share a leading shingle with another, directly or through others."""
     spark = docs.sparkSession
@@ -162,7 +169,7 @@ def families(docs: DataFrame, text: str, counters: np.ndarray, buckets: int) ->
                 if not len(s):
                     continue
                 first = len(s) - -(-SIMILAR_PERCENT * len(s) // 100) + 1
-                ordered = s[np.argsort(counters[(s % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")]
+                ordered = s[np.argsort(commonness(s, counters), kind="stable")]
                 tokens.append(ordered[:first].copy())  # a view would keep the whole set
                 nodes.append(node_of(s))
                 size += first
