@@ -65,6 +65,17 @@ def stars(tokens: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return tokens[starts], nodes[starts], np.stack([a[fresh], b[fresh]], 1)
 
 
+def pack_tokens(tokens: np.ndarray) -> np.ndarray:
+    """The upper 48 bits of each hash as a row of six bytes, to move less; two shingles rarely agree in so many."""
+    return (tokens >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6]
+
+
+def unpack_tokens(packed: np.ndarray) -> np.ndarray:
+    whole = np.zeros((len(packed), 8), np.uint8)
+    whole[:, :6] = packed
+    return whole.view(np.uint64).ravel()
+
+
 def _sets(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     for batch in batches:
         for start, length in row_slices(batch.column(column), CHUNK_BYTES // 4):
@@ -158,7 +169,7 @@ def families(docs: DataFrame, text: str, counters: np.ndarray, buckets: int) ->
             bucket = (token % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             starts, lengths = runs_of(bucket[order])
-            packed = np.stack([token.view(np.int64), hub], 1)[order]
+            packed = np.hstack([pack_tokens(token), hub.view(np.uint8).reshape(-1, 8)])[order]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.r_[bucket[order][starts], np.int32(-1)], pa.int32()),
                  pa.array([*(packed[s:s + n].tobytes() for s, n in zip(starts, lengths)), pairs.tobytes()], pa.binary())], ["bucket", "pairs"])
@@ -179,16 +190,19 @@ def families(docs: DataFrame, text: str, counters: np.ndarray, buckets: int) ->
         yield from combined(tokens, nodes)
 
     def tie(table: pa.Table) -> pa.Table:
-        packed = np.frombuffer(b"".join(table.column("pairs").to_pylist()), np.int64).reshape(-1, 2)
-        if table.column("bucket")[0].as_py() >= 0:
-            packed = stars(packed[:, 0], packed[:, 1])[2]
-        return pa.table({"a": packed[:, 0], "b": packed[:, 1]})
+        packed = np.frombuffer(b"".join(table.column("pairs").to_pylist()), np.uint8).reshape(-1, 14)
+        pairs = stars(unpack_tokens(packed[:, :6]), packed[:, 6:].copy().view(np.int64).ravel())[2]
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    def tied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed in batch.column("pairs"):
+                pairs = np.frombuffer(packed.as_py(), np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     led = written(docs.select(F.col(text).alias("_text")).mapInArrow(lead, "bucket int, pairs binary"), "leading-shingles")
     shared.destroy()  # the table is written, and each run's counters would stay in the driver's memory
-    within = led.where("bucket < 0").mapInArrow(
-        lambda batches: (b for batch in batches for p in batch.column("pairs") for b in tie(
-            pa.table({"bucket": pa.array([-1]), "pairs": pa.array([p.as_py()])})).to_batches()), "a bigint, b bigint")
+    within = led.where("bucket < 0").mapInArrow(tied, "a bigint, b bigint")
     across = led.where("bucket >= 0").groupBy("bucket").applyInArrow(tie, "a bigint, b bigint")
     return components(within.union(across))
 
@@ -211,7 +225,7 @@ def member_sets(docs: DataFrame, text: str, members: DataFrame) -> DataFrame:
                 if len(s):
                     node = node_of(s)
                     if int(table[node % FILTER_WORDS]) >> (node >> 40 & 63) & 1:
-                        chosen[node] = s.tobytes()
+                        chosen[node] = pack_tokens(s).tobytes()
             yield pa.RecordBatch.from_arrays([pa.array(list(chosen), pa.int64()), pa.array(list(chosen.values()), pa.binary())], ["node", "tokens"])
     sets = docs.select(F.col(text).alias("_text")).mapInArrow(run, "node bigint, tokens binary")
     found = written(sets.join(members, "node").dropDuplicates(["node"]), "member-sets")
@@ -223,7 +237,7 @@ def _link(sets: DataFrame, block: list[str]) -> DataFrame:
     """Links among the sets of each block. ``known`` marks sets already linked and ``asks`` those that still compare."""
     def link(table: pa.Table) -> pa.Table:
         nodes = table.column("node").to_numpy()
-        tokens = [np.frombuffer(t, np.uint64) for t in table.column("tokens").to_pylist()]
+        tokens = [unpack_tokens(np.frombuffer(t, np.uint8).reshape(-1, 6)) for t in table.column("tokens").to_pylist()]
         asks = table.column("asks").to_numpy(zero_copy_only=False)
         found = link_sets(tokens, SIMILAR_PERCENT, table.column("known").to_numpy(), None if asks.all() else asks)
         return pa.table({"a": pa.array([nodes[i] for i, _ in found], pa.int64()), "b": pa.array([nodes[j] for _, j in found], pa.int64())})
