@@ -7,13 +7,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairnflow.operators import events, health, references, registry, suppression, tasks
+from cairnflow.operators import (deal_history, duplicates, events, health, marketing_check, references, registry, replies,
+                                 suppression, tasks, timeline)
+from cairnflow.operators.outreach import CADENCE
 from cairnflow.operators.state import contact_patches, export_pending
 from cairnflow.plans import task_board
 from cairnflow.plans.webhook_run import write_patch_run
 from cairnflow.session import checkpoint_dir
 from cairnflow.settings import AS_OF, reps_frame
-from cairnflow.sinks.run_store import RunStore
+from cairnflow.sinks.run_store import Attempt, RunStore
 from cairnflow.sources.tables import Tables
 from cairnflow.sources.webhooks import ingest_webhooks
 
@@ -137,3 +139,72 @@ def suppression_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """People who must not be contacted, and what would still reach them."""
     t = Tables(spark, tables_dir)
     return suppression.suppression_breaches(t.people, t.list_entries, t.tasks)
+
+
+def contact_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everything that happened with each person, oldest first."""
+    return timeline.contact_timeline(Tables(spark, tables_dir))
+
+
+def reply_waits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everyone's waits for an answer to their email, ended or open."""
+    t = Tables(spark, tables_dir)
+    return replies.reply_waits(t.people, t.emails, reps_frame(spark))
+
+
+def webhook_decision_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How webhook events ended, per source and week."""
+    return health.decision_reasons(Tables(spark, tables_dir).webhook_log)
+
+
+def rep_cadence_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each rep is with each step of the outreach cadence."""
+    return tasks.rep_cadence_progress(Tables(spark, tables_dir).tasks, reps_frame(spark), [step.label for step in CADENCE])
+
+
+def deal_stage_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each deal entered and left each stage; unreadable pages are set aside beside it."""
+    store = RunStore(spark, f"{checkpoint_dir(spark)}/cairnflow/deal_runs/{uuid.uuid4().hex}")
+    pages = deal_history.parsed_pages(Tables(spark, tables_dir).crm_pages.where("object = 'deals'"))
+
+    def write(attempt: Attempt) -> None:
+        attempt.write("quarantine", pages.where("records is null").drop("records"))
+        attempt.write("deal_stage_history", deal_history.deal_stage_history(pages))
+    store.publish("pages", write)
+    return store.latest("deal_stage_history")
+
+
+def reconcile_marketing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People whose marketing flag the channel contradicts.
+
+    The corrections, the people to add to the marketing list, and the tagged contacts that belong to nobody are written as one run.
+    """
+    t = Tables(spark, tables_dir)
+    store = RunStore(spark, f"{checkpoint_dir(spark)}/cairnflow/marketing_runs/{uuid.uuid4().hex}")
+
+    def write(attempt: Attempt) -> None:
+        owned = attempt.write("contact_owners", marketing_check.contact_owners(t.people, t.channel_contacts))
+        found = attempt.write("person_patches", marketing_check.reconcile_marketing(t.people, owned))
+        attempt.write("list_adds", found.where("missed = 'added'").select(F.lit("marketing_targets").alias("list_slug"), "record_id"))
+        attempt.write("unknown_contacts", owned.where("tagged and record_id is null").drop("record_id"))
+    store.publish("check", write)
+    return store.latest("person_patches")
+
+
+def merge_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which record each person is folded into.
+
+    The merged people, the absorbed records, and the list entries, tasks and notes that now point at survivors are written as one run.
+    """
+    t = Tables(spark, tables_dir)
+    store = RunStore(spark, f"{checkpoint_dir(spark)}/cairnflow/merge_runs/{uuid.uuid4().hex}")
+
+    def write(attempt: Attempt) -> None:
+        merged = attempt.write("survivors", duplicates.merge_duplicates(t.people))
+        attempt.write("people", duplicates.merged_people(t.people, merged))
+        attempt.write("absorbed_people", t.people.join(merged.where("record_id != survivor_id").select("record_id", "survivor_id"), "record_id"))
+        attempt.write("list_entries", duplicates.repoint(t.list_entries, "parent_record_id", merged))
+        attempt.write("contact_notes", duplicates.repoint(t.contact_notes, "record_id", merged))
+        attempt.write("tasks", duplicates.repoint_tasks(t.tasks, merged))
+    store.publish("merge", write)
+    return store.latest("survivors")

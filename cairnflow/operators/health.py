@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairnflow.functions.ranking import top_rows
-from cairnflow.functions.text import is_blank, strip
-from cairnflow.functions.time import utc_ts
+from cairnflow.functions.text import is_blank, strip, strip_sql
+from cairnflow.functions.time import utc_date, utc_ts
 from cairnflow.settings import AS_OF, HEALTH_SOURCES
 
 # Credential shapes scrubbed from log text, matched case-insensitively:
@@ -106,6 +106,18 @@ def rotation_history(rotation_log: DataFrame) -> DataFrame:
 REQUEST_IDENTITY = ("route", "content_type", "query_form")
 
 
+def decision_reasons(webhook_log: DataFrame) -> DataFrame:
+    """Per source and week: how webhook events ended, by status and action, and the share of each.
+
+    Spellings of a source that differ in case or outer white space are one. Events are counted before the shares are taken.
+    """
+    day = utc_date(F.col("received_at"), webhook_log.sparkSession)
+    ends = (webhook_log.groupBy(F.lower(strip("source")).alias("source"), F.date_trunc("week", day).cast("date").alias("week_start"), "status", "action")
+            .agg(F.count(F.lit(1)).alias("events"), F.max("received_at").alias("last_event_at")))
+    total = F.sum("events").over(Window.partitionBy("source", "week_start"))
+    return ends.select("source", "week_start", "status", "action", "events", (F.col("events") / total).alias("share"), "last_event_at")
+
+
 def webhook_redeliveries(envelopes: DataFrame) -> DataFrame:
     """Envelopes that repeat an earlier request of the same route under a new event_id.
 
@@ -138,6 +150,14 @@ def webhook_redeliveries(envelopes: DataFrame) -> DataFrame:
                     F.col("deliveries").cast("bigint").alias("deliveries"))
 
 
+DECISION_REASONS_SQL = f"""
+WITH l AS (SELECT lower({strip_sql("source")}) AS source, CAST(date_trunc('week', received_at) AS DATE) AS week_start, status, action, received_at
+           FROM webhook_log)
+SELECT source, week_start, status, action, count(*) AS events,
+       count(*) / sum(count(*)) OVER (PARTITION BY source, week_start) AS share, max(received_at) AS last_event_at
+FROM l GROUP BY source, week_start, status, action
+"""
+
 WEBHOOK_HEALTH_SQL = """
 WITH s(source) AS (VALUES ('marketing_tags'), ('form_fill'), ('sequencer'), ('call_outcomes'))
 SELECT s.source, max(w.received_at) AS last_event_at,

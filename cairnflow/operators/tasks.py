@@ -58,16 +58,34 @@ def shape_tasks(tasks: DataFrame, reps: DataFrame, as_of: dt.date = AS_OF_DATE)
     t = t.join(F.broadcast(reps.select("rep", "member_id")), "member_id", "inner")
     after = F.get(F.split(F.col("text"), "·", 2), 1)
     company = strip(F.get(F.split(after, ":", 2), 0))
-    day = _deadline_day(F.col("deadline_at"))
-    as_of_lit = F.lit(as_of)
-    bucket = (F.when(day.isNull(), F.lit("none")).when(day < as_of_lit, F.lit("overdue"))
-              .when(day == as_of_lit, F.lit("today")).otherwise(F.lit("upcoming")))
     return t.select("rep", "task_id", "text", type_of(F.col("text")).alias("task_type"),
                     F.when(company != "", company).alias("company"),
-                    linked_person().alias("person_id"), bucket.alias("due_bucket"),
+                    linked_person().alias("person_id"), due_bucket(as_of).alias("due_bucket"),
                     "deadline_at", "created_at")
 
 
+def due_bucket(as_of: dt.date) -> Column:
+    """'overdue', 'today', 'upcoming', or 'none' for tasks without a readable deadline."""
+    day, today = _deadline_day(F.col("deadline_at")), F.lit(as_of)
+    return (F.when(day.isNull(), "none").when(day < today, "overdue").when(day == today, "today").otherwise("upcoming"))
+
+
+def rep_cadence_progress(tasks: DataFrame, reps: DataFrame, steps: list[str], as_of: dt.date = AS_OF_DATE) -> DataFrame:
+    """Per rep and cadence step: open tasks by due bucket, and completed ones; zeros where there are none.
+
+    A task belongs to the step whose label its title starts with, in any case.
+    """
+    done, low = F.coalesce("is_completed", F.lit(False)), F.lower(strip(task_text()))
+    step = F.coalesce(*[F.when(low.startswith(s.lower()), F.lit(s)) for s in steps])
+    # reps is a parameter table of a handful of rows
+    found = (tasks.select(step.alias("step"), done.alias("_done"), due_bucket(as_of).alias("_bucket"), F.explode(F.array_distinct("assignees")).alias("member_id"))
+             .where(F.col("step").isNotNull()).join(F.broadcast(reps.select("rep", "member_id")), "member_id").groupBy("rep", "step")
+             .agg(*[F.count_if(~F.col("_done") & (F.col("_bucket") == b)).alias("no_deadline" if b == "none" else b) for b in BUCKETS],
+                  F.count_if(~F.col("_done")).alias("open_tasks"), F.count_if("_done").alias("completed")))
+    every = reps.select("rep", F.explode(F.array(*map(F.lit, steps))).alias("step"))
+    return every.join(found, ["rep", "step"], "left").na.fill(0)
+
+
 def _filtered(rep_tasks: DataFrame, bucket: str, task_type: str) -> DataFrame:
     if bucket != "all":
         rep_tasks = rep_tasks.where(F.col("due_bucket") == bucket)
@@ -241,6 +259,19 @@ SELECT r.rep, d.task_id, d.text,
 FROM d JOIN reps r USING (member_id)
 """
 
+REP_CADENCE_PROGRESS_SQL = f"""
+WITH {_REPS_SQL}, steps(step) AS (VALUES ('Email 1/3'), ('Email 2/3'), ('Call 1/1'), ('Left a VM')),
+t AS (SELECT lower(trim(coalesce(nullif(content_plaintext, ''), nullif(content, ''), ''))) AS text, coalesce(is_completed, false) AS done,
+             CASE WHEN regexp_matches(deadline_at, '^\\d{{4}}-\\d{{2}}-\\d{{2}}')
+                  THEN CAST(try_strptime(substr(deadline_at, 1, 10), '%Y-%m-%d') AS DATE) END AS day,
+             unnest(list_distinct(assignees)) AS member_id FROM tasks)
+SELECT r.rep, s.step, count(*) FILTER (WHERE NOT done AND day < DATE '2026-01-01') AS overdue,
+       count(*) FILTER (WHERE NOT done AND day = DATE '2026-01-01') AS today, count(*) FILTER (WHERE NOT done AND day > DATE '2026-01-01') AS upcoming,
+       count(*) FILTER (WHERE NOT done AND day IS NULL) AS no_deadline, count(*) FILTER (WHERE NOT done) AS open_tasks,
+       count(*) FILTER (WHERE done) AS completed
+FROM reps r CROSS JOIN steps s LEFT JOIN t ON t.member_id = r.member_id AND starts_with(t.text, lower(s.step)) GROUP BY r.rep, s.step
+"""
+
 TASK_QUEUE_SQL = f"""
 SELECT rep, task_id, text, task_type, company, person_id, due_bucket, deadline_at, queue_rank FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY rep ORDER BY coalesce(deadline_at, '9999'), text,

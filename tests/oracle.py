@@ -12,6 +12,7 @@ import duckdb
 TABLE_NAMES = [
     "people", "companies", "campaigns", "deals", "list_entries", "tasks", "contact_notes",
     "activity_log", "webhook_envelopes", "webhook_log", "rotation_log", "outcome_registry",
+    "channel_contacts", "emails", "option_catalog", "crm_pages",
 ]
 
 
