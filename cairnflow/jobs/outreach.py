@@ -9,9 +9,10 @@ from cairnflow.functions.text import is_blank
 from cairnflow.operators import outreach as o
 from cairnflow.operators import tasks as task_ops
 from cairnflow.operators.drafts import resolve_task_drafts as resolve
+from cairnflow.operators.reply_model import reply_likelihood as likelihood
 from cairnflow.plans.outreach_run import outreach_run as run_plan
 from cairnflow.schemas import BATCH_CHECKPOINT
-from cairnflow.settings import AS_OF_DATE, RUN_DATE, reps_frame
+from cairnflow.settings import AS_OF_DATE, LIKELIHOOD_AS_OF, reps_frame
 from cairnflow.sources.tables import Tables
 
 
@@ -108,3 +109,9 @@ def resolve_task_drafts(spark: SparkSession, tables_dir: str) -> DataFrame:
     tasks = t.tasks.select("task_id", "linked_records").unionByName(
         run.tasks.select("task_id", F.array(link).cast(t.tasks.schema["linked_records"].dataType).alias("linked_records")))
     return resolve(requests, run.drafts, tasks, t.people)
+
+
+def reply_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each person is to answer a first email, judged two months before the other jobs' date."""
+    t = Tables(spark, tables_dir)
+    return likelihood(t.people, t.companies, t.emails, LIKELIHOOD_AS_OF)

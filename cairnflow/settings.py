@@ -31,6 +31,8 @@ DEFAULT_REPS: tuple[Rep, ...] = (
 AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 AS_OF_DATE = AS_OF.date()
 RUN_DATE = dt.date(2025, 12, 31)
+# The reply model is judged on the emails after this date.
+LIKELIHOOD_AS_OF = dt.datetime(2025, 11, 1, tzinfo=dt.timezone.utc)
 
 # Webhook sources whose liveness is reported.
 HEALTH_SOURCES: tuple[str, ...] = ("marketing_tags", "form_fill", "sequencer", "call_outcomes")
