@@ -206,11 +206,12 @@ class Vocabulary:
         ids = [b"".join(found[a:b]) for a, b in zip([0, *(s + 1 for s in stops)], stops)]
         return ids, [self.lengths[np.frombuffer(i, "<u4")].tobytes() for i in ids]
 
-    def decode(self, ids: bytes, lengths: bytes) -> bytes:
-        """The bytes of packed ids; the running sum of the lengths tells where each token goes."""
-        tokens, sizes = np.frombuffer(ids, "<u4"), np.frombuffer(lengths, np.uint8)
+    def decode(self, ids: bytes, lengths: bytes | None = None) -> bytes:
+        """The bytes of packed ids; the running sum of the lengths, looked up if not kept, tells where each token goes."""
+        tokens = np.frombuffer(ids, "<u4")
         if not len(tokens):
             return b""
+        sizes = self.lengths[tokens] if lengths is None else np.frombuffer(lengths, np.uint8)
         offsets = np.cumsum(sizes, dtype=np.int64)
         shift = np.repeat(self.starts[tokens] - offsets + sizes, sizes)
         return self.bytes[shift + np.arange(offsets[-1])].tobytes()
@@ -245,7 +246,7 @@ def encode_text(docs: DataFrame, text: str = "text", ranks: str | None = None) -
 
 
 def decode_ids(encoded: DataFrame, ranks: str | None = None) -> DataFrame:
-    """Add ``decoded``: the bytes that ``ids`` stand for."""
+    """Add ``decoded``: the bytes that ``ids`` stand for. ``id_lengths``, if kept, saves a look-up."""
     shared = encoded.sparkSession.sparkContext.broadcast(read_ranks(encoded.sparkSession, ranks))
 
     @F.arrow_udf("binary")
@@ -253,7 +254,8 @@ def decode_ids(encoded: DataFrame, ranks: str | None = None) -> DataFrame:
         vocabulary = _vocabulary(shared.value)
         return pa.array([None if i is None else vocabulary.decode(i, n)
                          for i, n in zip(ids.to_pylist(), lengths.to_pylist())], pa.binary())
-    return encoded.withColumn("decoded", decode("ids", "id_lengths"))
+    kept = F.col("id_lengths") if "id_lengths" in encoded.columns else F.lit(None).cast("binary")
+    return encoded.withColumn("decoded", decode("ids", kept))
 
 
 def digest_tokens(docs: DataFrame, ranks: str | None = None) -> DataFrame:

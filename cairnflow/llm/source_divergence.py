@@ -24,8 +24,8 @@ from cairnflow.llm.word_hashes import LOWER
 
 MIN_DOCS, TOP_TERMS, UNIT = 10, 10, 1_000_000_000
 SHARD_BYTES = 8 << 20
-# Counts compared at a time in one task: terms times sources.
-MATRIX_CELLS = 1 << 20
+# Counts compared at a time: terms times sources. Small blocks spread one large language over many tasks.
+MATRIX_CELLS = 1 << 16
 
 # Letters: A to Z in either case, and every character beyond ASCII.
 LETTER = np.zeros(256, bool)
