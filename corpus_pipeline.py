@@ -3,6 +3,10 @@
 Toxic documents go, one document of each group of similar ones stays, documents
 that hold benchmark text go, secrets are masked, and what is left is encoded to token ids.
 Each stage is written as Parquet and read again before the next.
+
+NULL and empty texts are clean and have no copies, so they stay and end as documents without
+tokens. Of equal or similar documents the one with the smallest id stays, of rows with one id any
+single one. Columns beyond those of documents pass through all stages but the last, whatever their names.
 """
 
 from __future__ import annotations
@@ -23,10 +27,15 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """The text beside one column that holds all others, so that none of them clashes with an operator's own."""
+    return docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("_doc"), "text")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents less likely toxic than not."""
     model = fit_toxicity(docs, _table(spark, sf_dir, "labels"), F.lit(True))
-    return score_toxicity(docs, model).where("toxicity < 0.5").select(docs.columns)
+    return score_toxicity(_packed(docs), model).where("toxicity < 0.5").select("_doc.*", "text").select(docs.columns)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,12 +53,12 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with credentials in their text masked."""
-    masked = redact_secrets(docs)
+    masked = redact_secrets(_packed(docs)).select("_doc.*", "text")
     return masked.withColumn("n_chars", F.char_length("text").cast(T.LongType())).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, as packed little-endian 32-bit integers."""
+    """Each document's token ids, as packed little-endian 32-bit integers that ``decode_ids`` turns back into text."""
     return encode_text(docs.select("doc_id", "source", "lang", "text")).select(
         "doc_id", "source", "lang", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "ids")
 
