@@ -57,6 +57,7 @@ def add_columns(df: DataFrame, source: str, make: Callable[[], Callable], schema
                 made = [a if isinstance(a, pa.Array) else pa.array(a, f.type)
                         for a, f in zip(compute(part.column(read)), target)]
                 yield pa.RecordBatch.from_arrays([part.column(n) for n in names] + made, names + new.names)
+        pa.default_memory_pool().release_unused()  # workers outlive their tasks
 
     return first.mapInArrow(run, out)
 

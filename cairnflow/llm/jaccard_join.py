@@ -81,6 +81,7 @@ def _sets(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.R
         for start, length in row_slices(batch.column(column), CHUNK_BYTES // 4):
             part = batch.slice(start, length)
             yield part, shingle_sets(part.column(column), SHINGLE_WORDS)
+    pa.default_memory_pool().release_unused()  # workers outlive their tasks
 
 
 def pack_gaps(cells: np.ndarray) -> bytes:

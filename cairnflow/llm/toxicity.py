@@ -31,7 +31,7 @@ MAX_LABELLED = 8_000
 TOXIC_WORDS, SHARED_WORDS = 400, 1500
 # A word belongs to toxic text if it is in at least this share of toxic texts and this many times likelier there.
 MIN_SHARE, MIN_TEXTS, MIN_RATIO = 0.01, 3, 8
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 @dataclass
