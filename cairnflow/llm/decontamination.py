@@ -3,8 +3,9 @@
 Every run of ten consecutive item words is a window, and a document is
 contaminated where it contains one. All ten words are necessary, so one of them
 is enough to look a window up by: the word that is rarest across the documents.
-Document words meet only those few rare words; position bounds discard a window
-that would not fit around the word, and the words themselves are then compared.
+Document words meet only those few rare words, and most are turned away by a filter
+before that. Those that pass take along the few words around them, never the text: position
+bounds discard a window that would not fit there, and the words themselves are then compared.
 """
 
 from __future__ import annotations
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 
 from cairnflow.llm.ascii import lower_ascii, split_words
 from cairnflow.llm.batches import broadcast_up_to, written
+from cairnflow.llm.bloom import keep_possible
 
 WINDOW = 10
-# Item words and windows, rows of a few hundred bytes, are sent to every task up to this many.
+# Item words and windows, rows of a few hundred bytes, are sent to every task up to this many; beyond it both sides meet by key.
 BROADCAST_ROWS = 200_000
 # Words are runs of ASCII letters and digits and of everything beyond ASCII.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -67,24 +69,24 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item: str
     """
     windows = written(item_windows(items, item, item_text, size), "item-windows")
     index = written(windows.join(_rare_words(docs, text, windows), "window")
-                    .select("key", "place", "window", "items", F.size("words").alias("length"))
-                    # One row that every document meets, so that those without a hit stay.
-                    .unionByName(docs.sparkSession.createDataFrame(
-                        [("", 0, None, [], 0)], "key string, place int, window string, items array<string>, length int")),
-                    "item-index")
-    index = broadcast_up_to(index, BROADCAST_ROWS)
+                    .select("key", "place", "window", "items", F.size("words").alias("length")), "item-index")
     kept = [c for c in docs.columns if c not in (text, "n_words", "n_hit", "items")]
     rows = docs.select(F.monotonically_increasing_id().alias("_row"), F.struct(*kept).alias("_doc"),
                        split_words(docs[text], GAP).alias("_words"))
-    # Position 0 is the row that always matches; words count from 1.
-    places = rows.select("_row", "_doc", "_words", F.posexplode(F.concat(F.array(F.lit("")), "_words")).alias("_at", "_word"))
+    # Position 0 stands for the document itself, with a key that no word has; words count from 1.
+    places = rows.select("_row", "_doc", "_words", F.posexplode(F.concat(F.array(F.concat(F.lit(" "), "_row")), "_words")).alias("_at", "_word"))
+    itself = F.col("_at") == 0
+    possible = keep_possible(places.withColumn("_word", F.lower("_word")), F.col("_word"), index, "key", always=itself)
+    first = F.greatest(F.col("_at") - size + 1, F.lit(1))
+    near = possible.select(
+        "_row", "_at", "_word", F.when(itself, F.col("_doc")).alias("_doc"), F.when(itself, F.size("_words")).alias("_n"),
+        first.alias("_first"), F.when(~itself, F.slice("_words", first, F.col("_at") + size - first)).alias("_near"))
     start = F.col("_at") - F.col("place")
-    same = F.when((start >= 1) & (start + F.col("length") <= F.size("_words") + 1),
-                  lower_ascii(F.array_join(F.slice("_words", start, F.col("length")), " ")) == F.col("window"))
-    found = (places.join(index, (F.lower("_word") == F.col("key")) & ((F.col("_at") == 0) | same))
-             .select("_row", F.when(F.col("_at") == 0, F.col("_doc")).alias("_doc"),
-                     F.when(F.col("_at") == 0, F.size("_words")).alias("_n"),
-                     F.when(F.col("_at") > 0, F.struct(start.alias("start"), "length", "items")).alias("_hit")))
+    skipped = start - F.col("_first")
+    same = F.when((start >= 1) & (skipped + F.col("length") <= F.size("_near")),
+                  lower_ascii(F.array_join(F.slice("_near", skipped + 1, F.col("length")), " ")) == F.col("window"))
+    found = (near.join(broadcast_up_to(index, BROADCAST_ROWS), F.col("_word") == F.col("key"), "left").where(itself | same)
+             .select("_row", "_doc", "_n", F.when(~itself, F.struct(start.alias("start"), "length", "items")).alias("_hit")))
     grouped = found.groupBy("_row").agg(F.first("_doc", ignorenulls=True).alias("_doc"),
                                         F.max("_n").cast("bigint").alias("n_words"), F.sort_array(F.collect_list("_hit")).alias("_hits"))
     return grouped.select("_doc.*", "n_words", covered(F.col("_hits")).cast("bigint").alias("n_hit"),

@@ -3,7 +3,7 @@
 Rules and blocked pages share one index of canonical keys. A URL asks for the
 keys that could cover it: each suffix of its host with each path prefix whose
 length some rule has, and its own canonical form. Most of those are absent, so a
-blocked Bloom filter (one 64-bit word per block, small enough to broadcast)
+blocked Bloom filter, sized by the index and small enough to broadcast,
 turns them away first; only possible hits reach the exact hash join against the index,
 which removes the filter's false positives.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cairnflow.llm.ascii import lower_ascii
 from cairnflow.llm.batches import written
+from cairnflow.llm.bloom import keep_possible
 
 # (verdict, host, path prefix). A rule covers its host and all subdomains.
 RULES = [
@@ -29,10 +30,6 @@ RULES = [
 LISTED_LABELS = ("ads-track", "cheap-pills", "free-bets", "spam-farm", "adult-x",
                  "casino", "casinos", "poker", "betting", "gambling", "roulette", "porn", "porno", "xxx")
 
-# Words in the filter. Past about 12 bits a key more false positives pass, and the exact join removes them.
-FILTER_BLOCKS = 1 << 16
-BITS_PER_KEY = 4
-
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Lower-cased host and path of ``url``; both empty for NULL or a URL without ``://``."""
@@ -47,22 +44,7 @@ def canonical_page(host: Column, path: Column) -> Column:
     return F.concat(F.lit("="), plain_host, F.regexp_replace(path, r"(?:/index)?(?:\.html?)?/*$", ""))
 
 
-def _block(key: Column, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
-
-
-def _mask(key: Column) -> Column:
-    """A few bits of one 64-bit word, drawn from a second hash of the key."""
-    second = F.xxhash64(F.lit("bits"), key)
-    mask = F.lit(0).cast("bigint")
-    for i in range(BITS_PER_KEY):
-        bit = F.shiftright(second, 6 * i).bitwiseAND(F.lit(63)).cast("int")
-        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
-    return mask
-
-
-def judge_urls(pages: DataFrame, rules: DataFrame, listed: DataFrame, url: str = "url",
-               blocks: int = FILTER_BLOCKS) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, listed: DataFrame, url: str = "url") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) to each row.
 
     ``rules`` has (verdict, host, path); the longest fitting rule decides. Where
@@ -76,8 +58,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, listed: DataFrame, url: str =
         .unionByName(listed.where(F.col("url").contains("://"))
                      .select(listed_key.alias("key"), F.lit(None).cast("string").alias("rule"), F.lit("block").alias("verdict")))
         .groupBy("key").agg(F.max("rule").alias("rule"), F.max("verdict").alias("verdict")), "url-index")
-    words = F.broadcast(  # at most ``blocks`` rows of twelve bytes
-        index.groupBy(_block(F.col("key"), blocks).alias("block")).agg(F.bit_or(_mask(F.col("key"))).alias("bits")))
     lengths = [r[0] for r in rules.select(F.length("path")).distinct().collect()]
 
     host, path = host_and_path(F.col("_url"))
@@ -89,10 +69,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, listed: DataFrame, url: str =
     prefixes = F.array(*[F.when(F.length("_path") >= n, F.substring("_path", 1, n)) for n in lengths])
     keys = F.flatten(F.transform(suffixes, lambda s: F.transform(F.array_compact(prefixes), lambda p: F.concat(s, p))))
     asked = urls.select("_url", F.explode(F.array_append(keys, canonical_page(F.col("_host"), F.col("_path")))).alias("key"))
-    possible = (asked.withColumn("mask", _mask(F.col("key")))
-                .join(words, (_block(F.col("key"), blocks) == F.col("block"))
-                      & (F.col("bits").bitwiseAND(F.col("mask")) == F.col("mask")))
-                .select("_url", "key"))
+    possible = keep_possible(asked, F.col("key"), index, "key")
     # A rule always outranks a listed page, and a longer rule a shorter one.
     rank = F.struct(F.coalesce(F.length("rule"), F.lit(-1)), "rule")
     judged = (possible.join(index, "key").groupBy("_url")
