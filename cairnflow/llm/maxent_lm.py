@@ -1,20 +1,24 @@
 """A hashed maximum-entropy language model over words, with a class-factored softmax.
 
-The probability of a word is that of its class in context times that of the word
-in its class. Classes come from a word's spelling. A softmax over them sums hashed
-features of the context: the word before, the pair before, and the word two
-places back with the one between skipped. The word's share of its class has no
-context, so its maximum-entropy solution is the smoothed corpus count. A
-word never seen keeps the plain count model's probability, which makes everything sum to one.
-
-Tasks train on their own documents and the weights are averaged by the number of
-words. Counts are merged by hash bucket: the most frequent words are known to every
+The probability of a word is that of its class in context, times that of its group
+within the class in context, times its share of the group. Corpus counts make the groups: each
+of the most frequent words has one that no other frequent word is in, and the rest are
+dealt by hash. Both softmaxes start from the corpus shares and add hashed features of the
+context: the word before, the pair before, and the word two places back with the one
+between skipped. A word's share of its group has no context, so its maximum-entropy
+solution is the smoothed corpus count. A word never seen keeps the plain count
+model's probability, which makes everything sum to one.
+
+Tasks train on their own documents, and each feature's weights are averaged by how often tasks met it.
+Counts are merged by hash bucket: the most frequent words are known to every
 task, and the rest are looked up where their bucket lies.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,22 +29,22 @@ from cairnflow.llm.batches import add_columns, row_slices, written
 from cairnflow.llm.toxicity import held_out
 from cairnflow.llm.word_hashes import ODD_1, ODD_2, hash_words
 
-CLASSES = 16
-ROWS = 1 << 12  # rows of weights that hashed features share
+CLASSES = 32  # and as many groups in each
+GROUPS = CLASSES * CLASSES
+# Rows of weights that hashed features share, for each known word; at most 32 MB in all, as every task holds them.
+ROWS_PER_WORD, MIN_ROWS, MAX_ROWS = 8, 1 << 12, 1 << 18
+PIECE = 64  # rows of weights that travel together
 COMMON = 1 << 18  # words that every task knows, those with the highest counts
-STEP = 0.3
+STEP = 1.5
 BATCH = 1 << 14
 SLICE_BYTES = 1 << 20
 GATHERED = 4_000_000
 TEXT_END = np.uint64(0x5EED0000)
-CLASS_BITS = np.uint64(CLASSES - 1)
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of all texts, each closed by an end token, and where each text starts. The low bits are the class."""
+    """Word hashes of all texts, each closed by an end token, and where each text starts."""
     words, firsts = hash_words(texts)
-    # The top bits of a mixed hash stand for the spelling; the end has class 0 to itself.
-    words = (words & ~CLASS_BITS) | (np.uint64(1) + (words >> np.uint64(40)) % np.uint64(CLASSES - 1))
     ends = np.arange(len(texts)) + firsts[1:]
     tokens = np.full(len(words) + len(texts), TEXT_END, np.uint64)
     own = np.ones(len(tokens), bool)
@@ -49,28 +53,75 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, np.r_[0, ends + 1]
 
 
-def context_rows(tokens: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """The weight rows of each token's context features; what lies before a text counts as its start."""
+def hashed_groups(tokens: np.ndarray) -> np.ndarray:
+    return (tokens >> np.uint64(40)).astype(np.int64) % GROUPS
+
+
+@dataclass
+class Groups:
+    """The group of every word, and how much of the corpus each group holds."""
+
+    frequent: np.ndarray  # sorted hashes; the place of each is its group
+    mass: np.ndarray
+
+    def of(self, tokens: np.ndarray) -> np.ndarray:
+        groups = hashed_groups(tokens)
+        if len(self.frequent):
+            at = np.minimum(np.searchsorted(self.frequent, tokens), len(self.frequent) - 1)
+            groups = np.where(self.frequent[at] == tokens, at, groups)
+        return groups
+
+    @cached_property
+    def shares(self) -> np.ndarray:
+        """Logarithms of the corpus shares: of the classes, then of the groups within each class."""
+        mass = np.maximum(self.mass, 0.5).reshape(CLASSES, CLASSES)
+        mass = np.vstack([mass.sum(1), mass])
+        return np.log(mass / mass.sum(1, keepdims=True)).astype(np.float32)
+
+
+def context_features(tokens: np.ndarray, firsts: np.ndarray) -> list[np.ndarray]:
+    """A hash of each context feature of each token; what lies before a text counts as its start."""
     place = np.arange(len(tokens)) - np.repeat(firsts[:-1], np.diff(firsts))
     def back(n: int) -> np.ndarray:
         out = np.zeros(len(tokens), np.uint64)
         out[n:] = tokens[:-n] if n < len(tokens) else out[n:]
         return np.where(place >= n, out, np.uint64(0))
     one, two = back(1), back(2)
-    # Tokens are well mixed in their high bits already.
-    return np.stack([(f >> np.uint64(44)).astype(np.uint16) % np.uint16(ROWS) for f in (one, one * ODD_1 + two * ODD_2, two * ODD_1)])
+    return [one, one * ODD_1 + two * ODD_2, two * ODD_1]
+
+
+def choices(features: list[np.ndarray], groups: np.ndarray, rows: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The two choices that lead to each token's group: (choice made, where it is made, rows of weights of its features)."""
+    shift = np.uint64(65 - rows.bit_length())
+    kinds, inner = np.divmod(groups, CLASSES)
+    for chosen, node in ((kinds, np.zeros_like(kinds)), (inner, kinds + 1)):
+        salt = node.astype(np.uint64) * ODD_2
+        yield chosen, node, np.stack([((f + salt) * ODD_1) >> shift for f in features]).astype(np.uint32)
 
 
-def class_shares(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The softmax over classes for each token. Weights stay small, so no sum overflows."""
-    sums = weights.take(rows[0], axis=0)
-    for row in rows[1:]:
+def choice_shares(weights: np.ndarray, priors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The softmax over the branches of each choice. Weights stay small, so no sum overflows."""
+    sums = priors
+    for row in rows:
         sums += weights.take(row, axis=0)
     np.exp(sums, out=sums)
     sums /= (sums @ np.ones(CLASSES, np.float32))[:, None]
     return sums
 
 
+def group_scores(weights: np.ndarray, known: Groups, tokens: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """log10 of how much likelier each token's group is in its context than in the corpus."""
+    groups, features = known.of(tokens), context_features(tokens, firsts)
+    out = np.empty(len(tokens))
+    for at in range(0, len(tokens), BATCH):
+        some, gain = groups[at:at + BATCH], 0.0
+        for chosen, node, rows in choices([f[at:at + BATCH] for f in features], some, len(weights)):
+            gain = gain + np.log10(choice_shares(weights, known.shares.take(node, axis=0), rows)[np.arange(len(some)), chosen])
+        out[at:at + BATCH] = gain
+    mass = np.maximum(known.mass, 0.5)
+    return out + np.log10(known.mass.sum() / mass)[groups] if known.mass.any() else np.zeros(len(tokens))
+
+
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, length in row_slices(batch.column("_text"), SLICE_BYTES):
@@ -109,70 +160,84 @@ def count_words(texts: DataFrame, buckets: int) -> DataFrame:
     return texts.mapInArrow(count, schema).groupBy("bucket").applyInArrow(merge, schema)
 
 
-def _corpus(words: DataFrame, buckets: int) -> tuple[int, int, np.ndarray, np.ndarray, np.ndarray]:
-    """All tokens, distinct words, tokens and words per class, and the most frequent words with their counts."""
+def _corpus(words: DataFrame, buckets: int) -> tuple[int, int, Groups, np.ndarray, np.ndarray]:
+    """All tokens, distinct words, the groups, and the most frequent words with their counts."""
     most = -(-COMMON // buckets)
 
     def summarise(batches):
+        tokens, distinct, top, times = np.zeros(GROUPS), np.zeros(GROUPS), [], []
         for batch in batches:
             for hashes, counts in zip(batch.column("hashes").to_pylist(), batch.column("counts").to_pylist()):
                 hashes, counts = np.frombuffer(hashes, np.uint64), np.frombuffer(counts, np.int64)
-                kind = (hashes & CLASS_BITS).astype(np.int64)
-                top = np.sort(np.argsort(-counts, kind="stable")[:most])
-                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (
-                    np.bincount(kind, counts, CLASSES), np.bincount(kind, minlength=CLASSES), hashes[top], counts[top])], ["tokens", "words", "top", "times"])
+                groups = hashed_groups(hashes)
+                tokens += np.bincount(groups, counts, GROUPS)
+                distinct += np.bincount(groups, minlength=GROUPS)
+                chosen = np.argsort(-counts, kind="stable")[:most]
+                top.append(hashes[chosen])
+                times.append(counts[chosen])
+        if top:
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (
+                tokens, distinct, np.concatenate(top), np.concatenate(times))], ["tokens", "words", "top", "times"])
     table = words.mapInArrow(summarise, "tokens binary, words binary, top binary, times binary").toArrow()
     joined = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-    tokens, distinct = joined("tokens", np.float64).reshape(-1, CLASSES).sum(0), joined("words", np.int64).reshape(-1, CLASSES).sum(0)
+    tokens, distinct = (joined(name, np.float64).reshape(-1, GROUPS).sum(0) for name in ("tokens", "words"))
     top, times = joined("top", np.uint64), joined("times", np.int64)
     order = np.argsort(top)
-    return int(tokens.sum()), int(distinct.sum()), tokens + 0.5 * distinct, top[order], times[order]
+    top, times = top[order], times[order]
+    # The most frequent words move from the group of their hash to one of their own.
+    chosen = np.sort(np.argsort(-times, kind="stable")[:GROUPS])
+    mass = tokens + 0.5 * distinct
+    np.subtract.at(mass, hashed_groups(top[chosen]), times[chosen] + 0.5)
+    mass[:len(chosen)] += times[chosen] + 0.5
+    return int(tokens.sum()), int(distinct.sum()), Groups(top[chosen], mass), top, times
 
 
-def train_weights(texts: DataFrame, start: np.ndarray) -> np.ndarray:
-    """One pass of gradient updates over all texts: each task updates its own copy, and the copies are averaged."""
-    spark = texts.sparkSession
-    shared = spark.sparkContext.broadcast(start)
+def train_weights(texts: DataFrame, known: Groups, size: int) -> np.ndarray:
+    """One pass of gradient updates over all texts: each task updates its own ``size`` rows, and what tasks learned is averaged."""
+    shared = texts.sparkSession.sparkContext.broadcast(known)
+    pieces = size // PIECE
 
     def train(batches):
-        weights, squares, seen = shared.value.copy(), np.full(start.shape, 1e-3, np.float32), 0
+        known = shared.value
+        weights, squares, met = np.zeros((size, CLASSES), np.float32), np.ones(size, np.float32), np.zeros(size, np.float32)
         for part in _slices(batches):
             tokens, firsts = tokens_of(part.column("_text"))
-            rows, kinds = context_rows(tokens, firsts), (tokens & CLASS_BITS).astype(np.int64)
+            groups, features = known.of(tokens), context_features(tokens, firsts)
             for at in range(0, len(tokens), BATCH):
-                some, kind = rows[:, at:at + BATCH], kinds[at:at + BATCH]
-                error = -class_shares(weights, some)
-                error[np.arange(len(kind)), kind] += 1
-                error = np.ascontiguousarray(error.T)  # sums along a row are far faster
-                for row in some:
-                    order = np.argsort(row, kind="stable")
-                    row = row[order]
-                    cuts = np.flatnonzero(np.r_[True, row[1:] != row[:-1]])
-                    slope = np.add.reduceat(error[:, order], cuts, axis=1).T / len(some)
-                    touched = row[cuts]
-                    speed = squares[touched] + slope * slope
-                    squares[touched] = speed
-                    weights[touched] += STEP * slope / np.sqrt(speed)
-            seen += len(tokens)
-        if seen:
-            yield from cut((weights - shared.value) * np.float32(seen), seen)
-
-    def cut(change: np.ndarray, seen: int) -> Iterator[pa.RecordBatch]:
-        parts = np.split(change.astype(np.float32), 16)
-        yield pa.RecordBatch.from_arrays([pa.array(range(16), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary()),
-                                          pa.array([seen] * 16, pa.int64())], ["part", "change", "seen"])
-
-    def add(table: pa.Table) -> pa.Table:
-        total = np.zeros(start.size // 16, np.float64)
-        for change in table.column("change"):
-            total += np.frombuffer(change.as_py(), np.float32)
-        seen = sum(table.column("seen").to_pylist())
-        return pa.table({"part": table.column("part")[:1], "change": pa.array([(total / seen).astype(np.float32).tobytes()], pa.binary()), "seen": pa.array([seen])})
-    schema = "part int, change binary, seen bigint"
-    changes = texts.mapInArrow(train, schema).groupBy("part").applyInArrow(add, schema).toArrow().sort_by("part")
-    if not len(changes):
-        return start
-    return start + np.frombuffer(b"".join(changes.column("change").to_pylist()), np.float32).reshape(start.shape)
+                for chosen, node, rows in choices([f[at:at + BATCH] for f in features], groups[at:at + BATCH], size):
+                    error = -choice_shares(weights, known.shares.take(node, axis=0), rows)
+                    error[np.arange(len(chosen)), chosen] += 1
+                    for row in rows:
+                        order = np.argsort(row)
+                        row = row[order]
+                        cuts = np.flatnonzero(np.r_[True, row[1:] != row[:-1]])
+                        slope, touched = np.add.reduceat(error[order], cuts, axis=0), row[cuts]
+                        squares[touched] += np.einsum("ij,ij->i", slope, slope)
+                        weights[touched] += STEP * slope / np.sqrt(squares[touched])[:, None]
+                        met[touched] += np.diff(np.r_[cuts, len(row)])
+        weights *= met[:, None]
+        used = np.flatnonzero(met.reshape(pieces, PIECE).any(1))
+        for some in np.array_split(used, -(-len(used) // 256)) if len(used) else ():
+            yield pa.RecordBatch.from_arrays([
+                pa.array(some, pa.int32()), pa.array([weights[p * PIECE:(p + 1) * PIECE].tobytes() for p in some], pa.binary()),
+                pa.array([met[p * PIECE:(p + 1) * PIECE].tobytes() for p in some], pa.binary())], ["piece", "learned", "met"])
+
+    def average(batches):
+        sums = {}  # this task's share of the pieces, whatever the number of tasks that trained
+        for batch in batches:
+            for piece, learned, met in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                total = sums.setdefault(piece, (np.zeros((PIECE, CLASSES), np.float32), np.zeros(PIECE, np.float32)))
+                total[0][:] += np.frombuffer(learned, np.float32).reshape(PIECE, CLASSES)
+                total[1][:] += np.frombuffer(met, np.float32)
+        for piece, (learned, met) in sums.items():
+            mean = learned / np.maximum(met, 1)[:, None]
+            yield pa.RecordBatch.from_arrays([pa.array([piece], pa.int32()), pa.array([mean.tobytes()], pa.binary())], ["piece", "weights"])
+    learned = (texts.mapInArrow(train, "piece int, learned binary, met binary").repartition("piece")
+               .mapInArrow(average, "piece int, weights binary").toArrow())
+    weights = np.zeros((pieces, PIECE, CLASSES), np.float32)
+    for piece, mean in zip(learned.column("piece").to_pylist(), learned.column("weights").to_pylist()):
+        weights[piece] = np.frombuffer(mean, np.float32).reshape(PIECE, CLASSES)
+    return weights.reshape(size, CLASSES)
 
 
 def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFrame:
@@ -187,12 +252,11 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     learned = docs.where(training).select(F.col(text).alias("_text"))
     words = written(count_words(learned, buckets), "word-counts")
-    total, distinct, mass, common, times = _corpus(words, buckets)
-    start = np.zeros((ROWS, CLASSES), np.float32)
-    weights = train_weights(learned, start + (np.log(np.maximum(mass, 0.5) / max(mass.sum(), 1)) / 3).astype(np.float32))
+    total, distinct, known, common, times = _corpus(words, buckets)
+    size = min(max(1 << (ROWS_PER_WORD * distinct).bit_length(), MIN_ROWS), MAX_ROWS)
+    weights = train_weights(learned, known, size)
     space = total + 0.5 * (distinct + 1)
-    known_mass = np.log10(mass.sum() / space) - np.log10(np.maximum(mass, 0.5) / space) if total else np.zeros(CLASSES)
-    shared = spark.sparkContext.broadcast((weights, common, times, known_mass))
+    shared = spark.sparkContext.broadcast((weights, known, common, times))
 
     new = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     kept = [c for c in docs.columns if c != text and c not in new]
@@ -200,11 +264,9 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     schema = "n_tokens bigint, n_known bigint, base double, gain double, rare binary"
 
     def score(texts: pa.Array) -> list:
-        weights, common, times, known_mass = shared.value
+        weights, known, common, times = shared.value
         tokens, firsts = tokens_of(texts)
-        kinds, places = (tokens & CLASS_BITS).astype(np.int64), context_rows(tokens, firsts)
-        gain = np.concatenate([np.log10(class_shares(weights, places[:, a:a + BATCH])[np.arange(len(kinds[a:a + BATCH])), kinds[a:a + BATCH]])
-                               for a in range(0, len(tokens), BATCH)]) + known_mass[kinds]
+        gain = group_scores(weights, known, tokens, firsts)
         found = np.zeros(len(tokens), bool)
         base = np.zeros(len(tokens))
         if len(common):
