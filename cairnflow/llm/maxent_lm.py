@@ -29,14 +29,16 @@ from cairnflow.llm.batches import add_columns, row_slices, written
 from cairnflow.llm.toxicity import held_out
 from cairnflow.llm.word_hashes import ODD_1, ODD_2, hash_words
 
-CLASSES = 32  # and as many groups in each
+CLASSES = 16  # and as many groups in each
 GROUPS = CLASSES * CLASSES
-# Rows of weights that hashed features share, for each known word; at most 32 MB in all, as every task holds them.
-ROWS_PER_WORD, MIN_ROWS, MAX_ROWS = 8, 1 << 12, 1 << 18
+# Rows of weights that hashed features share, for each known word; at most 8 MB in all, as every task holds them.
+ROWS_PER_WORD, MIN_ROWS, MAX_ROWS = 8, 1 << 12, 1 << 17
 PIECE = 64  # rows of weights that travel together
+# A task learns from about this many words, so that the weights it sends stay well below the size of its texts.
+TASK_TOKENS = 2_000_000
 COMMON = 1 << 18  # words that every task knows, those with the highest counts
-STEP = 1.5
-BATCH = 1 << 14
+STEP = 0.8
+BATCH = 1 << 12
 SLICE_BYTES = 1 << 20
 GATHERED = 4_000_000
 TEXT_END = np.uint64(0x5EED0000)
@@ -104,7 +106,11 @@ def choice_shares(weights: np.ndarray, priors: np.ndarray, rows: np.ndarray) ->
     sums = priors
     for row in rows:
         sums += weights.take(row, axis=0)
-    np.exp(sums, out=sums)
+    # (1 + x / 1024) ** 1024, several times faster than the exponential; shares add up to one either way.
+    sums *= np.float32(1 / 1024)
+    sums += np.float32(1)
+    for _ in range(10):
+        np.square(sums, out=sums)
     sums /= (sums @ np.ones(CLASSES, np.float32))[:, None]
     return sums
 
@@ -192,8 +198,8 @@ def _corpus(words: DataFrame, buckets: int) -> tuple[int, int, Groups, np.ndarra
     return int(tokens.sum()), int(distinct.sum()), Groups(top[chosen], mass), top, times
 
 
-def train_weights(texts: DataFrame, known: Groups, size: int) -> np.ndarray:
-    """One pass of gradient updates over all texts: each task updates its own ``size`` rows, and what tasks learned is averaged."""
+def train_weights(texts: DataFrame, known: Groups, size: int, tasks: int) -> np.ndarray:
+    """One pass of gradient updates over all texts: each task updates its own ``size`` rows, and what the ``tasks`` learned is averaged."""
     shared = texts.sparkSession.sparkContext.broadcast(known)
     pieces = size // PIECE
 
@@ -215,7 +221,7 @@ def train_weights(texts: DataFrame, known: Groups, size: int) -> np.ndarray:
                         squares[touched] += np.einsum("ij,ij->i", slope, slope)
                         weights[touched] += STEP * slope / np.sqrt(squares[touched])[:, None]
                         met[touched] += np.diff(np.r_[cuts, len(row)])
-        weights *= met[:, None]
+        weights = weights.astype(np.float16)  # ample for an average
         used = np.flatnonzero(met.reshape(pieces, PIECE).any(1))
         for some in np.array_split(used, -(-len(used) // 256)) if len(used) else ():
             yield pa.RecordBatch.from_arrays([
@@ -227,12 +233,13 @@ def train_weights(texts: DataFrame, known: Groups, size: int) -> np.ndarray:
         for batch in batches:
             for piece, learned, met in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 total = sums.setdefault(piece, (np.zeros((PIECE, CLASSES), np.float32), np.zeros(PIECE, np.float32)))
-                total[0][:] += np.frombuffer(learned, np.float32).reshape(PIECE, CLASSES)
-                total[1][:] += np.frombuffer(met, np.float32)
+                times = np.frombuffer(met, np.float32)
+                total[0][:] += np.frombuffer(learned, np.float16).reshape(PIECE, CLASSES) * times[:, None]
+                total[1][:] += times
         for piece, (learned, met) in sums.items():
             mean = learned / np.maximum(met, 1)[:, None]
             yield pa.RecordBatch.from_arrays([pa.array([piece], pa.int32()), pa.array([mean.tobytes()], pa.binary())], ["piece", "weights"])
-    learned = (texts.mapInArrow(train, "piece int, learned binary, met binary").repartition("piece")
+    learned = (texts.coalesce(tasks).mapInArrow(train, "piece int, learned binary, met binary").repartition("piece")
                .mapInArrow(average, "piece int, weights binary").toArrow())
     weights = np.zeros((pieces, PIECE, CLASSES), np.float32)
     for piece, mean in zip(learned.column("piece").to_pylist(), learned.column("weights").to_pylist()):
@@ -254,7 +261,7 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     words = written(count_words(learned, buckets), "word-counts")
     total, distinct, known, common, times = _corpus(words, buckets)
     size = min(max(1 << (ROWS_PER_WORD * distinct).bit_length(), MIN_ROWS), MAX_ROWS)
-    weights = train_weights(learned, known, size)
+    weights = train_weights(learned, known, size, -(-total // TASK_TOKENS) or 1)
     space = total + 0.5 * (distinct + 1)
     shared = spark.sparkContext.broadcast((weights, known, common, times))
 
