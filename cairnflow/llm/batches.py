@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -12,11 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cairnflow.session import checkpoint_dir
-
 CHUNK_BYTES = 4 << 20
 
 
+def release_memory() -> None:
+    """Give unused memory back to the system at the end of a task, as Python workers outlive their tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def row_slices(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
     """(offset, length) of consecutive rows holding about ``chunk_bytes`` of text; a longer text stands alone."""
     if len(column) == 0:
@@ -57,22 +63,11 @@ def add_columns(df: DataFrame, source: str, make: Callable[[], Callable], schema
                 made = [a if isinstance(a, pa.Array) else pa.array(a, f.type)
                         for a, f in zip(compute(part.column(read)), target)]
                 yield pa.RecordBatch.from_arrays([part.column(n) for n in names] + made, names + new.names)
-        pa.default_memory_pool().release_unused()  # workers outlive their tasks
+        release_memory()
 
     return first.mapInArrow(run, out)
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once below the session's shared checkpoint folder and read back.
-
-    It cuts lineage and, unlike a checkpoint, leaves the planner exact file
-    sizes to choose joins by.
-    """
-    path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def broadcast_up_to(df: DataFrame, rows: int) -> DataFrame:
     """``df`` marked for broadcast if it is counted to hold at most ``rows`` rows; else the planner picks the join.
 

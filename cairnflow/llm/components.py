@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairnflow.llm.batches import written
+from cairnflow.session import scratch, written
 
 # Links that one task reduces at a time, some 100 MB while it works.
 LINKS_PER_TASK = 1_000_000
@@ -53,22 +53,23 @@ def components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
     tied to the smallest neighbour, larger ones first, which shortens paths geometrically.
     """
     schema = "a bigint, b bigint"
-    edges = written(edges.where("a != b").mapInArrow(_contract, schema), "links")
-    while True:
-        tasks = max(1, -(-edges.count() // links_per_task))
-        edges = written(edges.coalesce(tasks).mapInArrow(_contract, schema), "links")
-        if tasks == 1:
-            break
-        ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(edges.select("b", F.lit(0), F.lit(1)))
-        unsettled = (ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
-                     .where("up > 1 or up = 1 and down = 1").limit(1))
-        if not unsettled.take(1):
-            break
-        both = edges.union(edges.select("b", "a"))
-        smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        large = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b").distinct()
-        low = large.groupBy("a").agg(F.min("b").alias("low"))
-        edges = written(large.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).union(low.select("a", "low"))
-                        .where("a != b").distinct(), "links")
-    roots = edges.select(F.col("b").alias("node")).distinct().select("node", F.col("node").alias("component"))
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
+    with scratch() as write:
+        edges = write(edges.where("a != b").mapInArrow(_contract, schema), "links")
+        while True:
+            tasks = max(1, -(-edges.count() // links_per_task))
+            edges = write(edges.coalesce(tasks).mapInArrow(_contract, schema), "links")
+            if tasks == 1:
+                break
+            ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(edges.select("b", F.lit(0), F.lit(1)))
+            unsettled = (ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+                         .where("up > 1 or up = 1 and down = 1").limit(1))
+            if not unsettled.take(1):
+                break
+            both = edges.union(edges.select("b", "a"))
+            smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+            large = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b").distinct()
+            low = large.groupBy("a").agg(F.min("b").alias("low"))
+            edges = write(large.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).union(low.select("a", "low"))
+                            .where("a != b").distinct(), "links")
+        roots = edges.select(F.col("b").alias("node")).distinct().select("node", F.col("node").alias("component"))
+        return written(edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots), "components")

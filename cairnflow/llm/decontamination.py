@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairnflow.llm.ascii import lower_ascii, split_words
-from cairnflow.llm.batches import broadcast_up_to, written
+from cairnflow.llm.batches import broadcast_up_to
 from cairnflow.llm.bloom import keep_possible
+from cairnflow.session import written
 
 WINDOW = 10
 # Item words and windows, rows of a few hundred bytes, are sent to every task up to this many; beyond it both sides meet by key.

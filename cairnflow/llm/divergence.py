@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairnflow.llm.ascii import split_words
-from cairnflow.llm.batches import written
+from cairnflow.session import written
 
 # Frequent function words of English, German, French and Spanish, each word once.
 COMMON_WORDS = [

@@ -16,8 +16,9 @@ from html import unescape
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairnflow.llm.batches import add_columns, broadcast_up_to, written
+from cairnflow.llm.batches import add_columns, broadcast_up_to
 from cairnflow.llm.url_filter import host_and_path
+from cairnflow.session import written
 
 # Quotes enclose a value only right after its equals sign; elsewhere they are ordinary characters.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)"""

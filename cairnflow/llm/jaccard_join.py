@@ -2,10 +2,13 @@
 
 1. One pass reduces each text to its set of shingle hashes, names the set by a hash
    of its own (so exact copies are one node), and counts shingles in a table of bounded size.
-2. Two sets of Jaccard similarity t share a shingle among the first n - ceil(t * n) + 1
-   of either, in any common order. Rare shingles go first, so a passage that many
+2. Sorted by hash, each shingle of a set makes a pair with the next one. Two sets of Jaccard
+   similarity t share at least (2 t - 1) n of their n pairs, since a shingle that only one of them
+   holds breaks two pairs of its own set and one of the other. So they share one among the first
+   n - ceil((2 t - 1) n) + 1 of either, in any common order. Texts with a few phrases in common, of which
+   a large corpus is full, hardly ever share a pair. Pairs with a rare shingle go first, so a passage that many
    documents quote brings nobody together. Each task already ties its nodes that share such a
-   shingle, so a shingle sends one row per task however many documents hold it.
+   pair, so a pair sends one row per task however many documents hold it.
 3. The connected families of that relation hold every similar pair. A signature tree
    links the sets of each family. Large families are split into blocks of bounded size;
    what the blocks leave apart is then compared across them.
@@ -13,7 +16,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from cairnflow.llm.batches import CHUNK_BYTES, row_slices, written
+from cairnflow.llm.batches import CHUNK_BYTES, release_memory, row_slices
 from cairnflow.llm.components import components
 from cairnflow.llm.signature_tree import link_sets
 from cairnflow.llm.word_hashes import ODD_1, mix, shingle_sets
+from cairnflow.session import scratch, written
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
@@ -35,10 +39,11 @@ BLOCK = 1000
 COUNTERS, RANGES = 1 << 26, 64
 COUNTED_AT_ONCE = 500_000
 FILTER_WORDS = 1 << 20
-# Shingles gathered before a task sorts and combines them, and about how many are then combined in one bucket.
+# Pairs gathered before a task sorts and combines them, and about how many are then combined in one bucket.
 GATHERED, BUCKETED = 400_000, 2_000_000
 
 
+
 def node_of(tokens: np.ndarray) -> int:
     """A set's own 64-bit name."""
     parts = np.array([np.bitwise_xor.reduce(mix(tokens)), tokens.sum(), len(tokens)], np.uint64)
@@ -81,7 +86,7 @@ def _sets(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.R
         for start, length in row_slices(batch.column(column), CHUNK_BYTES // 4):
             part = batch.slice(start, length)
             yield part, shingle_sets(part.column(column), SHINGLE_WORDS)
-    pa.default_memory_pool().release_unused()  # workers outlive their tasks
+    release_memory()
 
 
 def pack_gaps(cells: np.ndarray) -> bytes:
@@ -154,62 +159,68 @@ def commonness(tokens: np.ndarray, counters: np.ndarray) -> np.ndarray:
     return counters[cell >> 1] >> (4 * (cell & 1)).astype(np.uint8) & 15
 
 
+def leading_pairs(tokens: np.ndarray, counters: np.ndarray) -> np.ndarray:
+    """Hashes of the pairs of neighbours in a sorted set, of which similar sets share at least one."""
+    common = commonness(tokens, counters)
+    rank = np.minimum(common, np.roll(common, -1)).astype(np.uint64)
+    pairs = rank << np.uint64(60) | mix(tokens * ODD_1 + np.roll(tokens, -1)) >> np.uint64(4)
+    first = len(tokens) - -(-(2 * SIMILAR_PERCENT - 100) * len(tokens) // 100) + 1
+    return np.partition(pairs, first - 1)[:first] if first < len(pairs) else pairs
+
+
 def families(docs: DataFrame, text: str, counters: np.ndarray, buckets: int) -> DataFrame:
-    """(node, component) of all sets that share a leading shingle with another, directly or through others."""
+    """(node, component) of all sets that share a leading pair with another, directly or through others."""
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(counters)
+    entry = np.dtype([("pair", "<u4"), ("node", "<i8")])
 
     def lead(batches):
         counters = shared.value
 
-        def combined(tokens: list[np.ndarray], nodes: list[int]) -> Iterator[pa.RecordBatch]:
-            if not tokens:
+        def combined(pairs: list[np.ndarray], nodes: list[int]) -> Iterator[pa.RecordBatch]:
+            if not pairs:
                 return
-            spread = np.repeat(np.array(nodes, np.int64), [len(t) for t in tokens])
-            token, hub, pairs = stars(np.concatenate(tokens), spread)
-            bucket = (token % np.uint64(buckets)).astype(np.int32)
+            spread = np.repeat(np.array(nodes, np.int64), [len(p) for p in pairs])
+            pair, hub, ties = stars(np.concatenate(pairs), spread)
+            bucket = (pair % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             starts, lengths = runs_of(bucket[order])
-            packed = np.hstack([pack_tokens(token), hub.view(np.uint8).reshape(-1, 8)])[order]
+            # Half of each hash does, as pairs only meet in their bucket: a chance match brings sets together that are then compared.
+            packed = np.empty(len(pair), entry)
+            packed["pair"], packed["node"] = (pair >> np.uint64(24)).astype(np.uint32)[order], hub[order]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.r_[bucket[order][starts], np.int32(-1)], pa.int32()),
-                 pa.array([*(packed[s:s + n].tobytes() for s, n in zip(starts, lengths)), pairs.tobytes()], pa.binary())], ["bucket", "pairs"])
+                [pa.array(bucket[order][starts], pa.int32()), pa.array([packed[s:s + n].tobytes() for s, n in zip(starts, lengths)], pa.binary()),
+                 pa.array([ties.tobytes(), *[None] * (len(starts) - 1)], pa.binary())], ["bucket", "entries", "ties"])
 
-        tokens, nodes, size = [], [], 0
+        pairs, nodes, size = [], [], 0
         for _, sets in _sets(batches, "_text"):
             for s in sets:
-                if not len(s):
-                    continue
-                first = len(s) - -(-SIMILAR_PERCENT * len(s) // 100) + 1
-                ordered = s[np.argsort(commonness(s, counters), kind="stable")]
-                tokens.append(ordered[:first].copy())  # a view would keep the whole set
-                nodes.append(node_of(s))
-                size += first
+                if len(s):
+                    pairs.append(leading_pairs(s, counters).copy())  # a view would keep all pairs
+                    nodes.append(node_of(s))
+                    size += len(pairs[-1])
             if size > GATHERED:
-                yield from combined(tokens, nodes)
-                tokens, nodes, size = [], [], 0
-        yield from combined(tokens, nodes)
+                yield from combined(pairs, nodes)
+                pairs, nodes, size = [], [], 0
+        yield from combined(pairs, nodes)
+        pairs.clear()
+        release_memory()
 
     def tie(table: pa.Table) -> pa.Table:
-        packed = np.frombuffer(b"".join(table.column("pairs").to_pylist()), np.uint8).reshape(-1, 14)
-        pairs = stars(unpack_tokens(packed[:, :6]), packed[:, 6:].copy().view(np.int64).ravel())[2]
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    def tied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed in batch.column("pairs"):
-                pairs = np.frombuffer(packed.as_py(), np.int64).reshape(-1, 2)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+        entries = np.frombuffer(b"".join(table.column("entries").to_pylist()), entry)
+        within = np.frombuffer(b"".join(table.column("ties").drop_null().to_pylist()), np.int64).reshape(-1, 2)
+        ties = np.concatenate([stars(entries["pair"], entries["node"])[2], within])
+        return pa.table({"a": ties[:, 0], "b": ties[:, 1]})
 
-    led = written(docs.select(F.col(text).alias("_text")).mapInArrow(lead, "bucket int, pairs binary"), "leading-shingles")
-    shared.destroy()  # the table is written, and each run's counters would stay in the driver's memory
-    within = led.where("bucket < 0").mapInArrow(tied, "a bigint, b bigint")
-    across = led.where("bucket >= 0").groupBy("bucket").applyInArrow(tie, "a bigint, b bigint")
-    return components(within.union(across))
+    with scratch() as write:
+        led = docs.select(F.col(text).alias("_text")).mapInArrow(lead, "bucket int, entries binary, ties binary")
+        ties = write(led.groupBy("bucket").applyInArrow(tie, "a bigint, b bigint"), "ties")
+        shared.destroy()  # the ties are written, and each run's counters would stay in the driver's memory
+        return components(ties)
 
 
-def member_sets(docs: DataFrame, text: str, members: DataFrame) -> DataFrame:
-    """(node, component, tokens) of every member, one row per distinct set."""
+def member_sets(docs: DataFrame, text: str, members: DataFrame, write: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The columns of ``members`` and ``tokens``, one row per distinct set."""
     word = F.pmod(F.col("node"), F.lit(FILTER_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright("node", 40).bitwiseAND(F.lit(63)).cast("int"))
     # A filter of bounded size keeps most other sets from being shuffled; the join drops the rest.
@@ -229,7 +240,7 @@ def member_sets(docs: DataFrame, text: str, members: DataFrame) -> DataFrame:
                         chosen[node] = pack_tokens(s).tobytes()
             yield pa.RecordBatch.from_arrays([pa.array(list(chosen), pa.int64()), pa.array(list(chosen.values()), pa.binary())], ["node", "tokens"])
     sets = docs.select(F.col(text).alias("_text")).mapInArrow(run, "node bigint, tokens binary")
-    found = written(sets.join(members, "node").dropDuplicates(["node"]), "member-sets")
+    found = write(sets.join(members, "node").dropDuplicates(["node"]), "member-sets")
     shared.destroy()
     return found
 
@@ -245,11 +256,9 @@ def _link(sets: DataFrame, block: list[str]) -> DataFrame:
     return sets.select(*block, "node", "tokens", "known", "asks").groupBy(*block).applyInArrow(link, "a bigint, b bigint")
 
 
-def linked_sets(sets: DataFrame) -> DataFrame:
-    """Links that connect all similar sets of each family."""
-    sizes = written(sets.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "family-sizes")
-    total = sizes.agg(F.sum(F.when(F.col("size") <= BLOCK, F.col("size"))), F.max("size")).first()
-    sets = sets.join(sizes, "component")
+def linked_sets(sets: DataFrame, write: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Links that connect all similar sets of each family, whose number of sets is ``size``."""
+    total = sets.agg(F.count_if(F.col("size") <= BLOCK), F.max("size")).first()
     alone = sets.withColumns({"known": F.col("node"), "asks": F.lit(True)})
     small = alone.where(F.col("size") <= BLOCK).withColumn("block", F.pmod(F.xxhash64("component"), F.lit(-(-(total[0] or 1) // BLOCK))))
     links = _link(small, ["block"])
@@ -258,16 +267,16 @@ def linked_sets(sets: DataFrame) -> DataFrame:
 
     # Blocks of large families are linked first, then one set of each group that results.
     large = alone.where(F.col("size") > BLOCK).withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
-    large = written(large.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))), "large-families")
-    found = written(_link(large, ["component", "block"]), "links")
+    large = write(large.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))), "large-families")
+    found = write(_link(large, ["component", "block"]), "links")
 
     def grouped(found: DataFrame) -> DataFrame:
         group = components(found).select("node", F.col("component").alias("group"))
         return large.drop("known").join(group, "node", "left").withColumn("known", F.coalesce("group", "node")).drop("group")
     heads = grouped(found).where(F.col("node") == F.col("known"))
-    found = written(found.union(_link(heads.withColumn("block", F.pmod(F.xxhash64("node", F.lit(1)), F.col("blocks"))), ["component", "block"])), "links")
+    found = write(found.union(_link(heads.withColumn("block", F.pmod(F.xxhash64("node", F.lit(1)), F.col("blocks"))), ["component", "block"])), "links")
     # Sets outside their family's largest group may still be linked to any block, so they visit all.
-    groups = written(grouped(found), "linked-families")
+    groups = write(grouped(found), "linked-families")
     largest = groups.groupBy("component", "known").count().groupBy("component").agg(F.max_by("known", F.struct("count", "known")).alias("largest"))
     apart = groups.join(largest, "component").where(F.col("known") != F.col("largest")).drop("largest")
     apart = apart.withColumn("part", F.pmod(F.xxhash64("node", F.lit(2)), F.lit(1 << 30)))
@@ -289,13 +298,17 @@ def group_similar(docs: DataFrame, text: str = "text") -> DataFrame:
     no group. Repeated rows fall in one group. The text stays behind and other columns pass through.
     """
     docs = docs.drop("n_shingles", "group")
-    named = written(name_sets(docs, text), "shingle-sets")
-    leading = (named.agg(F.sum("n_shingles")).first()[0] or 0) * (100 - SIMILAR_PERCENT) // 100
+    with scratch() as write:
+        counted = write(name_sets(docs, text), "counted-shingles")
+        counters = count_shingles(counted)
+        named = written(counted.where(F.col("_doc").isNotNull()).drop("part", "cells"), "shingle-sets")
+    leading = (named.agg(F.sum("n_shingles")).first()[0] or 0) * 2 * (100 - SIMILAR_PERCENT) // 100
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), leading // BUCKETED)
-    members = families(docs, text, count_shingles(named), buckets)
-    groups = components(linked_sets(member_sets(docs, text, members)))
-    return (named.where(F.col("_doc").isNotNull()).join(groups, "node", "left")
-            .select("_doc.*", "n_shingles", F.coalesce("component", "node").alias("group")).drop("_"))
+    members = families(docs, text, counters, buckets)
+    members = members.join(members.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component")
+    with scratch() as write:
+        groups = components(linked_sets(member_sets(docs, text, write(members, "members"), write), write))
+    return named.join(groups, "node", "left").select("_doc.*", "n_shingles", F.coalesce("component", "node").alias("group")).drop("_")
 
 
 def keep_one(docs: DataFrame, order: str = "doc_id", text: str = "text") -> DataFrame:

@@ -25,9 +25,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairnflow.llm.batches import add_columns, row_slices, written
+from cairnflow.llm.batches import add_columns, row_slices
 from cairnflow.llm.toxicity import held_out
 from cairnflow.llm.word_hashes import ODD_1, ODD_2, hash_words
+from cairnflow.session import written
 
 CLASSES = 16  # and as many groups in each
 GROUPS = CLASSES * CLASSES

@@ -24,9 +24,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairnflow.llm.batches import add_columns, row_slices, written
+from cairnflow.llm.batches import add_columns, row_slices
 from cairnflow.llm.toxicity import held_out
 from cairnflow.llm.word_hashes import hash_slices
+from cairnflow.session import written
 
 # At most this many labelled texts are learned from, those with the lowest hash of their id.
 MAX_LABELLED = 8_000

@@ -19,8 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cairnflow.llm.batches import row_slices, written
+from cairnflow.llm.batches import row_slices
 from cairnflow.llm.word_hashes import LOWER
+from cairnflow.session import written
 
 MIN_DOCS, TOP_TERMS, UNIT = 10, 10, 1_000_000_000
 SHARD_BYTES = 8 << 20

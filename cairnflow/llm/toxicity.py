@@ -20,7 +20,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairnflow.llm.batches import add_columns, written
+from cairnflow.llm.batches import add_columns
+from cairnflow.session import written
 
 PUNCTUATION = ".,!?;:#$%&*|"
 WORD = re.compile(rb"[^\x20\x09-\x0D" + PUNCTUATION.encode() + rb"]{1,32}")

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairnflow.llm.ascii import lower_ascii
-from cairnflow.llm.batches import written
 from cairnflow.llm.bloom import keep_possible
+from cairnflow.session import written
 
 # (verdict, host, path prefix). A rule covers its host and all subdomains.
 RULES = [

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cairnflow.llm.batches import written
 from cairnflow.llm.byte_bpe import encode_text
 from cairnflow.llm.decontamination import find_leaks
 from cairnflow.llm.jaccard_join import keep_one
 from cairnflow.llm.secret_scan import redact_secrets
 from cairnflow.llm.toxicity import fit_toxicity, score_toxicity
+from cairnflow.session import written
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from cairnflow.llm import jaccard_join
@@ -66,3 +67,25 @@ def test_one_document_of_each_group_stays(spark):
                                  "doc_id int, text string, node string")
     assert sorted((r.doc_id, r.node) for r in keep_one(docs).collect()) == [(1, "b"), (2, "c"), (4, "d")]
     assert keep_one(docs.limit(0)).count() == 0
+
+
+def test_similar_sets_share_a_leading_pair():
+    rng = np.random.default_rng(5)
+    counters = rng.integers(0, 256, jaccard_join.COUNTERS // 2, np.uint8)
+    for size in [*range(1, 40), 300, 999]:
+        for _ in range(20):
+            tokens = np.unique(rng.integers(0, 1 << 63, size * 2, np.uint64))
+            rng.shuffle(tokens)
+            common = -(-4 * size // 5)
+            longer = common + rng.integers(0, size // 5 + 1)
+            a, b = np.sort(tokens[:size]), np.sort(np.r_[tokens[:common], tokens[size:size + longer - common]])
+            if 100 * common >= 80 * len(np.union1d(a, b)):
+                assert np.isin(jaccard_join.leading_pairs(a, counters), jaccard_join.leading_pairs(b, counters)).any()
+
+
+def test_texts_with_a_few_phrases_in_common_form_no_family(spark):
+    """Made-up texts of 600 words, each with ten words from the text before it: no two are similar."""
+    texts = [[f"w{i}x{j}" for j in range(600)] for i in range(60)]
+    docs = spark.createDataFrame([(i, " ".join(t + texts[i - 1][100:110])) for i, t in enumerate(texts)], "doc_id int, text string")
+    crowded = np.full(jaccard_join.COUNTERS // 2, 0x55, np.uint8)
+    assert jaccard_join.families(docs, "text", crowded, 4).count() <= 6
