@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from cairnflow.llm.batches import CHUNK_BYTES, release_memory, row_slices
+from cairnflow.llm.batches import CHUNK_BYTES, broadcast_up_to, release_memory, row_slices
 from cairnflow.llm.components import components
 from cairnflow.llm.signature_tree import link_sets
 from cairnflow.llm.word_hashes import ODD_1, mix, shingle_sets
@@ -42,6 +42,8 @@ FILTER_WORDS = 1 << 20
 # Pairs gathered before a task sorts and combines them, and about how many are then combined in one bucket.
 GATHERED, BUCKETED = 400_000, 2_000_000
 
+# Up to so many names of documents, every task holds them all, and texts need not be moved to meet them.
+NAMES_AT_HAND = 1_000_000
 
 
 def node_of(tokens: np.ndarray) -> int:
@@ -313,12 +315,21 @@ def group_similar(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def keep_one(docs: DataFrame, order: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each group, that with the smallest ``order``; documents without shingles all stay."""
-    # Written first, so that a row keeps its number however often it is read.
-    numbered = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = written(group_similar(numbered.select("_row", F.col(order).alias("_order"), text), text), "document-groups")
-    first = groups.where(F.col("group").isNotNull()).groupBy("group").agg(F.min(F.struct("_order", "_row"))["_row"].alias("_first"))
-    dropped = groups.join(first, "group").where("_row != _first").select("_row")
-    return numbered.join(written(dropped, "dropped-copies"), "_row", "left_anti").drop("_row")
+    # Rows are named by content, so the documents themselves are neither copied nor numbered.
+    named = docs.withColumn("_name", F.xxhash64(order, text))
+    with scratch() as write:
+        groups = write(group_similar(named.select("_name", F.col(order).alias("_order"), text), text), "document-groups").where(F.col("group").isNotNull())
+        first = groups.groupBy("group").agg(F.min(F.struct("_order", "_name"))["_name"].alias("_first"))
+        dropped = written(groups.join(first, "group").where("_name != _first").select("_name").distinct(), "dropped-copies")
+        repeated = written(groups.groupBy("_name").count().where("count > 1").select("_name").join(dropped, "_name", "left_anti"), "repeated-rows")
+    kept = named.join(broadcast_up_to(dropped, NAMES_AT_HAND), "_name", "left_anti")
+    if repeated.take(1):
+        repeated = broadcast_up_to(repeated, NAMES_AT_HAND)
+        once = kept.join(repeated, "_name", "left_semi")
+        # Of equal names any one row stays; the rows themselves may hold types that cannot be compared.
+        once = once.groupBy("_name").agg(F.first(F.struct(*docs.columns)).alias("_row")).select("_name", "_row.*")
+        kept = kept.join(repeated, "_name", "left_anti").unionByName(once)
+    return kept.select(docs.columns)
 
 
 def document_groups(docs: DataFrame) -> DataFrame:

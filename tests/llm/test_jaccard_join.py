@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from cairnflow.llm import jaccard_join
 from cairnflow.llm.jaccard_join import document_groups, keep_one
+from cairnflow.session import checkpoint_dir
 
 
 def shingles(text):
@@ -89,3 +91,27 @@ def test_texts_with_a_few_phrases_in_common_form_no_family(spark):
     docs = spark.createDataFrame([(i, " ".join(t + texts[i - 1][100:110])) for i, t in enumerate(texts)], "doc_id int, text string")
     crowded = np.full(jaccard_join.COUNTERS // 2, 0x55, np.uint8)
     assert jaccard_join.families(docs, "text", crowded, 4).count() <= 6
+
+
+def left_over(folder, before):
+    """Bytes of the files that a job left below the checkpoint folder."""
+    return sum(f.stat().st_size for d in set(folder.iterdir()) - before for f in d.rglob("*") if f.is_file())
+
+
+def test_the_steps_of_the_join_do_not_stay_on_disk(spark):
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    folder.mkdir(parents=True, exist_ok=True)
+    rng = random.Random(3)
+    # Made-up texts: pairs that differ in their last word.
+    texts = [" ".join(f"{rng.randrange(1 << 40):x}" for _ in range(2000)) for _ in range(40)]
+    docs = spark.createDataFrame([(i, texts[i // 2] + f" {i}") for i in range(80)], "doc_id int, text string")
+    before = set(folder.iterdir())
+    assert keep_one(docs).count() == 40
+    assert left_over(folder, before) < 100_000
+
+
+def test_rows_named_alike_keep_one_and_other_columns(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    docs = spark.createDataFrame([(1, text, {"a": 1}), (1, text, {"a": 1}), (2, text, {"a": 2}), (None, "alone here", None)],
+                                 "doc_id int, text string, more map<string,int>")
+    assert sorted(((r.doc_id, r.more) for r in keep_one(docs).collect()), key=str) == [(1, {"a": 1}), (None, None)]
