@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cairnflow.functions import ranking
 from cairnflow.functions.ranking import first_rows, number_rows
 
 
@@ -58,3 +60,22 @@ def test_number_rows_is_a_permutation_after_a_shuffle(spark):
             pairs.sort()
             assert [n for n, _ in pairs] == list(range(1, len(pairs) + 1)), key
             assert [v for _, v in pairs] == sorted(v for _, v in pairs), key
+
+
+@pytest.mark.parametrize("small_group", [100, 10_000], ids=["some groups spread", "all groups small"])
+def test_number_rows_shuffles_no_rows_for_a_join(spark, monkeypatch, small_group):
+    monkeypatch.setattr(ranking, "SMALL_GROUP", small_group)
+    once = _data(spark).drop("id")
+    df = once.unionByName(once.where("key IS NULL OR key = 'k1'")).withColumn("v", F.when(F.col("v") > 5, F.col("v")))
+    order = [F.col("v").asc_nulls_last()]
+    got = number_rows(df, ["key"], order, "n", partitions=7)
+    assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+    want = df.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy(*order)).cast("bigint"))
+    assert got.schema["n"].dataType == want.schema["n"].dataType
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+
+
+def test_number_rows_of_no_rows(spark):
+    for by in ([], ["key"]):
+        got = number_rows(_data(spark).where("id < 0"), by, [F.col("v").asc()], "n")
+        assert got.columns == ["key", "v", "id", "n"] and got.count() == 0
